@@ -1,0 +1,60 @@
+"""Gradient passes over vectors that arrive as rows of side, id and features."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastegrid.kernels.arrays import from_matrix, pack, to_matrix, unpack
+from tastegrid.kernels.descent import descend, plan_matrix, plan_sequence
+
+
+def make_shard(cells: pa.Table) -> pa.Table:
+    """Pack the non-zero cells of one shard into a row, planning their order once for all epochs."""
+    visited = cells.filter(pc.field("rating") != 0)
+    return pa.table({"shard": cells["shard"][:1], "visits": [pack(plan_matrix(*_triples(visited)))]})
+
+
+def pass_over_shard(copies: pa.Table, shard: pa.Table, rank: int, step: tuple[float, float]) -> pa.Table:
+    """Visit a shard's cells once, and report what is needed to merge each copy with the others.
+
+    That is its `change`, its number of visits, and the sum and summed squares of the vectors it met.
+    """
+    plan = unpack(shard["visits"][0].as_py())
+    copies, vectors, (users, items) = _apply(copies, plan, rank, step)
+    own, other = np.concatenate([users, items]), np.concatenate([items, users])
+
+    def total_met(values: np.ndarray) -> np.ndarray:
+        return np.bincount(own, values[other], len(copies)).astype(np.float64)
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        report = {
+            "change": from_matrix(vectors - to_matrix(copies["features"], rank)),
+            "n_visits": np.bincount(own, minlength=len(copies)),
+            "met": from_matrix(np.column_stack([total_met(component) for component in vectors.T])),
+            "met_squares": total_met((vectors * vectors).sum(axis=1)),
+        }
+    return pa.table({name: copies[name] for name in copies.column_names} | report)
+
+
+def pass_over_events(factors: pa.Table, events: pa.Table, rank: int, step: tuple[float, float]) -> pa.Table:
+    """Apply events by ascending received_at, then event_id, and return the new vectors."""
+    events = events.sort_by([("received_at", "ascending"), ("event_id", "ascending")])
+    factors, vectors, _ = _apply(factors, plan_sequence(*_triples(events)), rank, step)
+    return pa.table({"side": factors["side"], "id": factors["id"], "features": from_matrix(vectors)})
+
+
+def _apply(
+    factors: pa.Table, plan: np.ndarray, rank: int, step: tuple[float, float]
+) -> tuple[pa.Table, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Return the sorted rows, their vectors after the plan, and each visit's user row and item row."""
+    factors = factors.sort_by([("side", "descending"), ("id", "ascending")])
+    n_users = pc.sum(pc.equal(factors["side"], "user")).as_py()
+    user_ids, item_ids = np.split(factors["id"].to_numpy(), [n_users])
+    vectors = to_matrix(factors["features"], rank)
+    descend((user_ids, vectors[:n_users, None]), (item_ids, vectors[n_users:, None]), plan, [step])
+    rows = np.searchsorted(user_ids, plan["user_id"]), n_users + np.searchsorted(item_ids, plan["item_id"])
+    return factors, vectors, rows
+
+
+def _triples(ratings: pa.Table) -> list[np.ndarray]:
+    return [ratings[name].to_numpy() for name in ("user_id", "item_id", "rating")]
