@@ -1 +1 @@
-"""Column expressions. All of them are evaluated inside the JVM."""
+"""Column expressions."""

@@ -4,9 +4,15 @@ The expressions are spelled out per component, because `zip_with` and `aggregate
 whole operator out of generated code. They are built as SQL text, which needs one JVM call in all.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastegrid.kernels.arrays import from_matrix, to_matrix
+
 
 def _terms(template: str, rank: int) -> list[str]:
     return [template.format(k=k) for k in range(rank)]
@@ -39,3 +45,13 @@ def is_sound(vector: str, rank: int) -> Column:
 def has_direction(vector: str) -> Column:
     """Whether a vector has a non-zero component, so that its cosine with another is defined."""
     return (F.array_min(vector) < 0) | (F.array_max(vector) > 0)
+
+
+def map_rows(function: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
+    """For what SQL cannot express: a matrix function applied to batches of vectors, one per row."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def mapped(vectors: pa.Array) -> pa.Array:
+        return from_matrix(function(to_matrix(vectors, width)))
+
+    return mapped(vector)

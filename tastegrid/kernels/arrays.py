@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays."""
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,40 @@ def sorted_vectors(factors: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray
     return factors["id"].to_numpy(), to_matrix(factors["features"], rank)
 
 
-def pack(array: np.ndarray) -> bytes:
-    """Serialise an array, so that Spark moves it as one value instead of number by number."""
+def positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted id is; -1 if it is absent."""
+    if len(sorted_ids) == 0:
+        return np.full(len(wanted), -1)
+    found = np.searchsorted(sorted_ids, wanted)
+    return np.where(sorted_ids.take(found, mode="clip") == wanted, found, -1)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Serialise arrays, so that Spark moves them as one value instead of number by number."""
     buffer = io.BytesIO()
-    np.save(buffer, array, allow_pickle=False)
+    for array in arrays:
+        np.save(buffer, array, allow_pickle=False)
     return buffer.getvalue()
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """Restore an array serialised by `pack`."""
-    return np.load(io.BytesIO(packed), allow_pickle=False)
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """Restore the arrays serialised by `pack`."""
+    buffer, arrays = io.BytesIO(packed), []
+    while buffer.tell() < len(packed):
+        arrays.append(np.load(buffer, allow_pickle=False))
+    return arrays
+
+
+def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of side and `vectors`, the packed ids and matrix, into rows of side, id and features."""
+    for row in each_row(batches):
+        ids, vectors = unpack(row["vectors"])
+        side = pa.repeat(row["side"], len(ids))
+        yield pa.record_batch({"side": side, "id": ids, "features": from_matrix(vectors)})
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Convert large rows to Python one at a time."""
+    for batch in batches:
+        for position in range(len(batch)):
+            yield from batch.slice(position, 1).to_pylist()

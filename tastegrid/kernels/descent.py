@@ -2,110 +2,125 @@
 
 A visit to a cell changes only its user's and its item's vector. Any order that keeps the sequence
 of each user's visits and of each item's visits therefore gives the result of the one-by-one order.
-A plan uses that freedom: it is a record array of user_id, item_id, rating and run, ordered by run,
-where the visits of one run are cheap to apply together.
+A plan uses that freedom to group visits into runs that are cheap to apply together.
 """
 
-from operator import mul
+from typing import NamedTuple
 
 import numpy as np
 
+from tastegrid.kernels.pairs import Pairs
+
 # A step down one item's column costs about this share of the NumPy calls that apply one run.
 COLUMN_STEP_COST = 0.1
 MAX_DOMINANT_ITEMS = 16
+COLUMN_RUN_LENGTH = 128
+
+
+class Plan(NamedTuple):
+    """Visits, run after run. In a run, either no user or item occurs twice, or there is just one item."""
 
+    users: np.ndarray
+    items: np.ndarray
+    ratings: np.ndarray
+    run_ends: np.ndarray
 
-def plan_sequence(users: np.ndarray, items: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """Plan visits that are given in their order, as runs in which no user or item occurs twice."""
+
+def plan_sequence(users: np.ndarray, items: np.ndarray, ratings: np.ndarray) -> Plan:
+    """Plan visits that are given in their order."""
     return _plan(users, items, ratings, _earliest_runs(users, items))
 
 
-def plan_matrix(users: np.ndarray, items: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """Plan visits to distinct cells, with the result of ascending user, then ascending item.
+def plan_matrix(pairs: Pairs, eligible: np.ndarray | bool = True) -> Plan:
+    """Plan a visit to each eligible pair with a non-zero total, by ascending user, then item.
 
-    An item that nearly everybody rated would force one run per rater. Its whole column becomes a
-    single run instead, placed after the columns to its left and before those to its right.
+    An item that nearly everybody rated would force one run per rater. Its column gets runs of its
+    own instead, placed after the columns to its left and before those to its right.
     """
-    row_major = np.lexsort((items, users))
-    users, items, ratings = users[row_major], items[row_major], ratings[row_major]
+    cells = np.flatnonzero(eligible & (pairs.total != 0))
+    cells = cells[np.lexsort((pairs.items[cells], pairs.users[cells]))]
+    users, items = pairs.users[cells], pairs.items[cells]
     dominant = _dominant_items(items)
     strips = np.searchsorted(dominant, items, "left") + np.searchsorted(dominant, items, "right")
-    runs, next_run = np.zeros(len(users), dtype=np.int32), 0
+    runs, next_run = np.zeros(len(cells), dtype=np.int64), 0
     for strip in np.unique(strips):
-        cells = strips == strip
-        is_column = strip % 2 == 1
-        runs[cells] = next_run if is_column else next_run + _earliest_runs(users[cells], items[cells])
-        next_run = runs[cells].max() + 1
-    return _plan(users, items, ratings, runs)
+        inside = np.flatnonzero(strips == strip)
+        if strip % 2 == 1:
+            runs[inside] = next_run + np.arange(len(inside)) // COLUMN_RUN_LENGTH
+        else:
+            runs[inside] = next_run + _earliest_runs(users[inside], items[inside])
+        next_run = runs[inside].max() + 1
+    return _plan(users, items, pairs.total[cells], runs)
+
+
+def descend(p: np.ndarray, q: np.ndarray, plan: Plan, step_size: float, penalty_weight: float) -> None:
+    """Apply a plan to the rows of p and q, in place.
+
+    With step size g, penalty weight w and e = rating - p·q, a visit adds 2g(e q - w p) to p, and then
+    2g(e p - w q) to q, using the new p and the old e.
+    """
+    rate = 2 * step_size
+    keep = 1 - rate * penalty_weight
+    all_users, all_items = plan.users.astype(np.intp), plan.items.astype(np.intp)
+    # Under an extreme penalty a column's scale would underflow, so every visit is then its own run.
+    ends = plan.run_ends.tolist() if keep >= 0.5 else range(1, len(plan.ratings) + 1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for start, end in zip([0, *ends], ends):
+            users, items, ratings = all_users[start:end], all_items[start:end], plan.ratings[start:end]
+            raters = p.take(users, 0)
+            if end - start > 1 and items[0] == items[-1]:
+                p[users], q[items[0]] = _descend_column(raters, q[items[0]], ratings, rate, keep)
+            else:
+                rated = q.take(items, 0)
+                pull = (rate * (ratings - np.einsum("nk,nk->n", raters, rated)))[:, None]
+                p[users] = raters = keep * raters + pull * rated
+                q[items] = keep * rated + pull * raters
+
 
+def _descend_column(
+    raters: np.ndarray, rated: np.ndarray, ratings: np.ndarray, rate: float, keep: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Visit one item's raters in turn; return their new vectors and the item's.
 
-def _plan(users: np.ndarray, items: np.ndarray, ratings: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    visits = np.rec.fromarrays([users, items, ratings, runs], names=["user_id", "item_id", "rating", "run"])
-    return visits[np.argsort(runs, kind="stable")]
+    A visit turns q into (keep + pull^2) q + keep pull p, so q is always a scale times a weighted sum
+    of its first value and the raters so far. Only that scale and those weights are sequential.
+    """
+    basis = np.vstack([rated, raters])
+    weights = np.zeros(len(basis))
+    weights[0] = scale = 1.0
+    scales = [scale]
+    for position, (overlaps, rating) in enumerate(zip(raters @ basis.T, ratings.tolist()), 1):
+        pull = rate * (rating - scale * float(overlaps.dot(weights)))
+        scale *= keep + pull * pull
+        weights[position] = keep * pull / scale
+        scales.append(scale)
+    scales = np.array(scales)[:, None]
+    states = scales * np.cumsum(weights[:, None] * basis, axis=0)
+    pulls = scales[1:] * weights[1:, None] / keep
+    return keep * raters + pulls * states[:-1], states[-1]
+
+
+def _plan(users: np.ndarray, items: np.ndarray, ratings: np.ndarray, runs: np.ndarray) -> Plan:
+    order = np.argsort(runs, kind="stable")
+    return Plan(users[order], items[order], ratings[order], np.cumsum(np.bincount(runs)))
 
 
 def _earliest_runs(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     """For each visit, the first run after the previous visits of its user and of its item."""
-    user_free, item_free, runs = {}, {}, []
+    user_free, item_free = ([0] * (int(rows.max()) + 1) for rows in (users, items))
+    runs = []
     for user, item in zip(users.tolist(), items.tolist()):
-        run = max(user_free.get(user, 0), item_free.get(item, 0))
+        run = max(user_free[user], item_free[item])
         user_free[user] = item_free[item] = run + 1
         runs.append(run)
-    return np.array(runs, dtype=np.int32)
+    return np.array(runs)
 
 
 def _dominant_items(items: np.ndarray) -> np.ndarray:
     """Pick as many of the most rated items as minimises the estimated time of a pass."""
-    ids, counts = np.unique(items, return_counts=True)
+    counts = np.bincount(items)
     busiest = np.argsort(-counts, kind="stable")
     counts = np.append(counts[busiest], 0)[: MAX_DOMINANT_ITEMS + 1]
     column_steps = np.cumsum(counts) - counts
     runs = np.arange(1, len(counts) + 1) * counts
-    return np.sort(ids[busiest[: np.argmin(COLUMN_STEP_COST * column_steps + runs)]])
-
-
-def descend(
-    user_factors: tuple[np.ndarray, np.ndarray],
-    item_factors: tuple[np.ndarray, np.ndarray],
-    plan: np.ndarray,
-    steps: list[tuple[float, float]],
-) -> None:
-    """Apply a plan in place. Each side is sorted ids, and vectors of shape (ids, variants, rank).
-
-    `steps` holds each variant's step size g and penalty weight w. With e = rating - p·q, a visit
-    adds 2g(e q - w p) to p, and then 2g(e p - w q) to q, using the new p and the old e.
-    """
-    if len(plan) == 0:
-        return
-    (user_ids, user_vectors), (item_ids, item_vectors) = user_factors, item_factors
-    users, items = np.searchsorted(user_ids, plan["user_id"]), np.searchsorted(item_ids, plan["item_id"])
-    ratings = np.ascontiguousarray(plan["rating"])[:, None, None]
-    rate = np.array([[2 * size] for size, _ in steps])
-    keep = np.array([[1 - 2 * size * weight] for size, weight in steps])
-    breaks = (np.flatnonzero(np.diff(plan["run"])) + 1).tolist()
-    with np.errstate(over="ignore", invalid="ignore"):
-        for start, end in zip([0, *breaks], [*breaks, len(plan)]):
-            user, item, rating = users[start:end], items[start:end], ratings[start:end]
-            p = user_vectors.take(user, axis=0)
-            if end - start > 1 and item[0] == item[-1]:
-                for variant, q in enumerate(item_vectors[item[0]]):
-                    _descend_column(p[:, variant], q, rating.ravel(), rate.item(variant), keep.item(variant))
-            else:
-                q = item_vectors.take(item, axis=0)
-                pull = rate * (rating - np.einsum("nvk,nvk->nv", p, q)[:, :, None])
-                p = keep * p + pull * q
-                item_vectors[item] = keep * q + pull * p
-            user_vectors[user] = p
-
-
-def _descend_column(p: np.ndarray, q: np.ndarray, ratings: np.ndarray, rate: float, keep: float) -> None:
-    """Visit one item's raters in turn. Only q is sequential, so only q is stepped in Python."""
-    current, met, pulls = q.tolist(), [], []
-    for rater, rating in zip(p.tolist(), ratings.tolist()):
-        pull = rate * (rating - sum(map(mul, rater, current)))
-        met += current
-        pulls.append(pull)
-        own, other = keep + pull * pull, keep * pull
-        current = [own * x + other * y for x, y in zip(current, rater)]
-    p[:] = keep * p + np.array(pulls)[:, None] * np.array(met).reshape(p.shape)
-    q[:] = current
+    return np.sort(busiest[: np.argmin(COLUMN_STEP_COST * column_steps + runs)])

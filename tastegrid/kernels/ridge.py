@@ -1,34 +1,46 @@
-"""Solving many small penalised least-squares problems at once."""
+"""Many small penalised least-squares problems at once.
 
-from collections.abc import Iterator
+An id's problem is a list of sums over its ratings: their number, followed by the upper triangle,
+row by row, of z zᵀ, where z is the known vector with the rating appended. Sums of parts add up.
+"""
 
 import numpy as np
-import pyarrow as pa
 
-from tastegrid.kernels.arrays import from_matrix, to_matrix
+ROWS_IN_CACHE = 8192
 
 
-def solve_batches(batches: Iterator[pa.RecordBatch], rank: int, penalty_weight: float) -> Iterator[pa.RecordBatch]:
-    """Turn rows of id, n_ratings and sums into id, n_ratings, features, sse and penalty.
+def n_sums(rank: int) -> int:
+    return 1 + (rank + 1) * (rank + 2) // 2
 
-    `sums` is the upper triangle, row by row, of the sum of z zᵀ over the id's ratings, where z is the
-    known vector followed by the rating.
-    """
-    position = np.zeros((rank + 1, rank + 1), dtype=np.int64)
+
+def accumulate(
+    owners: np.ndarray, known: np.ndarray, rows: np.ndarray, n: np.ndarray, total: np.ndarray
+) -> np.ndarray:
+    """The sums of owners 0, 1, ..., from `n` ratings adding up to `total` for each of `known[rows]`."""
+    order, degrees = np.argsort(owners, kind="stable"), np.bincount(owners)
+    firsts = np.cumsum(degrees) - degrees
+    upper = np.flatnonzero(np.triu(np.ones((known.shape[1] + 1,) * 2)))
+    sums = np.empty((len(degrees), 1 + len(upper)))
+    sums[:, 0] = np.bincount(owners, n)
+    # Owners with equally many entries form one stack of matrix products.
+    for degree in np.unique(degrees):
+        alike = np.flatnonzero(degrees == degree)
+        for stack in np.array_split(alike, 1 + len(alike) * (degree + known.shape[1]) // ROWS_IN_CACHE):
+            entries = order[firsts[stack, None] + np.arange(degree)]
+            z = np.dstack([known[rows[entries]], total[entries] / n[entries]])
+            products = (z * n[entries, None]).transpose(0, 2, 1) @ z
+            sums[stack, 1:] = products.reshape(-1, z.shape[2] ** 2)[:, upper]
+    return sums
+
+
+def solve(sums: np.ndarray, rank: int, penalty_weight: float) -> np.ndarray:
+    """The minimiser of each problem, with the penalty counting once per rating; zero without ratings."""
+    position = np.zeros((rank + 1, rank + 1), dtype=np.intp)
     upper = np.triu_indices(rank + 1)
-    position[upper] = position.T[upper] = np.arange(len(upper[0]))
-    for batch in batches:
-        sums = to_matrix(batch["sums"], len(upper[0]))[:, position]
-        gram, moment, squares = sums[:, :rank, :rank], sums[:, :rank, rank], sums[:, rank, rank]
-        weight = penalty_weight * batch["n_ratings"].to_numpy()
-        vectors = np.linalg.solve(gram + weight[:, None, None] * np.eye(rank), moment[:, :, None])[:, :, 0]
-        own_penalty = weight * (vectors * vectors).sum(axis=1)
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "n_ratings": batch["n_ratings"],
-                "features": from_matrix(vectors),
-                "sse": squares - (vectors * moment).sum(axis=1) - own_penalty,
-                "penalty": own_penalty + penalty_weight * np.trace(gram, axis1=1, axis2=2),
-            }
-        )
+    position[upper] = position.T[upper] = np.arange(1, n_sums(rank))
+    vectors = []
+    for part in np.array_split(sums, 1 + len(sums) * rank // ROWS_IN_CACHE):
+        system = part.take(position[:rank], axis=1)
+        system[:, range(rank), range(rank)] += penalty_weight * np.maximum(part[:, :1], 1)
+        vectors.append(np.linalg.solve(system[:, :, :rank], system[:, :, rank:])[:, :, 0])
+    return np.concatenate(vectors)

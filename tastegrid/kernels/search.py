@@ -10,16 +10,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrays import sorted_vectors, to_matrix
+from tastegrid.kernels.arrays import from_matrix, positions, sorted_vectors, to_matrix
 from tastegrid.kernels.curve import curve_keys, directions
 
 DOT, PRUNED_DOT, COSINE = "dot", "pruned_dot", "cosine"
 
-COSINE_DECIMALS = 9
+# Cosines are compared at nine decimals.
+COSINE_SCALE = 1e9
 SCORES_IN_CACHE = 1 << 16
-SEEKERS_PER_GROUP = 256
-FIRST_SHORTLIST = 64
-PROMISE_DEVIATIONS = 2.5
+SEEKERS_PER_GROUP = 512
+FIRST_SHORTLIST = 128
+PROMISE_DEVIATIONS = 2
 
 
 def search_tile(vectors: pa.Table, excluded: pa.Table, rank: int, k: int, method: str) -> pa.Table:
@@ -27,17 +28,37 @@ def search_tile(vectors: pa.Table, excluded: pa.Table, rank: int, k: int, method
     is_seeker = vectors["is_seeker"].to_numpy()
     seeker_ids, seekers = sorted_vectors(vectors.filter(is_seeker), rank)
     candidate_ids, candidates = sorted_vectors(vectors.filter(~is_seeker), rank)
-    barred = np.stack([_positions(seeker_ids, excluded["id"]), _positions(candidate_ids, excluded["match_id"])])
-    return _matches((seeker_ids, seekers), (candidate_ids, candidates), _present(barred), k, method)
+    if len(seekers) == 0 or len(candidates) == 0:
+        return pa.table({})
+    barred = _barred(seeker_ids, candidate_ids, excluded["id"].to_numpy(), excluded["match_id"].to_numpy())
+    if method == COSINE:
+        seekers, candidates = directions(seekers), directions(candidates)
+    if method == PRUNED_DOT:
+        picks = pick_pruned(seekers, candidates, barred, k)
+    else:
+        picks = pick_exact(seekers, candidates, barred, k, method)
+    return _ranked_rows(seeker_ids, candidate_ids[picks], _scores(seekers, candidates, picks), k, method)
 
 
 def search_windows(batches: Iterator[pa.RecordBatch], rank: int, k: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted vectors into windows, and find each vector's nearest others within its window."""
+    """Cut sorted vectors into windows, and list each vector's nearest others within its window."""
     for window in _windows(batches, size):
         ids, first = np.unique(window["id"].to_numpy(), return_index=True)
-        members = ids, to_matrix(window["features"], rank)[first]
-        themselves = np.tile(np.arange(len(ids)), (2, 1))
-        yield from _matches(members, members, themselves, k, COSINE).to_batches()
+        members = directions(to_matrix(window["features"], rank)[first])
+        picks = pick_exact(members, members, _barred(ids, ids, ids, ids), k, DOT)
+        scores = _scores(members, members, picks)
+        yield pa.record_batch({"id": ids, "match_ids": from_matrix(ids[picks]), "scores": from_matrix(scores)})
+
+
+def merge_windows(lists: pa.Table, k: int) -> pa.Table:
+    """The k best distinct matches of each id, from the lists of all its windows."""
+    lists = lists.sort_by("id")
+    ids, first, row = np.unique(lists["id"].to_numpy(), return_index=True, return_inverse=True)
+    nth = np.arange(len(lists)) - first[row]
+    shape = (len(ids), nth.max() + 1, k)
+    match_ids, scores = np.zeros(shape, dtype=np.int64), np.full(shape, -np.inf)
+    match_ids[row, nth], scores[row, nth] = to_matrix(lists["match_ids"], k), to_matrix(lists["scores"], k)
+    return _ranked_rows(ids, match_ids.reshape(len(ids), -1), scores.reshape(len(ids), -1), k, COSINE)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -53,31 +74,23 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(pending)
 
 
-def _matches(seeking: tuple, offered: tuple, barred: np.ndarray, k: int, method: str) -> pa.Table:
-    """Rows of id, place, match_id, score and merit, which is the score as it is compared."""
-    (seeker_ids, seekers), (candidate_ids, candidates) = seeking, offered
-    if method == COSINE:
-        seekers, candidates = directions(seekers), directions(candidates)
-    if len(seekers) == 0 or len(candidates) == 0:
-        picks = np.empty((0, k), dtype=np.int64)
-    elif method == PRUNED_DOT:
-        picks = pick_pruned(seekers, candidates, barred, k)
-    else:
-        picks = pick_exact(seekers, candidates, barred, k, method)
-    rows, chosen = np.nonzero(picks >= 0)[0], picks[picks >= 0]
-    # Summed in component order, so that a pair's score does not depend on the tile it is in.
-    scores = sum(seekers[rows, j] * candidates[chosen, j] for j in range(seekers.shape[1]))
-    merits = scores.round(COSINE_DECIMALS) if method == COSINE else scores
-    order = np.lexsort((chosen, -merits, rows))
-    return pa.table(
-        {
-            "id": seeker_ids[rows],
-            "place": (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32),
-            "match_id": candidate_ids[chosen[order]],
-            "score": scores[order],
-            "merit": merits[order],
-        }
-    )
+def _scores(seekers: np.ndarray, candidates: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """The picks' scores, summed in component order so that a pair scores the same in any task."""
+    scores = sum(seekers[:, [j]] * candidates[:, j].take(picks) for j in range(seekers.shape[1]))
+    return np.where(picks >= 0, scores, -np.inf)
+
+
+def _ranked_rows(ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray, k: int, method: str) -> pa.Table:
+    """Each id's k best distinct matches: id, place, match_id, score, and merit, the score as compared."""
+    merits = np.rint(scores * COSINE_SCALE) if method == COSINE else scores
+    order = np.lexsort((match_ids, -merits))
+    match_ids, scores, merits = (np.take_along_axis(values, order, 1) for values in (match_ids, scores, merits))
+    distinct = scores != -np.inf
+    distinct[:, 1:] &= match_ids[:, 1:] != match_ids[:, :-1]
+    places = np.cumsum(distinct, axis=1, dtype=np.int32)
+    kept = distinct & (places <= k)
+    columns = {"place": places, "match_id": match_ids, "score": scores, "merit": merits}
+    return pa.table({"id": ids.repeat(kept.sum(axis=1))} | {name: cells[kept] for name, cells in columns.items()})
 
 
 def pick_exact(seekers: np.ndarray, candidates: np.ndarray, barred: np.ndarray, k: int, method: str) -> np.ndarray:
@@ -86,13 +99,15 @@ def pick_exact(seekers: np.ndarray, candidates: np.ndarray, barred: np.ndarray,
     original = first[kind.ravel()]
     twins = np.flatnonzero(original != np.arange(len(candidates)))
     chunk = max(8, SCORES_IN_CACHE // len(candidates))
+    if method == COSINE:
+        seekers = seekers * COSINE_SCALE
     picks = []
     for start in range(0, len(seekers), chunk):
         scores = seekers[start : start + chunk] @ candidates.T
         # A matrix product may treat equal columns differently in the last bit, but they must tie.
         scores[:, twins] = scores[:, original[twins]]
         if method == COSINE:
-            scores.round(COSINE_DECIMALS, out=scores)
+            np.rint(scores, out=scores)
         picks.append(_best(scores, _of_seekers(barred, start, chunk), k)[0])
     return np.concatenate(picks)
 
@@ -102,7 +117,7 @@ def pick_pruned(seekers: np.ndarray, candidates: np.ndarray, barred: np.ndarray,
     tastes = directions(seekers)
     order = np.argsort(curve_keys(tastes, 0), kind="stable")
     back = np.argsort(order)
-    tastes, barred = tastes[order], _present(np.stack([back[barred[0]], barred[1]]))
+    tastes, barred = tastes[order], _by_seeker(np.stack([back[barred[0]], barred[1]]))
     size = SEEKERS_PER_GROUP
     picks = [
         _pick_for_group(tastes[start : start + size], candidates, _of_seekers(barred, start, size), k)
@@ -119,18 +134,21 @@ def _pick_for_group(tastes: np.ndarray, candidates: np.ndarray, barred: np.ndarr
     """
     centre = tastes.mean(axis=0)
     covariance = (tastes - centre).T @ (tastes - centre) / len(tastes)
-    variance = np.einsum("ck,ck->c", candidates @ covariance, candidates)
-    promise = candidates @ centre + PROMISE_DEVIATIONS * np.sqrt(np.maximum(variance, 0))
-    ranking = np.argsort(-promise, kind="stable")
+    # Scores relative to the average candidate rank the same, and vary less within the group.
+    average = candidates.mean(axis=0)
+    relative, base_scores = candidates - average, tastes @ average
+    variance = np.einsum("ck,ck->c", relative @ covariance, relative)
+    promise = relative @ centre + PROMISE_DEVIATIONS * np.sqrt(np.maximum(variance, 0))
+    ranking = np.argsort(-promise)
     picks = np.empty((len(tastes), k), dtype=np.int64)
     unsettled, reach = np.arange(len(tastes)), FIRST_SHORTLIST
     while len(unsettled):
         shortlist = np.sort(ranking[:reach])
-        local = _present(np.stack([_positions(unsettled, barred[0]), _positions(shortlist, barred[1])]))
+        local = _barred(unsettled, shortlist, *barred)
         best, last_score = _best(tastes[unsettled] @ candidates[shortlist].T, local, k)
         picks[unsettled] = np.where(best >= 0, shortlist[best], -1)
         best_left_out = promise[ranking[reach]] if reach < len(ranking) else -np.inf
-        unsettled, reach = unsettled[last_score < best_left_out], 2 * reach
+        unsettled, reach = unsettled[last_score - base_scores[unsettled] < best_left_out], 2 * reach
     return picks
 
 
@@ -146,16 +164,14 @@ def _best(scores: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, n
     return np.where(taken == -np.inf, -1, picks).T, taken[-1]
 
 
-def _positions(sorted_values: np.ndarray, wanted: np.ndarray | pa.ChunkedArray) -> np.ndarray:
-    """Where each wanted value is; -1 if it is absent."""
-    wanted = np.asarray(wanted)
-    return np.where(np.isin(wanted, sorted_values), np.searchsorted(sorted_values, wanted), -1)
+def _barred(seekers: np.ndarray, candidates: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The positions of those (left, right) pairs that lie within the sorted seekers and candidates."""
+    barred = np.stack([positions(seekers, lefts), positions(candidates, rights)])
+    return _by_seeker(barred[:, (barred >= 0).all(axis=0)])
 
 
-def _present(barred: np.ndarray) -> np.ndarray:
-    """The pairs that have both positions, ordered by seeker."""
-    barred = barred[:, (barred >= 0).all(axis=0)]
-    return barred[:, np.argsort(barred[0])]
+def _by_seeker(barred: np.ndarray) -> np.ndarray:
+    return barred[:, np.argsort(barred[0], kind="stable")]
 
 
 def _of_seekers(barred: np.ndarray, start: int, count: int) -> np.ndarray:

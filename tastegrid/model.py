@@ -41,6 +41,7 @@ USER = Side("user", "user_id", "p")
 ITEM = Side("item", "item_id", "q")
 SIDES = (USER, ITEM)
 PAIR = ("user_id", "item_id")
+VECTOR_SCHEMA = "side STRING, id BIGINT, features ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,9 @@ class Factors:
         saved = materialize(table.select("id", "features"))
         return cls(side, saved, rank, saved.count())
 
-    def with_table(self, table: DataFrame) -> Factors:
+    def with_table(self, table: DataFrame, rank: int | None = None) -> Factors:
         """Other vectors for the same ids, or for some of them."""
-        return replace(self, table=table.select("id", "features"))
+        return replace(self, table=table.select("id", "features"), rank=rank or self.rank)
 
     def vector_lookup(self) -> Lookup:
         """For adding the vector, as `p` or `q`, to rows with this side's id."""
@@ -104,10 +105,11 @@ class FactorModel(NamedTuple):
         """Both sides as one table: side, id, features."""
         return stack_sides(self.users.table, self.items.table)
 
-    def with_vectors(self, vectors: DataFrame, rank: int | None = None) -> FactorModel:
+    def with_vectors(self, vectors: DataFrame) -> FactorModel:
         """The inverse of `vectors`, for the same ids or for some of them."""
-        sides = (factors.with_table(vectors.where(F.col("side") == factors.side.name)) for factors in self)
-        return FactorModel(*(replace(factors, rank=rank or self.rank) for factors in sides))
+        return FactorModel(
+            *(factors.with_table(vectors.where(F.col("side") == factors.side.name)) for factors in self)
+        )
 
     def needed_for(self, pairs: DataFrame) -> FactorModel:
         """The model cut down to the ids of a small batch, so that scoring it shuffles no large table."""

@@ -12,7 +12,7 @@ def audit_factors(ratings: DataFrame, user_factors: DataFrame, item_factors: Dat
     """Count the ids of each side, and their ratings, by the state of their vector.
 
     The status is the first that applies: absent, null_vector, wrong_rank, not_finite, unrated, ok.
-    Vectors are judged before the join, so only ids and verdicts are shuffled.
+    Vectors are checked before the join, so only ids and verdicts are shuffled.
     """
     condition = (
         F.when(F.col("features").isNull(), "null_vector")

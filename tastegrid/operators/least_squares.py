@@ -1,46 +1,48 @@
 """The best vectors of one side, given the vectors of the other."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import per_component
-from tastegrid.kernels.ridge import solve_batches
+from tastegrid.functions.vectors import map_rows, per_component
+from tastegrid.kernels.ridge import n_sums, solve
 from tastegrid.model import Factors
 from tastegrid.operators.joins import join_lookups
 
-SOLUTION_SCHEMA = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, sse DOUBLE, penalty DOUBLE"
-
 
 def normal_equations(ratings: DataFrame, known: Factors) -> DataFrame:
-    """Per id of the other side: `n_ratings` with a known vector, and the `sums` that determine its fit.
+    """Per `id` of the other side, the `sums` that determine its fit; see `tastegrid.kernels.ridge`.
 
     The sums have a fixed size and are formed before the shuffle, so an id that holds a third of all
     ratings is reduced by all tasks together. Ratings without a known vector are left out.
     """
-    z = [*(f"{known.side.vector}[{k}]" for k in range(known.rank)), "rating"]
-    products = (f"sum({left} * {right})" for row, left in enumerate(z) for right in z[row:])
-    return (
-        join_lookups(ratings, [known.vector_lookup()])
-        .groupBy(F.col(known.side.other.key).alias("id"))
-        .agg(F.count("*").alias("n_ratings"), F.expr(f"array({', '.join(products)})").alias("sums"))
+    z = [f"z{k}" for k in range(known.rank)]
+    components = (f"{known.side.vector}[{k}] AS {name}" for k, name in enumerate(z))
+    rows = join_lookups(ratings, [known.vector_lookup()]).selectExpr(
+        f"{known.side.other.key} AS id", *components, "rating"
     )
+    z.append("rating")
+    products = (f"sum({left} * {right})" for row, left in enumerate(z) for right in z[row:])
+    return rows.groupBy("id").agg(F.expr(f"array(double(count(*)), {', '.join(products)})").alias("sums"))
 
 
 def add_equations(equations: DataFrame, rank: int) -> DataFrame:
     """Add up the equations of each id, which gives those of all their ratings together."""
-    n_sums = (rank + 1) * (rank + 2) // 2
-    return equations.groupBy("id").agg(
-        F.sum("n_ratings").alias("n_ratings"), per_component("sum(sums[{k}])", n_sums).alias("sums")
-    )
+    return equations.groupBy("id").agg(per_component("sum(sums[{k}])", n_sums(rank)).alias("sums"))
 
 
-def solve(equations: DataFrame, rank: int, penalty_weight: float) -> DataFrame:
-    """Per id: the `features` that minimise the loss, and the `sse` and `penalty` of its ratings then."""
-    return equations.select("id", "n_ratings", "sums").mapInArrow(
-        lambda batches: solve_batches(batches, rank, penalty_weight), SOLUTION_SCHEMA
-    )
+def minimiser(rank: int, penalty_weight: float) -> Column:
+    """The vector that solves the equations in the column `sums`."""
+    return map_rows(partial(solve, rank=rank, penalty_weight=penalty_weight), "sums", n_sums(rank))
+
+
+def with_solution(equations: DataFrame, rank: int, penalty_weight: float) -> DataFrame:
+    """Add each id's fitted `features`, and the `n_ratings` they rest on."""
+    n_ratings = F.col("sums")[0].cast("long")
+    return equations.withColumns({"features": minimiser(rank, penalty_weight), "n_ratings": n_ratings})
 
 
 def fit_other_side(ratings: DataFrame, known: Factors, penalty_weight: float) -> DataFrame:
-    """Solve for every id that has a rating with a known vector; the columns are those of `solve`."""
-    return solve(normal_equations(ratings, known), known.rank, penalty_weight)
+    """id, features and n_ratings of every id that has a rating with a known vector."""
+    return with_solution(normal_equations(ratings, known), known.rank, penalty_weight).drop("sums")

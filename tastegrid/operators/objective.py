@@ -21,28 +21,13 @@ def loss(ratings: DataFrame, model: FactorModel, penalty_weight: float) -> DataF
 
 
 def gradients(ratings: DataFrame, model: FactorModel, penalty_weight: float) -> DataFrame:
-    """Per side and id with a scored rating: its `features`, and the loss's `gradient` with respect to them.
+    """Per side and id with a scored rating: the `gradient` of the loss with respect to its vector.
 
-    `n_ratings`, `sse` and `penalty` give the id's part in the loss. Each side's `sse` adds up to the
-    whole, and so does the `penalty` of both sides together. Sums are formed before the shuffle, so
-    an id sends one row per task however many ratings it has.
+    Terms are summed before the shuffle, so an id sends one row per task however many ratings it has.
     """
     terms = with_vectors(ratings, model).select(
         F.expr("stack(2, 'user', user_id, p, q, 'item', item_id, q, p)").alias("side", "id", "own", "other"),
         residual().alias("e"),
     )
-    sums = terms.groupBy("side", "id").agg(
-        F.count("*").alias("n_ratings"),
-        F.sum(F.col("e") * F.col("e")).alias("sse"),
-        per_component("max(own[{k}])", model.rank).alias("features"),
-        per_component("sum(e * other[{k}])", model.rank).alias("pull"),
-    )
-    return sums.withColumn("weight", penalty_weight * F.col("n_ratings")).select(
-        "side",
-        "id",
-        "features",
-        per_component("2 * (weight * features[{k}] - pull[{k}])", model.rank).alias("gradient"),
-        "n_ratings",
-        "sse",
-        (F.col("weight") * squared_norm("features", model.rank)).alias("penalty"),
-    )
+    gradient = per_component(f"2 * sum({penalty_weight}D * own[{{k}}] - e * other[{{k}}])", model.rank)
+    return terms.groupBy("side", "id").agg(gradient.alias("gradient"))

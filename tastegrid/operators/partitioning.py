@@ -26,9 +26,10 @@ def piece_count(spark: SparkSession, n_rows: int, smallest: int, largest: int) -
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Spread rows with unique keys over all cores, ahead of work that costs much more than reading them.
 
-    Adaptive execution sizes partitions by bytes, and would leave such work to too few tasks.
+    Adaptive execution sizes partitions by bytes, and would leave such work to too few tasks. Hashing
+    the keys first keeps Spark from reusing such a partitioning.
     """
-    return table.repartition(shuffle_width(table.sparkSession), *keys)
+    return table.repartition(shuffle_width(table.sparkSession), F.xxhash64(*keys))
 
 
 def numbered_groups(table: DataFrame, number: str, n_groups: int) -> GroupedData:

@@ -1,6 +1,6 @@
 """Predicting ratings with a factor model."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import uniform_draw
@@ -10,6 +10,11 @@ from tastegrid.operators.joins import join_lookups
 from tastegrid.settings import DEFAULT_SEED
 
 
+def scorable(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """The rows whose user and item both have a vector."""
+    return join_lookups(pairs, [factors.id_lookup() for factors in model], "left_semi")
+
+
 def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
     """Add the user's vector `p`, the item's vector `q` and their unclipped product, `prediction`."""
     joined = join_lookups(pairs, [factors.vector_lookup() for factors in model], how)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.curve import place_on_curves
-from tastegrid.kernels.search import search_tile, search_windows
+from tastegrid.kernels.search import merge_windows, search_tile, search_windows
 from tastegrid.model import Factors
-from tastegrid.operators.partitioning import numbered_groups, piece_count
+from tastegrid.operators.partitioning import numbered_groups, piece_count, spread
 from tastegrid.settings import DEFAULT_SEED
 
 MATCH_SCHEMA = "id BIGINT, place INT, match_id BIGINT, score DOUBLE, merit DOUBLE"
+LIST_SCHEMA = "id BIGINT, match_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 MIN_TILE_SIDE = 400
 MAX_TILE_SIDE = 32_768
 WINDOW_SIZE = 2048
@@ -55,7 +56,7 @@ def search_tiles(
         .cogroup(numbered_groups(barred, "tile", n_rows * n_cols))
         .applyInArrow(lambda vectors, pairs: search_tile(vectors, pairs, rank, k, method), MATCH_SCHEMA)
     )
-    return matches.drop("merit") if n_cols == 1 else _merge_lists(matches, k)
+    return matches.drop("merit") if n_cols == 1 else _merge_tiles(matches, k)
 
 
 def search_curves(
@@ -72,24 +73,26 @@ def search_curves(
     n_curves = 1 if n_windows < 2 else 2 + math.ceil(0.75 * math.log2(n_windows))
     n_tasks = piece_count(spark, n_curves * vectors.max_rows, 2 * window_size, MAX_WINDOWS_PER_TASK * window_size)
     order = ["curve", "position", F.hash("id", "curve")]
-    matches = (
-        vectors.table.mapInArrow(
+    lists = (
+        spread(vectors.table, "id")
+        .mapInArrow(
             lambda batches: place_on_curves(batches, rank, n_curves, seed),
             "id BIGINT, features ARRAY<DOUBLE>, curve INT, position BINARY",
         )
         .repartitionByRange(n_tasks, *order)
         .sortWithinPartitions(*order)
         .select("id", "features")
-        .mapInArrow(lambda batches: search_windows(batches, rank, k, window_size), MATCH_SCHEMA)
+        .mapInArrow(lambda batches: search_windows(batches, rank, k, window_size), LIST_SCHEMA)
     )
-    return _merge_lists(matches, k)
+    n_pieces = piece_count(spark, vectors.max_rows, MIN_TILE_SIDE, MAX_TILE_SIDE)
+    pieces = numbered_groups(lists.withColumn("piece", _piece("id", n_pieces)), "piece", n_pieces)
+    return pieces.applyInArrow(lambda rows: merge_windows(rows, k), MATCH_SCHEMA).drop("merit")
 
 
-def _merge_lists(matches: DataFrame, k: int) -> DataFrame:
-    """Keep each id's k best distinct matches. Spark applies the limit before the shuffle too."""
-    place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("merit"), "match_id"))
-    best = matches.withColumn("place", place).where(F.col("place") <= k)
-    return best.dropDuplicates(["id", "place"]).drop("merit")
+def _merge_tiles(matches: DataFrame, k: int) -> DataFrame:
+    """Keep each id's k best matches. Spark applies the limit before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("merit"), "match_id"))
+    return matches.withColumn("place", place).where(F.col("place") <= k).drop("merit")
 
 
 def _piece(id_column: str, n_pieces: int) -> Column:

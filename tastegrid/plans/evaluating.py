@@ -1,4 +1,4 @@
-"""Jobs that score with the stored model, and judge it."""
+"""Jobs that score with the stored model, and evaluate it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +66,7 @@ def objective_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the gradient of the penalised loss for each component of the stored model's vectors."""
     tables = Tables(spark, data_dir)
     slopes = objective.gradients(tables.ratings(), tables.model(), SgdSettings.penalty_weight)
-    return explode_components(slopes.select("side", "id", "gradient"), "gradient", "gradient")
+    return explode_components(slopes, "gradient", "gradient")
 
 
 def joined_prediction_mse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,12 @@ def als_warm_start(
 ) -> DataFrame:
     """Retrain by ALS from the stored movie vectors, save the model, and return the fit per iteration."""
     tables = Tables(spark, data_dir)
-    model, history = alternate(tables.ratings(), tables.factors(ITEM, settings.rank), settings)
+    model, losses = alternate(tables.ratings(), tables.factors(ITEM, settings.rank), settings)
     save_model(TableStore(spark, output_dir), model, settings)
+    history = [
+        (iteration, loss.n_ratings, loss.mse, loss.objective(settings.penalty_weight))
+        for iteration, loss in enumerate(losses, 1)
+    ]
     return summary_table(spark, history, "iteration INT, n_ratings BIGINT, mse DOUBLE, objective DOUBLE")
 
 

@@ -44,7 +44,7 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the top-ten lists by the movies that users went on to give four stars or more."""
+    """Check the top-ten lists against the movies that users went on to give four stars or more."""
     tables = Tables(spark, data_dir)
     liked = tables.raw("rating_events").where(is_usable() & (F.col("rating") >= LIKED_FROM_STARS))
     return list_quality(tables.model(), tables.ratings(), liked)

@@ -43,3 +43,16 @@ class SgdSettings:
     def step(self) -> tuple[float, float]:
         """Step size and penalty weight, as the task-side routines take them."""
         return self.step_size, self.penalty_weight
+
+
+@dataclass(frozen=True)
+class DescentSettings:
+    """Full-gradient steps: a vector gains `step_size` times the mean, over its ratings, of e·other - w·own."""
+
+    steps: int = 10
+    step_size: float = 0.1
+    penalty_weight: float = 0.05
+
+    def __post_init__(self) -> None:
+        if self.steps < 1 or self.step_size <= 0:
+            raise ValueError(f"Steps and step size must be positive: {self}")

@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 SEPARATOR = "::"
 PADDING = " \t"
+BYTE_ORDER_MARK = "\ufeff"
 VALID = "valid"
 # Spark's casts alone would also accept '3d', '0x1p3' and control characters around a number.
 ID_PATTERN = r"\A\+?[0-9]++\z"
@@ -58,6 +59,16 @@ def _fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def as_file_text(line: str) -> Column:
+    """A column of lines, ready to be written as one text file per partition and read back unchanged.
+
+    Readers drop a byte order mark at the start of a file, so a first line with one gets a second.
+    """
+    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
+    return F.when(starts_file & F.col(line).startswith(BYTE_ORDER_MARK), marked).otherwise(F.col(line))
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """The ratings among parsed lines."""
     return parsed.where(F.col("verdict") == VALID).select("user_id", "item_id", "rating")

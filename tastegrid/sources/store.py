@@ -83,7 +83,10 @@ class TableStore:
         manifest = {"version": version, "tables": tables, "properties": {**self.properties, **(properties or {})}}
         draft = self._manifests / f"{folder}.draft"
         draft.write_text(json.dumps(manifest))
-        draft.rename(self._manifests / f"{version:08d}.json")
+        try:
+            draft.rename(self._manifests / f"{version:08d}.json")
+        except FileExistsError as error:
+            raise StoreError(f"Another job has written to {self.root} in the meantime.") from error
         self._manifest = manifest
 
     def publish(self, name: str, table: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tastegrid.model import ITEM, PAIR, SIDES, FactorModel, side_ids
 from tastegrid.operators.frames import union_all
 from tastegrid.operators.joins import join_lookups
-from tastegrid.operators.least_squares import add_equations, normal_equations, solve
+from tastegrid.operators.least_squares import add_equations, normal_equations, with_solution
 from tastegrid.settings import AlsSettings, SgdSettings
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.models import save_model
-from tastegrid.sources.scratch import RollingTable
 from tastegrid.sources.store import TableStore
 from tastegrid.streaming.events import distinct_events
 from tastegrid.streaming.sinks import Progress, commit_each_batch
@@ -32,17 +31,15 @@ def fold_in_new_users(
     A user's row holds sums of a fixed size, not their events, so a batch costs the same however long
     its users have been rating.
     """
-    table, totals = new_user_table(store), RollingTable(store.spark)
+    table = new_user_table(store)
 
     def update(batch: DataFrame, progress: Progress) -> None:
         known = model.needed_for(batch)
         equations = normal_equations(join_lookups(batch, [known.users.id_lookup()], "left_anti"), known.items)
         if table.exists():
-            earlier = table.read_keys(equations.select("id")).select(*equations.columns)
+            earlier = table.read_keys(batch.selectExpr("user_id AS id").distinct()).select("id", "sums")
             equations = add_equations(equations.unionByName(earlier), model.rank)
-        equations = totals.save(equations)
-        solved = solve(equations, model.rank, penalty_weight).select("id", "features")
-        table.merge(_stamped(equations.join(solved, "id"), progress), progress)
+        table.merge(_stamped(with_solution(equations, model.rank, penalty_weight), progress), progress)
 
     return commit_each_batch(distinct_events(events).select(*PAIR, "rating"), store, update)
 

@@ -1,10 +1,14 @@
 """Feeding a stored table to a streaming job in its order of arrival, as a backfill does."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastegrid.operators.partitioning import range_cuts, with_range
+from tastegrid.operators.partitioning import range_cuts
 from tastegrid.sources.paths import HadoopPath
+from tastegrid.sources.rating_files import as_file_text
 from tastegrid.sources.scratch import new_folder
 
 N_DELIVERIES = 3
@@ -18,17 +22,14 @@ class Replay:
     ):
         """Rows are delivered by ascending `arrival`, a number that is never null."""
         spark = table.sparkSession
-        folder = HadoopPath(spark, new_folder(spark, "replay"))
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        timed = table.withColumn("arrival", arrival)
-        numbered = with_range(timed, "arrival", range_cuts(timed, "arrival", n_deliveries), "delivery")
-        numbered.drop("arrival").write.format(file_format).partitionBy("delivery").save(str(self._waiting))
+        self._format = file_format
+        self._inbox = HadoopPath(spark, new_folder(spark, "replay"))
         self._inbox.make_folder()
-        folder.remove_at_exit()
-        written = self._waiting.names()
-        self._due = [name for name in (f"delivery={n}" for n in range(n_deliveries)) if name in written]
-        reader = spark.readStream.format(file_format).schema(table.schema)
-        self.stream = reader.option("recursiveFileLookup", True).load(str(self._inbox))
+        self._inbox.remove_at_exit()
+        cuts = range_cuts(table.select(arrival.alias("arrival")), "arrival", n_deliveries)
+        periods = pairwise([-math.inf, *cuts, math.inf])
+        self._due = [table.where((arrival >= start) & (arrival < end)) for start, end in periods]
+        self.stream = spark.readStream.format(file_format).schema(table.schema).load(str(self._inbox))
 
     @property
     def finished(self) -> bool:
@@ -37,8 +38,10 @@ class Replay:
     def deliver(self) -> None:
         """Let the next delivery land in the stream's folder, if one is left."""
         if self._due:
-            name = self._due.pop(0)
-            (self._waiting / name).rename(self._inbox / name)
+            rows = self._due.pop(0)
+            if self._format == "text":
+                rows = rows.select(as_file_text("value"))
+            rows.write.format(self._format).mode("append").save(str(self._inbox))
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -1,57 +1,35 @@
 """Full-gradient descent, which moves all vectors at once and so needs no visiting order."""
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tastegrid.errors import DivergenceError
-from tastegrid.functions.vectors import is_sound, per_component
-from tastegrid.model import PAIR, FactorModel
-from tastegrid.operators.objective import gradients
-from tastegrid.sources.scratch import RollingTable
-
-
-@dataclass(frozen=True)
-class DescentSettings:
-    """A step adds to each vector `step_size` times the mean, over its ratings, of e·other - w·own."""
-
-    steps: int = 10
-    step_size: float = 0.1
-    penalty_weight: float = 0.05
-
-
-class Step(NamedTuple):
-    """The fit after a number of steps."""
-
-    step_no: int
-    mse: float | None
-    objective: float | None
+from tastegrid.functions.vectors import per_component
+from tastegrid.kernels.steps import full_gradient
+from tastegrid.model import FactorModel
+from tastegrid.operators.scoring import scorable
+from tastegrid.settings import DescentSettings
+from tastegrid.training.shards import MAX_SHARD_PAIRS, Loss, Pass, ShardedTraining
 
 
 def descend_in_batches(
-    ratings: DataFrame, start: FactorModel, settings: DescentSettings = DescentSettings()
-) -> tuple[FactorModel, list[Step]]:
-    """Refine a model on the ratings it can score. Vectors without such a rating stay as they are.
-
-    One pass over the ratings gives both the loss of the current vectors and the next step.
+    ratings: DataFrame,
+    start: FactorModel,
+    settings: DescentSettings = DescentSettings(),
+    max_shard_pairs: int = MAX_SHARD_PAIRS,
+) -> tuple[FactorModel, list[Loss]]:
+    """Refine a model on the ratings it can score; return it with the loss before and after each step.
+
+    Vectors without such a rating stay as they are.
     """
-    rows, state = ratings.select(*PAIR, "rating"), RollingTable(ratings.sparkSession)
-    moved = per_component(f"features[{{k}}] - {settings.step_size}D * gradient[{{k}}] / (2 * n_ratings)", start.rank)
-    model, history = start, []
-    for step_no in range(settings.steps + 1):
-        slopes = state.save(gradients(rows, model, settings.penalty_weight))
-        # Both sides count each rating and its error.
-        n_broken, *fit = slopes.agg(
-            F.count_if(~is_sound("features", start.rank)),
-            F.sum("sse") / F.sum("n_ratings"),
-            F.sum("sse") / 2 + F.sum("penalty"),
-        ).first()
-        if n_broken:
-            raise DivergenceError(f"in step {step_no}")
-        history.append(Step(step_no, *fit))
-        model = start.with_vectors(slopes.withColumn("features", moved))
-    refined = slopes.select("side", "id", "features")
-    untouched = start.vectors().join(refined, ["side", "id"], "left_anti")
-    return start.with_vectors(refined.unionByName(untouched)), history
+    one_step = Pass(
+        partial(full_gradient, step_size=settings.step_size, penalty_weight=settings.penalty_weight),
+        n_sums=start.rank + 1,
+        merged=per_component(f"sums[{{k}}] / sums[{start.rank}]", start.rank),
+    )
+    training = ShardedTraining(scorable(ratings, start), start.rank, max_shard_pairs=max_shard_pairs)
+    training.start_from(start.vectors())
+    losses = [training.run(one_step, f"by step {number}") for number in range(1, settings.steps + 1)]
+    refined, last_loss = training.finish()
+    untouched = start.vectors().join(refined.vectors(), ["side", "id"], "left_anti")
+    return start.with_vectors(refined.vectors().unionByName(untouched)), [*losses, last_loss]

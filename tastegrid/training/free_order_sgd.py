@@ -1,108 +1,31 @@
 """Gradient training with no fixed order, whose epochs take the same time however skewed the data is.
 
-Cells are dealt out to shards by user, and all shards run an epoch at the same time, each on its own
-copies of the vectors it needs. Most users live in one shard. Items, and users too busy for one
-shard, are shared: after each epoch their copies are merged and sent back.
+All shards run an epoch at once, each on its own copies of the shared vectors, which are then merged.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
-from tastegrid.functions.vectors import dot, per_component, squared_norm
-from tastegrid.kernels.passes import make_shard, pass_over_shard
-from tastegrid.model import ITEM, PAIR, SIDES, USER, FactorModel, Factors, side_ids
-from tastegrid.operators.joins import Lookup, join_lookups
-from tastegrid.operators.matrix import cell_values
-from tastegrid.operators.partitioning import numbered_groups, piece_count, spread
-from tastegrid.settings import SgdSettings
-from tastegrid.sources.scratch import RollingTable, checkpoint, materialize
-from tastegrid.training.checks import require_finite
+from pyspark.sql import DataFrame
 
-MIN_SHARD_CELLS = 10_000
-MAX_SHARD_CELLS = 1_000_000
-COPY_COLUMNS = ["shard", "side", "id", "shared", "features"]
-PASS_SCHEMA = (
-    "shard INT, side STRING, id BIGINT, shared BOOLEAN, features ARRAY<DOUBLE>, "
-    "change ARRAY<DOUBLE>, n_visits BIGINT, met ARRAY<DOUBLE>, met_squares DOUBLE"
-)
+from tastegrid.functions.vectors import map_rows
+from tastegrid.kernels.steps import merge_copies, sgd_epoch
+from tastegrid.model import SIDES, FactorModel, stack_sides, starting_vectors
+from tastegrid.settings import SgdSettings
+from tastegrid.training.shards import MAX_SHARD_PAIRS, Pass, ShardedTraining
 
 
 def train_free_order(
-    ratings: DataFrame, settings: SgdSettings = SgdSettings(), max_shard_cells: int = MAX_SHARD_CELLS
+    ratings: DataFrame, settings: SgdSettings = SgdSettings(), max_shard_pairs: int = MAX_SHARD_PAIRS
 ) -> FactorModel:
     """Train from the starting vectors, visiting each pair with a non-zero sum once per epoch."""
-    spark, rank, step = ratings.sparkSession, settings.rank, settings.step
-    cells = materialize(cell_values(ratings))
-    n_cells = cells.count()
-    n_shards = max(2, piece_count(spark, n_cells, MIN_SHARD_CELLS, max_shard_cells))
-    placed = _deal_out(cells, n_shards, max_user_cells=max(1, n_cells // n_shards // 4))
-    shards = checkpoint(numbered_groups(placed, "shard", n_shards).applyInArrow(make_shard, "shard INT, visits BINARY"))
-    copies, state = _starting_copies(placed, settings), RollingTable(spark)
-    for epoch in range(1, settings.epochs + 1):
-        passed = state.save(
-            numbered_groups(copies, "shard", n_shards)
-            .cogroup(numbered_groups(shards, "shard", n_shards))
-            .applyInArrow(lambda held, shard: pass_over_shard(held, shard, rank, step), PASS_SCHEMA)
-        )
-        require_finite(passed.selectExpr("change AS features"), rank, f"in epoch {epoch}")
-        vectors = _advance_own(passed, rank).unionByName(_merge_shared(passed, settings))
-        copies = vectors.withColumn("shard", F.explode("shards")).select(*COPY_COLUMNS)
-    vectors = require_finite(materialize(vectors.select("side", "id", "features"), "side"), rank, "in the last merge")
-    tables = {side: vectors.where(F.col("side") == side.name).drop("side") for side in SIDES}
-    return FactorModel(*(Factors(side, table, rank, table.count()) for side, table in tables.items()))
-
-
-def _deal_out(cells: DataFrame, n_shards: int, max_user_cells: int) -> DataFrame:
-    """Add each cell's `shard`. A busy user's cells are dealt out one by one."""
-    busy = cells.groupBy("user_id").agg((F.count("*") > max_user_cells).alias("busy")).where("busy")
-    marked = join_lookups(cells, [Lookup.computed(busy, "user_id")], "left").fillna({"busy": False})
-    key = F.when(F.col("busy"), F.xxhash64(*PAIR)).otherwise(F.xxhash64("user_id"))
-    return marked.withColumn("shard", F.pmod(key, F.lit(n_shards)).cast("int"))
-
-
-def _starting_copies(placed: DataFrame, settings: SgdSettings) -> DataFrame:
-    is_item = F.col("side") == ITEM.name
-    needed = placed.select("shard", "busy", side_ids()).withColumn("shared", is_item | F.col("busy"))
-    p, q = (side.starting_vector("id", settings.rank, settings.seed) for side in (USER, ITEM))
-    copies = spread(needed.drop("busy").distinct(), "shard", "id")
-    return copies.withColumn("features", F.when(is_item, q).otherwise(p))
-
-
-def _advance_own(passed: DataFrame, rank: int) -> DataFrame:
-    features = per_component("features[{k}] + change[{k}]", rank)
-    return passed.where("NOT shared").select(
-        "side", "id", "shared", F.array("shard").alias("shards"), features.alias("features")
+    rank = settings.rank
+    step = {"step_size": settings.step_size, "penalty_weight": settings.penalty_weight}
+    n_sums = 3 * rank + 4
+    merged = map_rows(partial(merge_copies, rank=rank, **step), "sums", n_sums)
+    training = ShardedTraining(ratings, rank, with_plans=True, max_shard_pairs=max_shard_pairs)
+    training.start_from(
+        stack_sides(*(starting_vectors(training.pairs, side, rank, settings.seed) for side in SIDES))
     )
-
-
-def _merge_shared(passed: DataFrame, settings: SgdSettings) -> DataFrame:
-    """Estimate where a vector would be had its copies' visits happened one after another.
-
-    Rarely visited, the copies' changes add up. Often visited, each copy gets most of the way to the
-    same optimum, and their sum would overshoot where their mean is right. `_damping` moves between
-    the two by how hard the visits pulled. They pull hardest along the mean of the vectors met, so
-    that direction and the others are damped separately.
-    """
-    rank, rate = settings.rank, 2 * settings.step_size
-    sums = passed.where("shared").groupBy("side", "id", "shared").agg(
-        F.collect_list("shard").alias("shards"),
-        F.first("features").alias("features"),
-        per_component("sum(change[{k}])", rank).alias("change"),
-        per_component("sum(met[{k}])", rank).alias("met"),
-        F.sum("n_visits").alias("n_visits"),
-        F.try_divide(F.pow(F.sum("n_visits"), 2), F.sum(F.pow("n_visits", 2))).alias("n_copies"),
-        (rate * F.sum(F.col("met_squares") + settings.penalty_weight * F.col("n_visits"))).alias("pull"),
-    )
-    met_norm = squared_norm("met", rank)
-    across = _damping(F.col("pull") - rate * F.try_divide(met_norm, "n_visits"))
-    along = (_damping(F.col("pull")) - across) * F.try_divide(dot("change", "met", rank), met_norm)
-    features = per_component("features[{k}] + across * change[{k}] + along * met[{k}]", rank)
-    return sums.withColumns({"across": across, "along": F.coalesce(along, F.lit(0.0))}).select(
-        "side", "id", "shared", "shards", features.alias("features")
-    )
-
-
-def _damping(pull: Column) -> Column:
-    """A pull of h covers 1 - exp(-h) of the way. This is that share, over the sum of the copies' shares."""
-    n = F.col("n_copies")
-    return F.coalesce(F.try_divide(F.expm1(-pull), n * F.expm1(-pull / n)), F.lit(1.0))
+    for epoch in range(1, settings.epochs + 1):
+        training.run(Pass(partial(sgd_epoch, **step), n_sums, merged), f"by epoch {epoch}")
+    return training.finish()[0]

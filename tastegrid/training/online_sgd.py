@@ -10,8 +10,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.passes import pass_over_events
-from tastegrid.model import PAIR, side_ids
+from tastegrid.kernels.events import apply_slice
+from tastegrid.model import PAIR, VECTOR_SCHEMA, side_ids
 from tastegrid.settings import SgdSettings
 from tastegrid.sources.scratch import RollingTable
 from tastegrid.training.checks import require_finite
@@ -43,7 +43,7 @@ def apply_events(
             .withColumn("slice", F.lit(number))
             .groupBy("slice")
             .cogroup(due.groupBy("slice"))
-            .applyInArrow(lambda held, todo: pass_over_events(held, todo, rank, step), vectors.schema.toNullable())
+            .applyInArrow(lambda held, todo: apply_slice(held, todo, rank, step), VECTOR_SCHEMA)
         )
         vectors = state.save(vectors.join(ids, VECTOR_KEY, "left_anti").unionByName(moved))
     return require_finite(vectors, rank, "during online training")
