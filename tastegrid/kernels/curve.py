@@ -30,15 +30,17 @@ def curve_keys(unit_vectors: np.ndarray, seed: int | list[int]) -> np.ndarray:
 def place_on_curves(
     batches: Iterator[pa.RecordBatch], rank: int, n_curves: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each row of id and features for every `curve`, with its `position` on it."""
+    """Repeat each row of id and features for every curve, with its `position`.
+
+    A position is the curve's number, the place on that curve, and a scrambled id that orders copies.
+    """
     for batch in batches:
-        unit_vectors = directions(to_matrix(batch["features"], rank))
+        ids, unit_vectors = batch["id"].to_numpy(), directions(to_matrix(batch["features"], rank))
         for curve in range(n_curves):
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "features": batch["features"],
-                    "curve": np.full(len(batch), curve, dtype=np.int32),
-                    "position": pa.array(curve_keys(unit_vectors, [seed, curve]).tolist(), pa.binary()),
-                }
+            fields = np.empty(len(batch), dtype=[("curve", "u1"), ("place", f"S{2 * rank}"), ("copy", ">i8")])
+            fields["curve"], fields["place"] = curve, curve_keys(unit_vectors, [seed, curve])
+            fields["copy"] = ids * (np.random.default_rng(curve).integers(2**62) | 1)
+            keys = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(fields.itemsize), len(fields), [None, pa.py_buffer(fields.tobytes())]
             )
+            yield batch.append_column("position", keys.cast(pa.binary()))

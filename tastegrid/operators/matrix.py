@@ -54,7 +54,7 @@ def compressed_rows(cells: DataFrame) -> DataFrame:
     number of cells before it. A row's lists have at most one entry per item.
     """
     entries = materialize(coordinates(cells))
-    cuts = range_cuts(entries, "row_idx", shuffle_width(cells.sparkSession))
+    cuts = range_cuts(entries, "row_idx", shuffle_width(cells.sparkSession), entries.count())
     ranged = with_range(entries, "row_idx", cuts, "part")
     sizes = dict(ranged.groupBy("part").count().collect())
     offsets = accumulate((sizes.get(part, 0) for part in range(len(cuts))), initial=0)

@@ -7,6 +7,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.settings import DEFAULT_SEED
+
+SAMPLE_ROWS_PER_RANGE = 5000
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -19,8 +23,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def piece_count(spark: SparkSession, n_rows: int, smallest: int, largest: int) -> int:
-    """One piece per core if each gets `smallest` rows, and more if any would exceed `largest`."""
-    return max(1, min(cores(spark), n_rows // smallest), math.ceil(n_rows / largest))
+    """One piece per core if each gets `smallest` rows, and several per core if any would exceed `largest`."""
+    needed, n_cores = math.ceil(n_rows / largest), cores(spark)
+    if needed > n_cores:
+        return math.ceil(needed / n_cores) * n_cores
+    return max(1, needed, min(n_cores, n_rows // smallest))
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
@@ -38,10 +45,16 @@ def numbered_groups(table: DataFrame, number: str, n_groups: int) -> GroupedData
     return table.repartitionById(n_tasks, number).groupBy(number)
 
 
-def range_cuts(table: DataFrame, column: str, n_ranges: int) -> list[float]:
-    """Values that cut a numeric column into at most `n_ranges` ranges of about equally many rows."""
+def range_cuts(table: DataFrame, column: str, n_ranges: int, n_rows: int | None = None) -> list[float]:
+    """Values that cut a numeric column into at most `n_ranges` ranges of about equally many rows.
+
+    If the number of rows is known, the cuts are estimated from a sample.
+    """
     if n_ranges < 2:
         return []
+    sample_size = n_ranges * SAMPLE_ROWS_PER_RANGE
+    if n_rows is not None and n_rows > sample_size:
+        table = table.sample(sample_size / n_rows, DEFAULT_SEED)
     shares = [k / n_ranges for k in range(1, n_ranges)]
     return sorted(set(table.approxQuantile(column, shares, 0.02 / n_ranges)))
 

@@ -70,17 +70,16 @@ def search_curves(
     """
     spark, rank = vectors.table.sparkSession, vectors.rank
     n_windows = vectors.max_rows / window_size
-    n_curves = 1 if n_windows < 2 else 2 + math.ceil(0.75 * math.log2(n_windows))
+    n_curves = 1 if n_windows < 2 else 2 + math.ceil(0.6 * math.log2(n_windows))
     n_tasks = piece_count(spark, n_curves * vectors.max_rows, 2 * window_size, MAX_WINDOWS_PER_TASK * window_size)
-    order = ["curve", "position", F.hash("id", "curve")]
     lists = (
         spread(vectors.table, "id")
         .mapInArrow(
             lambda batches: place_on_curves(batches, rank, n_curves, seed),
-            "id BIGINT, features ARRAY<DOUBLE>, curve INT, position BINARY",
+            "id BIGINT, features ARRAY<DOUBLE>, position BINARY",
         )
-        .repartitionByRange(n_tasks, *order)
-        .sortWithinPartitions(*order)
+        .repartitionByRange(n_tasks, "position")
+        .sortWithinPartitions("position")
         .select("id", "features")
         .mapInArrow(lambda batches: search_windows(batches, rank, k, window_size), LIST_SCHEMA)
     )

@@ -48,14 +48,15 @@ def test_two_epochs_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize(
-    ("limits", "several_bands"),
-    [(GridLimits(min_block_pairs=10), False), (GridLimits(max_block_pairs=90), True)],
-    ids=["many lanes", "many bands"],
+    ("limits", "n_bands"),
+    [(GridLimits(min_block_pairs=10), 1), (GridLimits(max_block_pairs=90), 2), (GridLimits(max_block_pairs=60), 3)],
+    ids=["many lanes", "two bands", "more bands"],
 )
-def test_the_grid_does_not_change_the_result(spark, awkward, limits, several_bands):
+def test_the_grid_does_not_change_the_result(spark, awkward, limits, n_bands):
     settings = SgdSettings(rank=3, epochs=2)
     trainer = OrderedSgd(ratings_frame(spark, awkward.ratings), [settings], limits=limits)
-    assert (trainer.grid.n_bands if several_bands else trainer.grid.n_lanes) > 2
+    assert min(trainer.grid.n_bands, 3) == n_bands
+    assert trainer.grid.n_user_parts > 2
     expected = list(slow.sgd_epochs(awkward.ratings, *slow.untrained(awkward.ratings, 3), settings))
     epochs = list(trainer.epochs())
     assert_same_vectors(trainer.model(epochs[-1]).components(), *expected[-1])
