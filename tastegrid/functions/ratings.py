@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def is_finite(value: Column | str) -> Column:
     """Whether a number is neither NaN nor infinite. Spark orders NaN above infinity."""
@@ -33,5 +35,10 @@ def density_pct() -> Column:
 
 def epoch_micros(timestamp: str) -> Column:
     """Microseconds since 1970 of a TIMESTAMP_NTZ column, whatever the session's time zone."""
-    seconds = f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(20, 6))"
+    seconds = f"CAST({timestamp} - {EPOCH} AS DECIMAL(20, 6))"
     return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
+
+
+def time_at(micros: int) -> Column:
+    """The inverse of `epoch_micros`, as a constant that a scan can filter by."""
+    return F.expr(f"{EPOCH} + INTERVAL {micros} MICROSECONDS")

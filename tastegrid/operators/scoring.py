@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.functions.vectors import dot
-from tastegrid.model import PAIR, SIDES, FactorModel
+from tastegrid.model import SIDES, FactorModel
 from tastegrid.operators.joins import join_lookups
 from tastegrid.settings import DEFAULT_SEED
 
@@ -58,11 +58,11 @@ def _status() -> Column:
     )
 
 
-def first_pairs(rows: DataFrame, n: int) -> DataFrame:
-    """The pairs of the first `n` rows by user, then item, numbered by `place`."""
-    first = rows.select(*PAIR).orderBy(*PAIR).limit(n)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct(*PAIR))).alias("pairs"))
-    return listed.select(F.posexplode("pairs")).select((F.col("pos") + 1).alias("place"), "col.*")
+def first_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The first `n` rows in the order of their columns, numbered by `place`."""
+    first = rows.orderBy(*rows.columns).limit(n)
+    listed = first.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("rows"))
+    return listed.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("place"), "col.*")
 
 
 def random_rows(rows: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import uniform_draw
-from tastegrid.functions.ratings import epoch_micros
+from tastegrid.functions.ratings import epoch_micros, time_at
 from tastegrid.model import PAIR, SIDES, Side
 from tastegrid.operators.joins import Lookup, join_lookups
 from tastegrid.session import map_concurrently
@@ -52,8 +52,8 @@ def with_fold(ratings: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> Dat
 def with_time_split(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add `split` to the dated ratings, training on those up to the time that completes the share."""
     dated = ratings.where(F.col("rated_at").isNotNull())
-    time = epoch_micros("rated_at")
-    return _with_split(dated, time <= F.lit(exact_quantile(dated, time, train_share)))
+    cutoff = exact_quantile(dated, epoch_micros("rated_at"), train_share)
+    return _with_split(dated, F.col("rated_at") <= time_at(cutoff or 0))
 
 
 def _with_split(ratings: DataFrame, trains: Column) -> DataFrame:

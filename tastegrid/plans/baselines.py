@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.model import PAIR
 from tastegrid.operators.baselines import mean_predictor_errors, untrained_error
-from tastegrid.operators.scoring import first_pairs, predict_untrained
+from tastegrid.operators.scoring import first_rows, predict_untrained
 from tastegrid.operators.split import held_out_rows, with_random_split
 from tastegrid.settings import BASELINE_RANK
 from tastegrid.sources.tables import Tables
@@ -18,8 +19,8 @@ def random_baseline_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the random vectors' predictions for the first ten test rows, as a quick check."""
-    test = held_out_rows(Tables(spark, data_dir).ratings())
-    return predict_untrained(first_pairs(test, PREVIEW_ROWS), BASELINE_RANK)
+    test = held_out_rows(Tables(spark, data_dir).ratings()).select(*PAIR)
+    return predict_untrained(first_rows(test, PREVIEW_ROWS), BASELINE_RANK)
 
 
 def mean_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

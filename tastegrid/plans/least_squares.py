@@ -30,6 +30,12 @@ def als_factors(
     return save_model(TableStore(spark, output_dir), model, settings).components()
 
 
+def als_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    """Train ALS on all ratings and put its prediction beside each, to find the ratings it cannot explain."""
+    ratings = Tables(spark, data_dir).ratings().select(*PAIR, "rating")
+    return predict_known(ratings, train_als(ratings, settings))
+
+
 def als_train_evaluate(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Train ALS on the whole rating file, and report its error on those ratings, matched by pair."""
     ratings = Tables(spark, data_dir).rating_file().ratings

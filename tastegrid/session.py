@@ -1,7 +1,8 @@
 """Creating a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -17,6 +18,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,10 +36,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
     """Run independent jobs from a few threads, so that one job's tail leaves no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [_submit(pool, spark, job) for job in jobs]
         return [future.result() for future in futures]
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run one job on each input concurrently; the results keep the order of the inputs."""
     return run_concurrently(spark, *(partial(job, value) for value in inputs))
+
+
+def one_ahead(spark: SparkSession, results: Iterator[R]) -> Iterator[R]:
+    """Compute each next result in the background, while the caller works on the current one."""
+    with ThreadPoolExecutor(1) as pool:
+        current = next(results, None)
+        while current is not None:
+            upcoming = _submit(pool, spark, lambda: next(results, None))
+            yield current
+            current = upcoming.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable[[], R]) -> Future[R]:
+    """Hand a job to a thread, along with the caller's Spark job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job))

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.errors import StoreError
 from tastegrid.sources.paths import HadoopPath
 
+_scoped_folders: ContextVar[list[HadoopPath] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -27,12 +32,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/tastegrid/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute a table once and return it as a Parquet scan, with true sizes and no lineage.
+def scratch_folder(spark: SparkSession) -> HadoopPath:
+    """Make a new folder that is removed with the enclosing `scratch_scope`, or else at exit."""
+    folder = HadoopPath(spark, new_folder(spark, "scratch"))
+    folder.make_folder()
+    in_scope = _scoped_folders.get()
+    if in_scope is None:
+        folder.remove_at_exit()
+    else:
+        in_scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block, for work that repeats without end."""
+    folders: list[HadoopPath] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
 
-    The files are removed when the application ends.
-    """
-    return _write(table.sparkSession, table, partition_by)[0]
+def materialize(table: DataFrame, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a table once, into a scratch folder. Returns a Parquet scan, with true sizes and no lineage."""
+    spark = reader or table.sparkSession
+    return _write_and_read(spark, table, scratch_folder(spark), partition_by)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -44,24 +72,21 @@ def checkpoint(table: DataFrame) -> DataFrame:
 class RollingTable:
     """The state of a loop. Saving a new state removes the previous one, so disk use stays flat."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self) -> None:
         self._folder: HadoopPath | None = None
 
     def save(self, table: DataFrame) -> DataFrame:
         """Like `materialize`. The table returned by the previous call becomes unreadable."""
-        previous = self._folder
-        saved, self._folder = _write(self._spark, table, ())
+        previous, self._folder = self._folder, scratch_folder(table.sparkSession)
+        saved = _write_and_read(table.sparkSession, table, self._folder, ())
         if previous is not None:
             previous.remove()
         return saved
 
 
-def _write(
-    spark: SparkSession, table: DataFrame, partition_by: tuple[str, ...]
-) -> tuple[DataFrame, HadoopPath]:
-    path = new_folder(spark, "scratch")
+def _write_and_read(
+    spark: SparkSession, table: DataFrame, folder: HadoopPath, partition_by: tuple[str, ...]
+) -> DataFrame:
+    path = f"{folder}/table"
     table.write.partitionBy(*partition_by).parquet(path)
-    folder = HadoopPath(spark, path)
-    folder.remove_at_exit()
-    return spark.read.schema(table.schema).parquet(path), folder
+    return spark.read.schema(table.schema).parquet(path)

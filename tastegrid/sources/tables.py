@@ -8,9 +8,8 @@ from tastegrid.functions.ratings import is_usable
 from tastegrid.model import SIDES, FactorModel, Factors, Side
 from tastegrid.session import map_concurrently
 from tastegrid.settings import DEFAULT_RANK
-from tastegrid.sources.paths import HadoopPath
 from tastegrid.sources.rating_files import RatingFile, as_file_text
-from tastegrid.sources.scratch import new_folder
+from tastegrid.sources.scratch import scratch_folder
 
 SCHEMAS = {
     "ratings": "user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ",
@@ -45,9 +44,8 @@ class Tables:
 
     def rating_text(self) -> str:
         """Write the lines of `rating_lines` out as the text files they came from; return the folder."""
-        folder = new_folder(self.spark, "text")
+        folder = f"{scratch_folder(self.spark)}/text"
         self.raw("rating_lines").select(as_file_text("line_text")).write.text(folder)
-        HadoopPath(self.spark, folder).remove_at_exit()
         return folder
 
     def rating_file(self) -> RatingFile:

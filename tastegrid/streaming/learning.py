@@ -11,6 +11,7 @@ from tastegrid.operators.least_squares import add_equations, normal_equations, w
 from tastegrid.settings import AlsSettings, SgdSettings
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.models import save_model
+from tastegrid.sources.scratch import materialize
 from tastegrid.sources.store import TableStore
 from tastegrid.streaming.events import distinct_events
 from tastegrid.streaming.sinks import Progress, commit_each_batch
@@ -66,9 +67,8 @@ def train_online(
         known = _stamped(model.needed_for(batch).vectors(), {"batch_id": -1})
         if table.exists():
             known = table.combine(known.unionByName(table.read_keys(ids)))
-        vectors = ids.join(known, VECTOR_KEY, "left").select(
-            *VECTOR_KEY, F.coalesce("features", untrained).alias("features")
-        )
+        features = F.coalesce("features", untrained).alias("features")
+        vectors = materialize(ids.join(known, VECTOR_KEY, "left").select(*VECTOR_KEY, features))
         table.merge(_stamped(apply_events(batch, vectors, settings), progress), progress)
 
     return commit_each_batch(distinct_events(events.where(F.col("rating") != 0)), store, update)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastegrid.operators.partitioning import range_cuts
-from tastegrid.sources.paths import HadoopPath
 from tastegrid.sources.rating_files import as_file_text
-from tastegrid.sources.scratch import new_folder
+from tastegrid.sources.scratch import scratch_folder
 
 N_DELIVERIES = 3
 
@@ -23,9 +22,7 @@ class Replay:
         """Rows are delivered by ascending `arrival`, a number that is never null."""
         spark = table.sparkSession
         self._format = file_format
-        self._inbox = HadoopPath(spark, new_folder(spark, "replay"))
-        self._inbox.make_folder()
-        self._inbox.remove_at_exit()
+        self._inbox = scratch_folder(spark)
         cuts = range_cuts(table.select(arrival.alias("arrival")), "arrival", n_deliveries)
         periods = pairwise([-math.inf, *cuts, math.inf])
         self._due = [table.where((arrival >= start) & (arrival < end)) for start, end in periods]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastegrid.sources.scratch import RollingTable
+from tastegrid.sources.scratch import materialize, scratch_scope
 from tastegrid.sources.store import TableStore
 
 Progress = dict[str, int]
@@ -31,13 +31,13 @@ def commit_each_batch(
     The store then records the last batch it holds, in the same commit as that batch's effect. If
     Spark replays the batch after a stop, it is recognised and not applied again.
     """
-    latest_batch = RollingTable(store.spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Run the batch exactly once, a replayed one too: that is what advances the stream's state.
-        rows = latest_batch.save(batch)
-        store.refresh()
-        if batch_id > store.properties.get("batch_id", -1):
-            update(rows, {"batch_id": batch_id})
+        with scratch_scope():
+            # Run the batch exactly once, a replayed one too: that is what advances the stream's state.
+            rows = materialize(batch, reader=store.spark)
+            store.refresh()
+            if batch_id > store.properties.get("batch_id", -1):
+                update(rows, {"batch_id": batch_id})
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/_checkpoint")

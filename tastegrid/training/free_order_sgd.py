@@ -11,13 +11,16 @@ from tastegrid.functions.vectors import map_rows
 from tastegrid.kernels.steps import merge_copies, sgd_epoch
 from tastegrid.model import SIDES, FactorModel, stack_sides, starting_vectors
 from tastegrid.settings import SgdSettings
-from tastegrid.training.shards import MAX_SHARD_PAIRS, Pass, ShardedTraining
+from tastegrid.training.shards import MAX_SHARD_PAIRS, Loss, Pass, ShardedTraining
 
 
 def train_free_order(
     ratings: DataFrame, settings: SgdSettings = SgdSettings(), max_shard_pairs: int = MAX_SHARD_PAIRS
-) -> FactorModel:
-    """Train from the starting vectors, visiting each pair with a non-zero sum once per epoch."""
+) -> tuple[FactorModel, list[Loss]]:
+    """Train from the starting vectors, visiting each pair with a non-zero sum once per epoch.
+
+    Returns the model, and the loss before training and after each epoch.
+    """
     rank = settings.rank
     step = {"step_size": settings.step_size, "penalty_weight": settings.penalty_weight}
     n_sums = 3 * rank + 4
@@ -26,6 +29,7 @@ def train_free_order(
     training.start_from(
         stack_sides(*(starting_vectors(training.pairs, side, rank, settings.seed) for side in SIDES))
     )
-    for epoch in range(1, settings.epochs + 1):
-        training.run(Pass(partial(sgd_epoch, **step), n_sums, merged), f"by epoch {epoch}")
-    return training.finish()[0]
+    one_epoch = Pass(partial(sgd_epoch, **step), n_sums, merged)
+    losses = [training.run(one_epoch, f"by epoch {epoch}") for epoch in range(1, settings.epochs + 1)]
+    model, last_loss = training.finish()
+    return model, [*losses, last_loss]

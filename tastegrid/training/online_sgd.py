@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastegrid.kernels.events import apply_slice
 from tastegrid.model import PAIR, VECTOR_SCHEMA, side_ids
 from tastegrid.settings import SgdSettings
-from tastegrid.sources.scratch import RollingTable
+from tastegrid.sources.scratch import RollingTable, materialize
 from tastegrid.training.checks import require_finite
 
 MAX_SLICE_EVENTS = 250_000
@@ -28,22 +28,25 @@ def apply_events(
     max_slice_events: int = MAX_SLICE_EVENTS,
 ) -> DataFrame:
     """Return `vectors` (side, id, features) after the events. It must cover every id in them."""
-    spark, rank, step = events.sparkSession, settings.rank, settings.step
-    n_slices = math.ceil(events.count() / max_slice_events)
-    if n_slices == 0:
-        return vectors
-    ranged = events.select(*PAIR, "rating", *EVENT_ORDER).repartitionByRange(n_slices, *EVENT_ORDER)
-    sliced = RollingTable(spark).save(ranged.withColumn("slice", F.spark_partition_id()))
-    state = RollingTable(spark)
-    for number in range(n_slices):
-        due = sliced.where(F.col("slice") == number)
+    rank, step, state = settings.rank, settings.step, RollingTable()
+    for number, due in enumerate(_slices(events.select(*PAIR, "rating", *EVENT_ORDER), max_slice_events)):
         ids = due.select(side_ids()).distinct()
+        needed = vectors.join(ids, VECTOR_KEY, "left_semi").withColumn("slice", F.lit(number))
         moved = (
-            vectors.join(ids, VECTOR_KEY, "left_semi")
-            .withColumn("slice", F.lit(number))
-            .groupBy("slice")
+            needed.groupBy("slice")
             .cogroup(due.groupBy("slice"))
             .applyInArrow(lambda held, todo: apply_slice(held, todo, rank, step), VECTOR_SCHEMA)
         )
         vectors = state.save(vectors.join(ids, VECTOR_KEY, "left_anti").unionByName(moved))
     return require_finite(vectors, rank, "during online training")
+
+
+def _slices(events: DataFrame, max_slice_events: int) -> list[DataFrame]:
+    """Consecutive runs of the events, each with its number as `slice`."""
+    n_slices = math.ceil(events.count() / max_slice_events)
+    if n_slices > 1:
+        ranged = events.repartitionByRange(n_slices, *EVENT_ORDER)
+        numbered = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slice")
+    else:
+        numbered = events.withColumn("slice", F.lit(0))
+    return [numbered.where(F.col("slice") == number) for number in range(n_slices)]

@@ -81,7 +81,7 @@ class ShardedTraining:
         self._shards, self._routes = run_concurrently(
             spark, lambda: checkpoint(packed), lambda: materialize(routes.distinct())
         )
-        self._state = RollingTable(spark)
+        self._state = RollingTable()
 
     def start_from(self, vectors: DataFrame) -> None:
         """Send rows of side, id and features to the shards that need them. Other ids start at zero."""

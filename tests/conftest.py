@@ -25,6 +25,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with daylight saving, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # As on a cluster, workers cannot import the package from the current folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
+            # Thousands of tiny jobs spend their time on planning and compiling.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "4m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 
 from tastegrid.errors import EmptyInputError
+from tastegrid.operators.frames import summary_table
+from tastegrid.operators.metrics import matched_error, self_matched_error
 from tastegrid.plans import common_sql, least_squares
 from tastegrid.settings import AlsSettings
 from tastegrid.sources.models import load_model
 from tastegrid.sources.store import TableStore
 from tests import brute_force as slow
 from tests import made_up_tables
-from tests.support import assert_same_rows, assert_same_vectors, rows_of, vectors_of
+from tests.support import RATING_SCHEMA, assert_same_rows, assert_same_vectors, rows_of, vectors_of
 
 
 def saved_vectors(spark, folder):
@@ -28,6 +30,20 @@ def test_factors_cover_every_id_and_minimise_the_loss(spark, data):
     np.testing.assert_allclose([users[user] for user in best], list(best.values()), atol=1e-3)
 
 
+def test_every_rating_gets_a_prediction_and_repeats_the_same_one(spark, awkward):
+    rows = rows_of(least_squares.als_predictions(spark, awkward.path, AlsSettings(iterations=2)))
+    assert_same_rows([row[:3] for row in rows], awkward.ratings)
+    assert len({(*row[:2], row[3]) for row in rows}) == len({row[:2] for row in rows})
+    assert np.mean([(row[2] - row[3]) ** 2 for row in rows]) < slow.variance(awkward.ratings)
+
+
+def test_matching_rows_with_their_own_predictions_squares_the_repeats(spark):
+    rows = [(1, 1, 2.0, 2.5), (1, 1, 3.0, 2.5), (1, 2, 0.0, 1.5), (2, 1, 4.0, 2.0), (2, 2, 1.0, 1.5), (2, 2, -1.0, 1.5)]
+    scored = summary_table(spark, rows, f"{RATING_SCHEMA}, prediction DOUBLE")
+    assert_same_rows(self_matched_error(scored), [(6, 10, 35 / 12, 2.025)])
+    assert_same_rows(matched_error(scored, scored), [(10, 4, 2.025)])
+
+
 def test_in_sample_error_matches_repeats_with_each_other(spark, sample):
     ratings = sample.file_ratings
     row = least_squares.als_train_evaluate(spark, sample.path).first()

@@ -127,7 +127,9 @@ def test_free_order_copes_with_a_user_and_an_item_that_hold_a_third_each(spark):
     pairs = [*((1, n) for n in range(2, 4000)), *((n, 1) for n in range(2, 4000)), *draw.integers(2, 400, (4000, 2))]
     ratings = [(int(user), int(item), float(draw.integers(4, 11) / 2)) for user, item in pairs]
     settings = SgdSettings(epochs=3)
-    trained = vectors_of(train_free_order(ratings_frame(spark, ratings), settings, max_shard_pairs=800).components())
+    model, losses = train_free_order(ratings_frame(spark, ratings), settings, max_shard_pairs=800)
+    trained = vectors_of(model.components())
+    assert losses[-1].mse == pytest.approx(slow.mse(ratings, *trained))
     *_, in_order = slow.sgd_epochs(ratings, *slow.untrained(ratings), settings)
     assert slow.mse(ratings, *trained) == pytest.approx(slow.mse(ratings, *in_order), rel=0.05)
 
