@@ -7,14 +7,20 @@ row order or partitioning, so a retried task, a later run and another SQL engine
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastegrid.functions.vectors import per_component
 
-def uniform_draw(label: str, seed: int, *parts: Column | str) -> Column:
-    """A number in [0, 1): the first 32 bits of the MD5 of `label:seed:part:part...`, over 2^32."""
-    digest = F.md5(F.concat_ws(":", F.lit(f"{label}:{seed}"), *parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+
+def uniform_draw(label: str, seed: int, *columns: str) -> Column:
+    """A number in [0, 1): the first 32 bits of the MD5 of `label:seed:value:value...`, over 2^32."""
+    return F.expr(uniform_draw_sql(label, seed, *columns))
+
+
+def uniform_draw_sql(label: str, seed: int, *expressions: str) -> str:
+    """`uniform_draw` as SQL text, to be used within a larger expression."""
+    digest = f"md5(concat_ws(':', '{label}:{seed}', {', '.join(expressions)}))"
+    return f"(bigint(conv(substr({digest}, 1, 8), 16, 10)) / {2**32}D)"
 
 
 def uniform_vector(label: str, seed: int, id_column: str, rank: int) -> Column:
     """An id's vector of `rank` draws. A shorter vector is a prefix of a longer one."""
-    components = F.sequence(F.lit(0), F.lit(rank - 1))
-    return F.transform(components, lambda k: uniform_draw(label, seed, id_column, k))
+    return per_component(uniform_draw_sql(label, seed, id_column, "{k}"), rank)

@@ -13,6 +13,7 @@ from tastegrid.kernels.pairs import Pairs, index_pairs
 
 RESULT_SCHEMA = pa.schema(
     {
+        "kind": pa.string(),
         "side": pa.string(),
         "id": pa.int64(),
         "sums": pa.list_(pa.float64()),
@@ -58,10 +59,10 @@ def make_shard(rows: pa.Table, with_plan: bool) -> pa.Table:
 
 
 def run_step(inputs: pa.Table, packed: pa.Table, rank: int, step: Step) -> pa.Table:
-    """Run a step on one shard.
+    """Run a step on one shard, and return rows of three kinds.
 
-    The first row returned holds the loss before the step, and the vectors of the shard's own users
-    after it. The others hold either the sums of one shared id, or the kept copies of one side.
+    `own` has the loss before the step, and the packed vectors of the shard's own users after it.
+    `sums` has the sums of one shared id. `copies` has the packed shared vectors of a side without sums.
     """
     if len(packed) == 0:
         return pa.table({})
@@ -71,6 +72,7 @@ def run_step(inputs: pa.Table, packed: pa.Table, rank: int, step: Step) -> pa.Ta
         loss = _loss(shard)
         p, user_sums, item_sums = step(shard)
     own = {
+        "kind": "own",
         "side": "user",
         "vectors": pack(pairs.user_ids[~shared], p[~shared]),
         "finite": np.isfinite(p).all() and np.isfinite(shard.q).all(),
@@ -113,5 +115,6 @@ def _report(
 ) -> pa.Table:
     ids = ids[shared]
     if sums is None:
-        return pa.table({"side": [side], "vectors": [pack(ids, vectors[shared])]})
-    return pa.table({"side": pa.repeat(side, len(ids)), "id": ids, "sums": from_matrix(sums[shared])})
+        return pa.table({"kind": ["copies"], "side": [side], "vectors": [pack(ids, vectors[shared])]})
+    labels = {"kind": pa.repeat("sums", len(ids)), "side": pa.repeat(side, len(ids))}
+    return pa.table(labels | {"id": ids, "sums": from_matrix(sums[shared])})

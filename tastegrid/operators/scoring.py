@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.draws import uniform_draw
+from tastegrid.functions.draws import uniform_draw_sql
 from tastegrid.functions.vectors import dot
 from tastegrid.model import SIDES, FactorModel
 from tastegrid.operators.joins import join_lookups
@@ -74,10 +74,6 @@ def random_rows(rows: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     finishers = groups.withColumn("nth", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
-
-    def add_wait(elapsed: Column, nth: Column) -> Column:
-        draw = uniform_draw("sample", seed, *rows.columns, nth)
-        return elapsed - F.log1p(-draw) / (F.col("copies") - nth + 1)
-
-    finish = F.aggregate(F.sequence(F.lit(1), "nth"), F.lit(0.0), add_wait)
+    wait = f"-log1p(-{uniform_draw_sql('sample', seed, *rows.columns, 'turn')}) / (copies - turn + 1)"
+    finish = F.expr(f"aggregate(sequence(1, nth), 0D, (elapsed, turn) -> elapsed + {wait})")
     return finishers.withColumn("finish", finish).orderBy("finish", *rows.columns).limit(n).select(*rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastegrid.kernels.curve import place_on_curves
 from tastegrid.kernels.search import merge_windows, search_tile, search_windows
 from tastegrid.model import Factors
-from tastegrid.operators.partitioning import numbered_groups, piece_count, spread
+from tastegrid.operators.partitioning import numbered_groups, piece_count, shuffle_width, spread
 from tastegrid.settings import DEFAULT_SEED
 
 MATCH_SCHEMA = "id BIGINT, place INT, match_id BIGINT, score DOUBLE, merit DOUBLE"
@@ -20,7 +20,6 @@ LIST_SCHEMA = "id BIGINT, match_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 MIN_TILE_SIDE = 400
 MAX_TILE_SIDE = 32_768
 WINDOW_SIZE = 2048
-MAX_WINDOWS_PER_TASK = 512
 
 
 def search_tiles(
@@ -71,7 +70,7 @@ def search_curves(
     spark, rank = vectors.table.sparkSession, vectors.rank
     n_windows = vectors.max_rows / window_size
     n_curves = 1 if n_windows < 2 else 2 + math.ceil(0.6 * math.log2(n_windows))
-    n_tasks = piece_count(spark, n_curves * vectors.max_rows, 2 * window_size, MAX_WINDOWS_PER_TASK * window_size)
+    n_tasks = max(1, min(shuffle_width(spark), int(n_curves * n_windows / 2)))
     lists = (
         spread(vectors.table, "id")
         .mapInArrow(

@@ -29,6 +29,7 @@ from tastegrid.sources.scratch import RollingTable, checkpoint, materialize
 
 MIN_SHARD_PAIRS = 20_000
 MAX_SHARD_PAIRS = 500_000
+MAX_USER_SHARE_OF_SHARD = 0.25
 PASS_SCHEMA = from_arrow_schema(RESULT_SCHEMA).add("shard", "integer")
 
 
@@ -56,7 +57,10 @@ class Pass(NamedTuple):
 
 
 class ShardedTraining:
-    """The shards of a set of ratings, and the vectors as of the latest pass."""
+    """The shards of a set of ratings, and the vectors as of the latest pass.
+
+    Call `start_from` once, `run` any number of times, and then `finish`.
+    """
 
     def __init__(
         self, ratings: DataFrame, rank: int, with_plans: bool = False, max_shard_pairs: int = MAX_SHARD_PAIRS
@@ -66,9 +70,8 @@ class ShardedTraining:
         self.rank, self.pairs = rank, materialize(pair_moments(ratings))
         n_pairs = self.pairs.count()
         self.n_shards = max(2, piece_count(spark, n_pairs, MIN_SHARD_PAIRS, max_shard_pairs))
-        max_user_pairs = max(n_pairs // self.n_shards, min(MIN_SHARD_PAIRS, max_shard_pairs)) // 4
-        per_user = self.pairs.groupBy("user_id").agg((F.count("*") > max_user_pairs).alias("busy"))
-        busy = Lookup.computed(per_user.where("busy"), "user_id")
+        shard_size = max(n_pairs // self.n_shards, min(MIN_SHARD_PAIRS, max_shard_pairs))
+        busy = _busy_users(self.pairs, MAX_USER_SHARE_OF_SHARD * shard_size)
         self.has_shared_users = busy.max_rows > 0
         shard = F.when(F.col("busy"), self._shard_of(*PAIR)).otherwise(self._shard_of("user_id"))
         placed = join_lookups(self.pairs, [busy], "left").fillna(False).withColumn("shard", shard)
@@ -82,6 +85,7 @@ class ShardedTraining:
             spark, lambda: checkpoint(packed), lambda: materialize(routes.distinct())
         )
         self._state = RollingTable()
+        self._inputs: DataFrame | None = None
 
     def start_from(self, vectors: DataFrame) -> None:
         """Send rows of side, id and features to the shards that need them. Other ids start at zero."""
@@ -94,13 +98,13 @@ class ShardedTraining:
         """Advance the vectors by one pass, and return their loss before it. `when` names it in errors."""
         passed, loss = self._run_step(one_pass.step, when)
         copies = (
-            passed.where("id IS NOT NULL")
+            passed.where("kind = 'sums'")
             .groupBy("side", "id")
             .agg(per_component("sum(sums[{k}])", one_pass.n_sums).alias("sums"))
             .select("side", "id", one_pass.merged.alias("features"))
             .join(self._routes, ["side", "id"])
         )
-        kept = passed.where("id IS NULL").select("shard", "side", "vectors")
+        kept = passed.where("kind != 'sums'").select("shard", "side", "vectors")
         self._inputs = copies.unionByName(kept, allowMissingColumns=True)
         return loss
 
@@ -108,8 +112,8 @@ class ShardedTraining:
         """The vectors of every id in the ratings, and their loss."""
         passed, loss = self._run_step(stay, "in the last pass")
         own, copies = (
-            passed.where(condition).select("side", "vectors").mapInArrow(unpack_vectors, VECTOR_SCHEMA)
-            for condition in ("finite IS NOT NULL", "finite IS NULL")
+            passed.where(F.col("kind") == kind).select("side", "vectors").mapInArrow(unpack_vectors, VECTOR_SCHEMA)
+            for kind in ("own", "copies")
         )
         vectors = materialize(own.unionByName(copies.dropDuplicates(["side", "id"])), "side")
         tables = {side: vectors.where(F.col("side") == side.name).drop("side") for side in SIDES}
@@ -131,3 +135,8 @@ class ShardedTraining:
 
     def _shard_of(self, *ids: str) -> Column:
         return F.pmod(F.xxhash64(*ids), F.lit(self.n_shards)).cast("int")
+
+
+def _busy_users(pairs: DataFrame, max_pairs: float) -> Lookup:
+    per_user = pairs.groupBy("user_id").agg((F.count("*") > max_pairs).alias("busy"))
+    return Lookup.computed(per_user.where("busy"), "user_id")

@@ -11,10 +11,11 @@ from tastegrid.errors import StoreError
 from tastegrid.model import PAIR
 from tastegrid.operators.matrix import cell_values
 from tastegrid.plans import exploring, loading, loading_sql
+from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.models import load_model, save_model
-from tastegrid.sources.scratch import RollingTable, materialize, shared_root
+from tastegrid.sources.scratch import RollingTable, materialize, scratch_scope, shared_root
 from tastegrid.sources.store import TableStore
 from tests import brute_force as slow
 from tests.support import (
@@ -103,13 +104,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_a_rolling_table_keeps_only_its_latest_state(spark):
-    state = RollingTable(spark)
+    state = RollingTable()
     first = state.save(spark.range(3))
     files = first.inputFiles()
     assert_same_rows(state.save(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
     assert not any(Path(urlparse(file).path).exists() for file in files)
 
 
+def test_a_scope_removes_what_was_made_in_it_from_any_thread(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = map_concurrently(spark, materialize, [spark.range(1), spark.range(2)])
+        files = [file for table in inside for file in table.inputFiles()]
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
