@@ -39,10 +39,14 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(shuffle_width(table.sparkSession), F.xxhash64(*keys))
 
 
+def deal_out(table: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Partition by a column numbered from 0, dealing the groups out to tasks in turn instead of by hash."""
+    return table.repartitionById(min(n_groups, 4 * shuffle_width(table.sparkSession)), number)
+
+
 def numbered_groups(table: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by a column numbered from 0, dealing the groups out evenly instead of by hash."""
-    n_tasks = min(n_groups, 4 * shuffle_width(table.sparkSession))
-    return table.repartitionById(n_tasks, number).groupBy(number)
+    """Group by a column numbered from 0, with equally many groups per task."""
+    return deal_out(table, number, n_groups).groupBy(number)
 
 
 def range_cuts(table: DataFrame, column: str, n_ranges: int, n_rows: int | None = None) -> list[float]:

@@ -3,3 +3,29 @@
 Each is a function of a session and that folder, and returns a DataFrame. Jobs that save something
 also take an `output_dir`; without it they write to a new folder under `spark.checkpoint.dir`.
 """
+
+from tastegrid.plans import (
+    backfills,
+    baselines,
+    evaluating,
+    exploring,
+    gradient,
+    least_squares,
+    loading,
+    recommending,
+    report,
+)
+from tastegrid.plans.registry import JOBS
+
+__all__ = [
+    "JOBS",
+    "backfills",
+    "baselines",
+    "evaluating",
+    "exploring",
+    "gradient",
+    "least_squares",
+    "loading",
+    "recommending",
+    "report",
+]

@@ -12,6 +12,7 @@ from tastegrid.errors import StoreError
 from tastegrid.functions.ratings import epoch_micros
 from tastegrid.model import explode_components
 from tastegrid.operators.matrix import coordinates
+from tastegrid.plans.registry import job
 from tastegrid.sources.paths import HadoopPath
 from tastegrid.sources.rating_files import parse_lines, valid_rows
 from tastegrid.sources.scratch import new_folder
@@ -24,6 +25,7 @@ from tastegrid.streaming.sinks import append_to_folder, read_appended
 ARRIVAL_TIMES = {"rating_events": "received_at", "score_requests": "requested_at", "served_predictions": "served_at"}
 
 
+@job
 def stream_ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load rating files into a typed table as they land, each line once, and quarantine invalid lines."""
     folder = _unused_folder(spark, output_dir)
@@ -32,6 +34,7 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     return valid_rows(read_appended(parse_lines(lines.stream), folder))
 
 
+@job
 def stream_matrix_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sparse matrix current by adding each rating event to its cell."""
     tables, store = _open(spark, data_dir, output_dir)
@@ -40,6 +43,7 @@ def stream_matrix_cells(spark: SparkSession, data_dir: str, output_dir: str | No
     return coordinates(loading.cell_table(store).read())
 
 
+@job
 def stream_ratings_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep exact counts, matrix dimensions and density of the rating events up to date."""
     tables, store = _open(spark, data_dir, output_dir)
@@ -48,6 +52,7 @@ def stream_ratings_profile(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read("profile")
 
 
+@job
 def stream_daily_mse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the stored model's error and coverage day by day, to see when it needs retraining."""
     tables, store = _open(spark, data_dir, output_dir)
@@ -56,6 +61,7 @@ def stream_daily_mse(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read("daily_error").drop("sse")
 
 
+@job
 def stream_prediction_feedback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair each rating event with the predictions shown for its user and movie in the day before it."""
     tables, folder = Tables(spark, data_dir), _unused_folder(spark, output_dir)
@@ -65,6 +71,7 @@ def stream_prediction_feedback(spark: SparkSession, data_dir: str, output_dir: s
     return read_appended(matches, folder)
 
 
+@job
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score requests with the stored model as they arrive, dropping unknown users and movies."""
     tables, store = _open(spark, data_dir, output_dir)
@@ -73,6 +80,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read("predictions")
 
 
+@job
 def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give users unknown to the stored model a vector at their first rating, and refine it with each."""
     tables, store = _open(spark, data_dir, output_dir)
@@ -82,6 +90,7 @@ def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | No
     return explode_components(users.selectExpr("id AS user_id", "features", "n_ratings AS n_events"))
 
 
+@job
 def stream_online_sgd(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep training the stored model with one gradient step per event; return the vectors it moved."""
     tables, store = _open(spark, data_dir, output_dir)
@@ -90,6 +99,7 @@ def stream_online_sgd(spark: SparkSession, data_dir: str, output_dir: str | None
     return explode_components(learning.online_vector_table(store).read().drop("batch_id"))
 
 
+@job
 def stream_als_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain ALS as rating events arrive, and answer each request with the newest model so far.
 

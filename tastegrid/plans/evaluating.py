@@ -6,6 +6,7 @@ from tastegrid.model import PAIR, explode_components
 from tastegrid.operators import metrics, objective
 from tastegrid.operators.audit import audit_factors
 from tastegrid.operators.scoring import predict_known, predict_with_status
+from tastegrid.plans.registry import job
 from tastegrid.settings import DEFAULT_RANK, DEFAULT_SEED, SgdSettings
 from tastegrid.sources.tables import Tables
 
@@ -13,55 +14,65 @@ ERROR_PERCENTAGES = (25, 50, 75, 90, 95, 99)
 SAMPLE_SHARE = 0.1
 
 
+@job
 def factor_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored model's missing, broken and unused vectors, and the ratings each kind affects."""
     tables = Tables(spark, data_dir)
     return audit_factors(tables.ratings(), tables.raw("user_factors"), tables.raw("item_factors"), DEFAULT_RANK)
 
 
+@job
 def factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every score request with a prediction, or with the reason why there is none."""
     tables = Tables(spark, data_dir)
     return predict_with_status(tables.raw("score_requests").select("request_id", *PAIR), tables.model())
 
 
+@job
 def factor_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored model's mean squared error, and how many ratings it can score."""
     return metrics.overall_error(_all_ratings(spark, data_dir))
 
 
+@job
 def sampled_model_mse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Estimate the stored model's error from a random tenth of the ratings, with a standard error."""
     tables = Tables(spark, data_dir)
     return metrics.error_estimate(predict_known(tables.ratings().sample(SAMPLE_SHARE, seed), tables.model()))
 
 
+@job
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the stored model's absolute errors, which a mean hides."""
     return metrics.error_quantiles(_scored_ratings(spark, data_dir), ERROR_PERCENTAGES)
 
 
+@job
 def error_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which movies the stored model overrates, underrates or predicts worst."""
     return metrics.error_per_item(_scored_ratings(spark, data_dir))
 
 
+@job
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored model's coverage and error for light and heavy raters."""
     return metrics.error_per_activity_band(_all_ratings(spark, data_dir))
 
 
+@job
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether predicted stars mean what they say, and how often they leave the star range."""
     return metrics.error_per_half_star(_scored_ratings(spark, data_dir))
 
 
+@job
 def regularized_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the penalised loss that the trainers minimise, for the stored model."""
     tables = Tables(spark, data_dir)
     return objective.loss(tables.ratings(), tables.model(), SgdSettings.penalty_weight)
 
 
+@job
 def objective_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the gradient of the penalised loss for each component of the stored model's vectors."""
     tables = Tables(spark, data_dir)
@@ -69,6 +80,7 @@ def objective_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_components(slopes, "gradient", "gradient")
 
 
+@job
 def joined_prediction_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the ratings with the log of served predictions by pair, and report each model's error."""
     tables = Tables(spark, data_dir)

@@ -7,31 +7,37 @@ from tastegrid.model import PAIR, SIDES, explode_components, stack_sides, starti
 from tastegrid.operators import matrix, profile
 from tastegrid.operators.frames import union_all
 from tastegrid.operators.split import TEST, TRAIN, coverage, training_rows, with_random_split
+from tastegrid.plans.registry import job
 from tastegrid.settings import BASELINE_RANK, DEFAULT_SEED
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
 
 
+@job
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the rating history's size, users, movies, matrix dimensions and density."""
     return profile.rating_profile(Tables(spark, data_dir).ratings())
 
 
+@job
 def approx_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings by month and overall, with estimated numbers of users, movies and pairs."""
     return profile.monthly_estimates(Tables(spark, data_dir).ratings())
 
 
+@job
 def activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the skew: how many users and movies have each number of ratings, and what share they hold."""
     return profile.activity_histogram(Tables(spark, data_dir).ratings())
 
 
+@job
 def repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs rated more than once, whose ratings gradient training adds up."""
     return profile.pairs_rated_again(Tables(spark, data_dir).ratings())
 
 
+@job
 def ratings_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -42,26 +48,31 @@ def ratings_split(
     return union_all(store.read(name) for name in (TRAIN, TEST))
 
 
+@job
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the sizes of both sets, and the test rows with a user or movie that training never sees."""
     return coverage(with_random_split(Tables(spark, data_dir).ratings()))
 
 
+@job
 def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the rating matrix as non-zero cells with coordinates from 0, adding up repeats."""
     return matrix.coordinates(matrix.cell_values(Tables(spark, data_dir).ratings()))
 
 
+@job
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the training matrix's dimensions and cells, which size the factors and each epoch."""
     return matrix.shape(matrix.cell_values(training_rows(Tables(spark, data_dir).ratings())))
 
 
+@job
 def matrix_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the rating matrix out as compressed sparse rows, in the order gradient training follows."""
     return matrix.compressed_rows(matrix.cell_values(Tables(spark, data_dir).ratings()))
 
 
+@job
 def random_factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw the repeatable random starting vector, of rank 20, of every user and movie."""
     ratings = Tables(spark, data_dir).ratings()

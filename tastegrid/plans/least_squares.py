@@ -9,6 +9,7 @@ from tastegrid.operators.metrics import self_matched_error
 from tastegrid.operators.recommend import top_unrated
 from tastegrid.operators.scoring import predict_known
 from tastegrid.operators.split import is_test, is_train, with_time_split
+from tastegrid.plans.registry import job
 from tastegrid.settings import AlsSettings
 from tastegrid.sources.models import save_model
 from tastegrid.sources.store import TableStore
@@ -22,6 +23,7 @@ CANDIDATE_SETTINGS = tuple(
 )
 
 
+@job
 def als_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -30,18 +32,21 @@ def als_factors(
     return save_model(TableStore(spark, output_dir), model, settings).components()
 
 
+@job
 def als_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Train ALS on all ratings and put its prediction beside each, to find the ratings it cannot explain."""
     ratings = Tables(spark, data_dir).ratings().select(*PAIR, "rating")
     return predict_known(ratings, train_als(ratings, settings))
 
 
+@job
 def als_train_evaluate(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Train ALS on the whole rating file, and report its error on those ratings, matched by pair."""
     ratings = Tables(spark, data_dir).rating_file().ratings
     return self_matched_error(predict_known(ratings, train_als(ratings, settings)))
 
 
+@job
 def als_publish_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -51,6 +56,7 @@ def als_publish_and_score(
     return store.publish("predictions", predict_known(tables.raw("score_requests").select("request_id", *PAIR), saved))
 
 
+@job
 def als_train_recommend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -60,12 +66,14 @@ def als_train_recommend(
     return store.publish("recommendations", top_unrated(users, items, ratings))
 
 
+@job
 def als_time_backtest(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Train ALS on the earlier 70% of the ratings, and predict the later ones of known users and movies."""
     ratings = with_time_split(Tables(spark, data_dir).ratings())
     return predict_known(ratings.where(is_test()).drop("split"), train_als(ratings.where(is_train()), settings))
 
 
+@job
 def als_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the ALS rank and penalty by three-fold cross-validation, then fit and save the winner."""
     model, results = cross_validate(Tables(spark, data_dir).ratings(), CANDIDATE_SETTINGS)
@@ -78,6 +86,7 @@ def als_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+@job
 def als_warm_start(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -92,6 +101,7 @@ def als_warm_start(
     return summary_table(spark, history, "iteration INT, n_ratings BIGINT, mse DOUBLE, objective DOUBLE")
 
 
+@job
 def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the users with new ratings, and upsert them into a working copy of the user vectors.
 
@@ -106,6 +116,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return explode_components(current.withColumnRenamed("id", USER.key))
 
 
+@job
 def fold_in_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give vectors to the movies that the stored model lacks, without retraining it."""
     tables = Tables(spark, data_dir)

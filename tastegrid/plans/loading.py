@@ -9,12 +9,14 @@ from tastegrid.functions.ratings import is_usable
 from tastegrid.operators.current_ratings import current_ratings_table
 from tastegrid.operators.frames import summary_table
 from tastegrid.operators.profile import rating_profile
+from tastegrid.plans.registry import job
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
+@job
 def ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rating file into a typed table, and set its invalid lines aside with a reason.
 
@@ -25,6 +27,7 @@ def ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read("ratings")
 
 
+@job
 def ratings_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rating file's lines by verdict, and load it only if all are valid.
 
@@ -41,11 +44,13 @@ def ratings_file_validation(spark: SparkSession, data_dir: str, output_dir: str
     return summary_table(spark, rating_file.verdicts.items(), "verdict STRING, n_lines BIGINT")
 
 
+@job
 def ratings_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the rating file's valid lines, users, movies, matrix dimensions and density."""
     return rating_profile(Tables(spark, data_dir).rating_file().ratings)
 
 
+@job
 def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the rating events into the table of each pair's current rating, and return that table.
 

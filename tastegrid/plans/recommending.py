@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ratings import is_usable
 from tastegrid.model import ITEM, USER
 from tastegrid.operators.recommend import list_quality, nearest_neighbours, top_unrated
+from tastegrid.plans.registry import job
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
 
 LIKED_FROM_STARS = 4
 
 
+@job
 def recommend_top_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each user's ten best unrated movies as the table `recommendations`."""
     tables = Tables(spark, data_dir)
@@ -19,6 +21,7 @@ def recommend_top_items(spark: SparkSession, data_dir: str, output_dir: str | No
     return TableStore(spark, output_dir).publish("recommendations", top_unrated(users, items, tables.ratings()))
 
 
+@job
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten unrated movies per user, scoring only those that suit users of similar taste."""
     tables = Tables(spark, data_dir)
@@ -26,6 +29,7 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_unrated(users, items, tables.ratings(), exact=False)
 
 
+@job
 def recommend_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each movie, the ten users who would rate it highest among those who have not yet."""
     tables = Tables(spark, data_dir)
@@ -33,16 +37,19 @@ def recommend_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_unrated(items, users, tables.ratings())
 
 
+@job
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each movie's ten nearest movies by the cosine of their stored vectors."""
     return nearest_neighbours(Tables(spark, data_dir).factors(ITEM))
 
 
+@job
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten near users for each user, without comparing all pairs."""
     return nearest_neighbours(Tables(spark, data_dir).factors(USER), exact=False)
 
 
+@job
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the top-ten lists against the movies that users went on to give four stars or more."""
     tables = Tables(spark, data_dir)

@@ -19,7 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Shuffle files of finished passes are freed only after a garbage collection.
+    "spark.cleaner.periodicGC.interval": "5min",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

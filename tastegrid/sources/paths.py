@@ -19,6 +19,10 @@ class HadoopPath:
     def __truediv__(self, name: str) -> HadoopPath:
         return HadoopPath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType
 
 from tastegrid.errors import StoreError
 from tastegrid.sources.paths import HadoopPath
 
+# Binary columns hold packed arrays of megabytes each. Parquet must not buffer a hundred such rows
+# before it checks their size, and gains nothing from a dictionary of them.
+PACKED_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+
 _scoped_folders: ContextVar[list[HadoopPath] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -36,57 +42,73 @@ def scratch_folder(spark: SparkSession) -> HadoopPath:
     """Make a new folder that is removed with the enclosing `scratch_scope`, or else at exit."""
     folder = HadoopPath(spark, new_folder(spark, "scratch"))
     folder.make_folder()
-    in_scope = _scoped_folders.get()
-    if in_scope is None:
-        folder.remove_at_exit()
-    else:
-        in_scope.append(folder)
+    _remove_later(folder)
     return folder
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block, for work that repeats without end."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made within the block when it ends.
+
+    Yields `keep`. The folders read by a table passed to it are handed on to the enclosing scope.
+    """
     folders: list[HadoopPath] = []
+    still_read: set[str] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        if folders:
+            still_read.update(name for file in table.inputFiles() for name in file.split("/"))
+        return table
+
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            folder.remove()
+            if folder.name in still_read:
+                _remove_later(folder)
+            else:
+                folder.remove()
 
 
 def materialize(table: DataFrame, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute a table once, into a scratch folder. Returns a Parquet scan, with true sizes and no lineage."""
+    """Compute a table once, into a scratch folder. Returns a Parquet scan, with true sizes and no lineage.
+
+    The scan belongs to the session `reader`, by default the table's own.
+    """
     spark = reader or table.sparkSession
     return _write_and_read(spark, table, scratch_folder(spark), partition_by)
 
 
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Cut the lineage of a table of few, large rows, which would gain nothing from Parquet."""
-    shared_root(table.sparkSession)
-    return table.checkpoint()
-
-
 class RollingTable:
-    """The state of a loop. Saving a new state removes the previous one, so disk use stays flat."""
+    """The state of a loop. Only its latest versions are kept, so disk use stays flat."""
+
+    def __init__(self, n_kept: int = 1):
+        self._n_kept = n_kept
+        self._folders: deque[HadoopPath] = deque()
+
+    def save(self, table: DataFrame, *partition_by: str) -> DataFrame:
+        """Like `materialize`. The table returned becomes unreadable after `n_kept` more saves."""
+        self._folders.append(scratch_folder(table.sparkSession))
+        saved = _write_and_read(table.sparkSession, table, self._folders[-1], partition_by)
+        if len(self._folders) > self._n_kept:
+            self._folders.popleft().remove()
+        return saved
 
-    def __init__(self) -> None:
-        self._folder: HadoopPath | None = None
 
-    def save(self, table: DataFrame) -> DataFrame:
-        """Like `materialize`. The table returned by the previous call becomes unreadable."""
-        previous, self._folder = self._folder, scratch_folder(table.sparkSession)
-        saved = _write_and_read(table.sparkSession, table, self._folder, ())
-        if previous is not None:
-            previous.remove()
-        return saved
+def _remove_later(folder: HadoopPath) -> None:
+    in_scope = _scoped_folders.get()
+    if in_scope is None:
+        folder.remove_at_exit()
+    else:
+        in_scope.append(folder)
 
 
 def _write_and_read(
     spark: SparkSession, table: DataFrame, folder: HadoopPath, partition_by: tuple[str, ...]
 ) -> DataFrame:
     path = f"{folder}/table"
-    table.write.partitionBy(*partition_by).parquet(path)
+    is_packed = any(isinstance(field.dataType, BinaryType) for field in table.schema)
+    table.write.options(**(PACKED_ROW_OPTIONS if is_packed else {})).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)

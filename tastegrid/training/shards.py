@@ -24,8 +24,8 @@ from tastegrid.model import PAIR, SIDES, VECTOR_SCHEMA, FactorModel, Factors, st
 from tastegrid.operators.joins import Lookup, join_lookups
 from tastegrid.operators.matrix import pair_moments
 from tastegrid.operators.partitioning import numbered_groups, piece_count
-from tastegrid.session import run_concurrently
-from tastegrid.sources.scratch import RollingTable, checkpoint, materialize
+from tastegrid.session import map_concurrently
+from tastegrid.sources.scratch import RollingTable, materialize
 
 MIN_SHARD_PAIRS = 20_000
 MAX_SHARD_PAIRS = 500_000
@@ -81,9 +81,7 @@ class ShardedTraining:
         routes = stack_sides(
             placed.where("busy").selectExpr("user_id AS id", "shard"), placed.selectExpr("item_id AS id", "shard")
         )
-        self._shards, self._routes = run_concurrently(
-            spark, lambda: checkpoint(packed), lambda: materialize(routes.distinct())
-        )
+        self._shards, self._routes = map_concurrently(spark, materialize, [packed, routes.distinct()])
         self._state = RollingTable()
         self._inputs: DataFrame | None = None
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastegrid.errors import StoreError
 from tastegrid.model import PAIR
 from tastegrid.operators.matrix import cell_values
-from tastegrid.plans import exploring, loading, loading_sql
+from tastegrid.plans import exploring, gradient, loading, loading_sql
 from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings
 from tastegrid.sources.keyed_table import KeyedTable
@@ -120,6 +120,14 @@ def test_a_scope_removes_what_was_made_in_it_from_any_thread(spark):
     assert outside.count() == 3
 
 
+def test_a_job_leaves_only_the_scratch_table_that_its_result_reads(spark, awkward):
+    shared = Path(shared_root(spark))
+    before = set(shared.glob("tastegrid/scratch-*"))
+    result = gradient.sgd_single_epoch(spark, awkward.path)
+    assert len(set(shared.glob("tastegrid/scratch-*")) - before) == 1
+    assert result.count() == 10 * (len(awkward.users) + len(awkward.items))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):

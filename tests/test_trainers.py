@@ -12,6 +12,7 @@ from tastegrid.operators.matrix import pair_moments
 from tastegrid.settings import AlsSettings, DescentSettings, SgdSettings
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
+from tastegrid.training import waves
 from tastegrid.training.als import AlsTrainer, alternate
 from tastegrid.training.batch_descent import descend_in_batches
 from tastegrid.training.free_order_sgd import train_free_order
@@ -40,7 +41,7 @@ def test_two_epochs_worked_out_by_hand(spark):
     settings = SgdSettings(rank=2, epochs=2, step_size=0.05, penalty_weight=0.1)
     trainer = OrderedSgd(ratings_frame(spark, ratings), [settings], start)
     epochs = list(trainer.epochs())
-    errors = [row.train_mse for row in trainer.errors(epochs).orderBy("epoch").collect()]
+    errors = [trainer.errors(epoch)[0].train_mse for epoch in epochs]
     assert errors == pytest.approx([2.916667, 0.446382, 0.216321], abs=1e-6)
     users, items = vectors_of(trainer.model(epochs[1]).components())
     assert users[3] == pytest.approx([0.934840, 1.392154], abs=1e-6)
@@ -58,13 +59,13 @@ def test_the_grid_does_not_change_the_result(spark, awkward, limits, n_bands):
     assert min(trainer.grid.n_bands, 3) == n_bands
     assert trainer.grid.n_user_parts > 2
     expected = list(slow.sgd_epochs(awkward.ratings, *slow.untrained(awkward.ratings, 3), settings))
-    epochs = list(trainer.epochs())
-    assert_same_vectors(trainer.model(epochs[-1]).components(), *expected[-1])
-    history = [(number, slow.mse(awkward.ratings, *vectors)) for number, vectors in enumerate(expected)]
-    assert_same_rows(trainer.errors(epochs).select("epoch", "train_mse"), history)
+    for epoch, vectors in zip(trainer.epochs(), expected, strict=True):
+        assert trainer.errors(epoch)[0].train_mse == pytest.approx(slow.mse(awkward.ratings, *vectors), rel=1e-9)
+    assert_same_vectors(trainer.model(epoch).components(), *expected[-1])
 
 
-def test_a_diagonal_matrix_leaves_blocks_empty_and_trains_all_the_same(spark):
+def test_empty_blocks_and_saves_within_a_sweep_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(waves, "MAX_WAVES_PER_SAVE", 1)
     ratings = [(user, user + offset, 3.0) for user in range(1, 31) for offset in (0, 1)]
     settings = SgdSettings(rank=2, epochs=2)
     trainer = OrderedSgd(ratings_frame(spark, ratings), [settings], limits=GridLimits(min_block_pairs=1))
