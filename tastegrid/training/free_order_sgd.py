@@ -1,4 +1,4 @@
-"""Gradient training with no fixed order, whose epochs take the same time however skewed the data is.
+"""Gradient training with no fixed order, which stays fully parallel however skewed the data is.
 
 All shards run an epoch at once, each on its own copies of the shared vectors, which are then merged.
 """
