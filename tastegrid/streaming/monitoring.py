@@ -73,20 +73,24 @@ def track_daily_error(events: DataFrame, model: FactorModel, store: TableStore)
     return commit_each_batch(rows, store, update)
 
 
-def match_feedback(events: DataFrame, predictions: DataFrame) -> DataFrame:
+def match_feedback(events: DataFrame, predictions: DataFrame, n_salts: int = 1) -> DataFrame:
     """The stream of ratings, each beside every prediction shown for its pair in the 24 hours before.
 
     Either side may be years late and must still match, so there is no watermark. The date is part of
     the join key: a rating looks only at two days of its pair's predictions, and a pair that is shown
-    all the time spreads over the state's partitions.
+    all the time spreads over the state's partitions. If even one day of a pair is too much for a task,
+    `n_salts` splits its predictions further, at the price of that many copies of each rating.
     """
     rated_on = F.col("rated_at").cast("date")
     rated = distinct_events(events.where(F.col("rated_at").isNotNull())).select(
         "event_id", *PAIR, "rating", "rated_at", F.explode(F.array(rated_on, F.date_sub(rated_on, 1))).alias("day")
     )
     shown = predictions.where(is_usable("prediction")).withColumn("day", F.col("served_at").cast("date"))
+    salt = F.pmod(F.hash("served_at", "model_tag", "prediction"), F.lit(n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
     return (
-        rated.join(shown, [*PAIR, "day"])
+        rated.withColumn("salt", every_salt)
+        .join(shown.withColumn("salt", salt), [*PAIR, "day", "salt"])
         .where("rated_at BETWEEN served_at AND served_at + INTERVAL 24 HOURS")
         .select("event_id", "model_tag", "served_at", "rating", "prediction", squared_error().alias("squared_error"))
     )
