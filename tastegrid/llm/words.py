@@ -45,9 +45,14 @@ class Words:
         """The number of bytes in each word."""
         return self.ends - self.starts
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of `max_bytes` bytes."""
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
+    def stems(self, n_bytes: int) -> Words:
+        """The first bytes of the words that have that many."""
+        long = np.flatnonzero(self.lengths >= n_bytes)
+        return Words(self.data, self.starts[long], self.starts[long] + n_bytes, np.searchsorted(long, self.bounds))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        lengths = self.lengths
         eight_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
         def hash_eight(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
