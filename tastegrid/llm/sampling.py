@@ -10,15 +10,16 @@ from tastegrid.settings import DEFAULT_SEED
 def stratified_sample(labelled: DataFrame, key: str, per_label: int, seed: int = DEFAULT_SEED) -> Lookup:
     """At most `per_label` ids of each value of `label`, picked by their hash. Rows with a null are left out.
 
-    Returns the id column `key`, label, `place` (from 1, in the order of the draw) and `n_labelled`
-    (the rows that the label has in all). An id with several labels counts for the smallest.
+    Returns the table's columns, `place` (from 1, in the order of the draw) and `n_labelled` (the rows
+    that the label has in all). Of several rows with the same id in `key`, the smallest counts.
     """
-    rows = labelled.select(F.col(key).cast("long"), "label").dropna().withColumn("stratum", F.xxhash64("label"))
+    rows = labelled.dropna().withColumn("stratum", F.xxhash64("label"))
+    others = F.struct(*(name for name in labelled.columns if name != key), "n_labelled")
     sizes = Lookup.computed(rows.groupBy("stratum").agg(F.count("*").alias("n_labelled")), "stratum")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53
     # Only the lowest draws are ranked, so that a large label is never sorted by one task.
     lowest = join_lookups(rows, [sizes]).where(draw * F.col("n_labelled") < 2 * per_label + 50)
-    lowest = lowest.groupBy(key).agg(F.min(F.struct("label", "n_labelled")).alias("first")).select(key, "first.*")
+    lowest = lowest.groupBy(key).agg(F.min(others).alias("first")).select(key, "first.*")
     placed = lowest.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw, key)))
     return Lookup.computed(placed.where(F.col("place") <= per_label), key)
 
