@@ -48,10 +48,10 @@ class ToxicitySettings:
 
 
 class TermFeatures:
-    """Turns texts into the damped counts of some terms, each scaled by how one-sided the term is."""
+    """Turns texts into the damped counts of some terms."""
 
-    def __init__(self, terms: np.ndarray, scales: np.ndarray):
-        self.terms, self._scales = np.sort(terms), scales[np.argsort(terms)].astype(np.float32)
+    def __init__(self, terms: np.ndarray):
+        self.terms = np.sort(terms)
         self._sieve = np.zeros(SIEVE_SIZE, dtype=bool)
         self._sieve[terms & SIEVE_SIZE - 1] = True
 
@@ -61,7 +61,7 @@ class TermFeatures:
         rows, terms = rows[sieved], terms[sieved]
         columns = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
         known = self.terms[columns] == terms
-        return np.log1p(count_matrix(rows[known], columns[known], (len(texts), len(self.terms)))) * self._scales
+        return np.log1p(count_matrix(rows[known], columns[known], (len(texts), len(self.terms))))
 
 
 @dataclass(frozen=True)
@@ -121,10 +121,7 @@ def _telling_terms(texts: DataFrame, n_clean: int, n_toxic: int, n_terms: int) -
     terms = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1")
     n, in_toxic, n_texts = F.col("n"), F.col("n_toxic"), max(1, n_clean + n_toxic)
     statistic = (in_toxic - n * (n_toxic / n_texts)) ** 2 / (n * F.greatest(n_texts - n, F.lit(1)))
-    lean = F.log((in_toxic + 1) / (n_toxic + 2)) - F.log((n - in_toxic + 1) / (n_clean + 2))
-    best = terms.orderBy(statistic.desc(), "term").limit(n_terms).select("term", F.abs(lean).alias("lean")).toArrow()
-    scales = best["lean"].to_numpy()
-    return TermFeatures(best["term"].to_numpy(), scales / scales.max(initial=1e-9))
+    return TermFeatures(terms.orderBy(statistic.desc(), "term").limit(n_terms).toArrow()["term"].to_numpy())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
