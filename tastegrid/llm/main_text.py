@@ -1,8 +1,9 @@
 """Extracting the main text of web pages with gradient-boosted trees over the nodes of their DOM.
 
 No page has to be labelled by hand. Where authors have marked regions (`<article>`, `class="sidebar"`),
-the marks label the nodes. The trees see each such page twice, with and without its marks, and so
-learn to tell the main text of unmarked pages by density, depth, place and siblings.
+the marks label the nodes. The trees see each page three times: as it is, without its marks, and with
+its layout scrambled. So they learn to follow marks in a layout that they have never met, and to tell
+the main text of unmarked pages by density, depth, place and siblings.
 """
 
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ class ExtractorSettings:
     """The trees are fitted on at most `nodes_per_page` nodes from each of at most `n_pages` pages."""
 
     n_pages: int = 1000
-    nodes_per_page: int = 40
+    nodes_per_page: int = 16
     boosting: Boosting = Boosting()
 
 
@@ -48,7 +49,8 @@ class MainTextExtractor:
 
     def _extract(self, pages: pa.Array) -> pa.Array:
         forest = Forest([parse(html) for html in pages.to_pylist()])
-        kept = forest.best_choice(forest.suggestions() + self.trees.corrections(forest.features())).tolist()
+        features = np.hstack([forest.markup_features(), forest.layout_features()], dtype=np.float32)
+        kept = forest.best_choice(forest.suggestions() + self.trees.corrections(features)).tolist()
         chosen = (compress(forest.nodes[start:end], kept[start:end]) for start, end in pairwise(forest.bounds))
         return pa.array(["\n\n".join(node.text for node in nodes if node.text) for nodes in chosen], pa.string())
 
@@ -65,15 +67,20 @@ def fit_extractor(pages: DataFrame, settings: ExtractorSettings = ExtractorSetti
 
 
 def _labelled_nodes(nodes_per_page: int, pages: pa.Array) -> pa.Array:
-    """For each page, some rows of label, suggested log odds and features, from its marked and its unmarked view."""
+    """For each page, some rows of label, log odds to start from, and features."""
     trees = [parse(html) for html in pages.to_pylist()]
-    views = Forest(trees), Forest(trees, use_marks=False)
-    suggested = views[0].suggestions()
-    rows = np.stack([np.column_stack([suggested > 0, view.suggestions(), view.features()]) for view in views], axis=1)
+    marked, unmarked = Forest(trees), Forest(trees, use_marks=False)
+    suggested, layout = marked.suggestions(), marked.layout_features()
+    with_marks, without_marks = (
+        np.column_stack([suggested > 0, view.suggestions(), view.markup_features()]) for view in (marked, unmarked)
+    )
     samples = []
-    for start, end in pairwise(views[0].bounds):
-        labelled = rows[start:end][suggested[start:end] != 0].reshape(-1, rows.shape[2])
-        samples.append(np.random.default_rng(len(labelled)).permutation(labelled)[:nodes_per_page])
+    for start, end in pairwise(marked.bounds):
+        random = np.random.default_rng(end - start)
+        nodes = random.permutation(start + np.flatnonzero(suggested[start:end]))[:nodes_per_page]
+        scrambled = random.permuted(layout[nodes], axis=0)
+        views = (with_marks, layout[nodes]), (without_marks, layout[nodes]), (with_marks, scrambled)
+        samples.append(np.block([[marks[nodes], seen] for marks, seen in views]))
     matrix = np.concatenate(samples).astype(np.float32)
     vectors = list_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
     return list_column(vectors, bounds_of([len(sample) for sample in samples]))

@@ -19,7 +19,6 @@ TAG_GROUPS = [TEXT, "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li
 GROUP_OF_TAG = {tag: group for group, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 TOKEN_BUCKETS = 16
 PROSE_CHARS = 150
-MARKED_LOG_ODDS, UNMARKED_LOG_ODDS = 5.0, 1.0
 
 
 class Forest:
@@ -47,8 +46,13 @@ class Forest:
         self._in_content, self._in_furniture = self._regions()
         self._page_is_marked = self._below(self._own_chars * self._in_content)[self._roots] > 0
 
-    def features(self) -> np.ndarray:
-        """One row per node: density of its subtree, depth, place, statistics of its siblings, tags and attribute tokens."""
+    def markup_features(self) -> np.ndarray:
+        """One row per node: the marked regions above and below it, and the hashed attribute tokens on its path."""
+        content_share = self._below(self._own_chars * self._in_content) / self._chars.clip(1)
+        return np.column_stack([content_share, self._in_furniture, self._page_is_marked, self._above(self._hashed_tokens())])
+
+    def layout_features(self) -> np.ndarray:
+        """One row per node: density and tag of its own and its ancestors' subtrees, depth, place and sibling statistics."""
         parents, n_blocks = self._parents, self._below(self._own_chars > 0)
         n_siblings = np.bincount(parents, minlength=len(parents))[parents]
         stops = self._below([node.text.count(".") + node.text.count(",") for node in self.nodes])
@@ -66,19 +70,16 @@ class Forest:
             (chars_before - chars_before[self._roots]) / self._chars[self._roots].clip(1),
             n_siblings,
             self._chars * n_siblings / self._chars[parents].clip(1),
-            self._in_content,
-            self._in_furniture,
-            self._page_is_marked,
         ]
-        return np.column_stack([*columns, self._above(self._hashed_tokens())]).astype(np.float32)
+        return np.column_stack(columns)
 
     def suggestions(self) -> np.ndarray:
-        """Log odds that a node holds main text, by its page's marks or else by length and links; 0 if unclear."""
+        """Whether a node holds main text (1) or not (-1), by its page's marks or else by length and links; 0 if unclear."""
         is_menu = self._link_density[self._parents[self._parents]] > 0.8
-        by_shape = np.where(self._link_density > 0.5, -1, self._own_chars >= PROSE_CHARS) * UNMARKED_LOG_ODDS
-        by_marks = np.where(self._in_content & ~(is_menu & (by_shape < 0)), MARKED_LOG_ODDS, -MARKED_LOG_ODDS)
+        by_shape = np.where(self._link_density > 0.5, -1, self._own_chars >= PROSE_CHARS)
+        by_marks = np.where(self._in_content & ~(is_menu & (by_shape < 0)), 1, -1)
         best = np.where(self._in_furniture | self._page_is_marked, by_marks, by_shape)
-        best[self._own_chars == 0] = -MARKED_LOG_ODDS
+        best[self._own_chars == 0] = -1
         for level in reversed(self._levels):
             np.maximum.at(best, self._parents[level], best[level])
         return best
