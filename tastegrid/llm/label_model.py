@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastegrid.llm.learning import sigmoid
+from tastegrid.llm.odds import logit, sigmoid
 
 # Before it has seen any votes, the model trusts every labeller as if it had this record.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.85, 20
@@ -32,7 +32,7 @@ class LabelModel:
         weights = np.array(counts, dtype=float) * (np.count_nonzero(votes, axis=1) > 1)
         accuracies = np.full(len(labellers), PRIOR_ACCURACY)
         for _ in range(MAX_ITERATIONS):
-            positive = sigmoid(votes @ _log_odds(accuracies))
+            positive = sigmoid(votes @ logit(accuracies))
             n_right = (weights * positive) @ (votes > 0) + (weights * (1 - positive)) @ (votes < 0)
             estimates = (n_right + PRIOR_ACCURACY * PRIOR_VOTES) / (weights @ (votes != 0) + PRIOR_VOTES)
             accuracies, previous = estimates.clip(*ACCURACY_RANGE), accuracies
@@ -43,13 +43,9 @@ class LabelModel:
     @property
     def weights(self) -> np.ndarray:
         """What each labeller's vote adds to the log odds of the positive label."""
-        return _log_odds(np.array(list(self.accuracies.values())))
+        return logit(np.array(list(self.accuracies.values())))
 
     def posterior(self, votes: Column) -> Column:
         """The probability of the positive label, given an array of votes."""
         log_odds = sum(votes[place] * weight for place, weight in enumerate(self.weights.tolist()))
         return 1 / (1 + F.exp(-log_odds))
-
-
-def _log_odds(chances: np.ndarray) -> np.ndarray:
-    return np.log(chances / (1 - chances))

@@ -7,16 +7,12 @@ import numpy as np
 import pyarrow as pa
 
 from tastegrid.llm.arrays import list_column, owners_of, ranges, struct_column
+from tastegrid.llm.odds import sigmoid
 from tastegrid.settings import DEFAULT_SEED
 
 SPARSE_ROW_TYPE = "STRUCT<indices ARRAY<INT>, values ARRAY<FLOAT>>"
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probabilities with these log odds."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def count_matrix(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """How often each cell is listed."""
     return np.bincount(rows * shape[1] + columns, minlength=shape[0] * shape[1]).astype(np.float32).reshape(shape)

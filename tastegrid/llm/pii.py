@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.label_model import LabelModel
-from tastegrid.llm.learning import sigmoid
+from tastegrid.llm.odds import sigmoid
 from tastegrid.llm.pii_rules import KINDS, LABELLERS, Kind, is_valid, votes
 
 KIND_NAMES = [kind.name for kind in KINDS]
@@ -25,6 +25,9 @@ CONTEXT_CHARS = 30
 # What is believed of a candidate that no labeller speaks for, and the log odds that votes have to overcome.
 UNSUPPORTED_CHANCE, PRIOR_BIAS = 0.05, -0.75
 RIDGE, NEWTON_STEPS = 0.5, 100
+SPAN_FIELDS = "kind", "start", "end", "is_base"
+RUNNING_BLOCK = 256
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -44,26 +47,16 @@ class SpanClassifier:
         span. Spans of different kinds may overlap. A null or empty text has none.
         """
         found = F.filter(_candidates(text), lambda one: one["is_base"] | (self._log_odds(one) > 0))
-        spans = F.transform(found, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end", "is_base"))))
-
-        def outside_base_spans(spans: Column) -> Column:
-            reach = _running(F.transform(spans, lambda span: span["end"] * span["is_base"].cast("int")), F.greatest)
-            return _let(reach, lambda reach: F.filter(spans, lambda span, i: span["is_base"] | (span["end"] > reach[i])))
-
-        return _let(spans, outside_base_spans)
+        spans = F.transform(found, lambda one: F.struct(*(one[name].alias(name) for name in SPAN_FIELDS)))
+        return _let(spans, _outside_base_spans)
 
     def redacted(self, text: Column | str) -> Column:
-        """The text with each span replaced by its kind, as in `[EMAIL]`. Overlapping spans become one; null stays null."""
-        text = F.col(text) if isinstance(text, str) else text
-
-        def without(spans: Column, reach: Column) -> Column:
-            def up_to(span: Column, i: Column) -> Column:
-                gap = F.substr(text, reach[i] + 1, span["start"] - reach[i])
-                return F.when(span["start"] >= reach[i], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-
-            return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(reach, -1) + 1))
+        """The text with each span replaced by its kind, as in `[EMAIL]`.
 
-        return _let(self.spans(text), lambda spans: _let(_running(spans["end"], F.greatest), lambda reach: without(spans, reach)))
+        Overlapping spans become one placeholder, and a null text stays null.
+        """
+        text = F.col(text) if isinstance(text, str) else text
+        return _let(self.spans(text), lambda spans: F.when(F.size(spans) > 0, _without(text, spans)).otherwise(text))
 
     def _log_odds(self, candidate: Column) -> Column:
         weights = F.map_from_arrays(F.lit(list(self.trait_weights)), F.lit(list(self.trait_weights.values())))
@@ -73,22 +66,24 @@ class SpanClassifier:
 
 
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
-    """Learn from the candidates in the `text` of all rows. Without any, the labellers keep their prior reliability."""
+    """Learn from the candidates in the `text` of all rows, repeats included. Without any, the priors decide."""
     candidates, one = documents.select(F.explode(_candidates("text")).alias("one")), F.col("one")
-    rows = sorted(candidates.select(votes(one).alias("votes"), _traits(one).alias("traits")).groupBy("votes", "traits").count().collect())
+    described = candidates.select(votes(one).alias("votes"), _traits(one).alias("traits"))
+    rows = sorted(described.groupBy("votes", "traits").count().collect())
     patterns, counts = np.reshape([row.votes for row in rows], (-1, len(LABELLERS))), [row["count"] for row in rows]
     labellers = LabelModel.fit(LABELLERS, patterns, counts)
-    targets = np.where((patterns > 0).any(axis=1), sigmoid(PRIOR_BIAS + patterns @ labellers.weights), UNSUPPORTED_CHANCE)
+    posteriors = sigmoid(PRIOR_BIAS + patterns @ labellers.weights)
+    targets = np.where((patterns > 0).any(axis=1), posteriors, UNSUPPORTED_CHANCE)
     traits = sorted({*KIND_NAMES, *(trait for row in rows for trait in row.traits)})
     has_trait = np.reshape([[trait in row.traits for trait in traits] for row in rows], (-1, len(traits)))
     features = np.column_stack([np.ones(len(rows)), patterns, has_trait])
     prior = np.concatenate([[PRIOR_BIAS], labellers.weights, np.zeros(len(traits))])
     # Counts are damped, so that boilerplate found in a million pages does not drown the rare kinds.
-    bias, *weights = _logistic_regression(features, targets, np.log1p(counts), prior).tolist()
+    bias, *weights = _fit_logistic(features, targets, np.log1p(counts), prior).tolist()
     return SpanClassifier(labellers, bias, weights[: len(LABELLERS)], dict(zip(traits, weights[len(LABELLERS) :])))
 
 
-def _logistic_regression(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Fit soft targets, with a ridge penalty on leaving `prior`. Steps use the bound of 1/4 on the curvature."""
     step = np.linalg.inv(features.T @ (weights[:, None] * features) / 4 + RIDGE * np.eye(len(prior)))
     fitted = prior
@@ -146,13 +141,44 @@ def _traits(candidate: Column) -> Column:
     )
 
 
+def _outside_base_spans(spans: Column) -> Column:
+    reach = _running(F.transform(spans, lambda span: span["end"] * span["is_base"].cast("int")), F.greatest)
+    return _let(reach, lambda reach: F.filter(spans, lambda span, i: span["is_base"] | (span["end"] > reach[i])))
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """The text around the spans, with placeholders. It is cut in UTF-32, where finding a place takes no search."""
+
+    def joined(wide: Column, reach: Column) -> Column:
+        def up_to(span: Column, i: Column) -> Column:
+            gap = F.concat(F.lit(BYTE_ORDER_MARK), F.substr(wide, 4 * reach[i] + 1, 4 * (span["start"] - reach[i])))
+            placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= reach[i], F.concat(F.decode(gap, "UTF-32"), placeholder))
+
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(reach, -1) + 1))
+
+    wide, reach = F.encode(F.make_valid_utf8(text), "UTF-32"), _running(spans["end"], F.greatest)
+    return _let(wide, lambda wide: _let(reach, lambda reach: joined(wide, reach)))
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """An array whose element i combines 0 and the first i numbers."""
+    """An array whose element i combines 0 and the first i numbers.
+
+    Appending copies an array, so the numbers are appended block by block.
+    """
 
-    def extended(so_far: Column, number: Column) -> Column:
+    def with_number(so_far: Column, number: Column) -> Column:
         return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), number)))
 
-    return F.aggregate(numbers, F.array(F.lit(0)), extended)
+    def with_block(so_far: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.array(F.element_at(so_far, -1)), with_number)
+        return F.concat(so_far, F.slice(own, 2, RUNNING_BLOCK))
+
+    def in_blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(RUNNING_BLOCK))
+        return F.transform(starts, lambda start: F.slice(numbers, start, RUNNING_BLOCK))
+
+    return F.aggregate(_let(numbers, in_blocks), F.array(F.lit(0)), with_block)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

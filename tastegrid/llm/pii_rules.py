@@ -70,7 +70,7 @@ KINDS = (
         is_base=True,
     ),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", cues=_any_of("address client host ip login server"), is_base=True),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", listed=CARD_PREFIXES, cues=CARD_CUES, is_base=True),
+    Kind("card", r"[0-9](?:[ -]?[0-9]){11,}+", listed=CARD_PREFIXES, cues=CARD_CUES, is_base=True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", layout=r"^\+[0-9]{1,3}[ (-]", cues=PHONE_CUES, is_base=True),
     Kind(
         "account",

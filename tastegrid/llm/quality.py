@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tastegrid.llm.arrays import mix, owners_of, run_bounds, struct_column
 from tastegrid.llm.batches import over_texts
 from tastegrid.llm.label_model import LabelModel
-from tastegrid.llm.learning import SPARSE_ROW_TYPE, Adam, Examples, LinearModel, count_matrix, sigmoid, sparse_rows
+from tastegrid.llm.learning import SPARSE_ROW_TYPE, Adam, Examples, LinearModel, count_matrix, sparse_rows
+from tastegrid.llm.odds import sigmoid
 from tastegrid.llm.sampling import rows_of, stratified_sample
 from tastegrid.llm.words import Words, run_hashes
 from tastegrid.sources.scratch import materialize, scratch_scope
@@ -39,7 +40,7 @@ SHARES_TYPE = f"STRUCT<n_words BIGINT, {', '.join(f'{name} DOUBLE' for name in S
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The labellers' accuracies come from all documents; the scorer sees at most `texts_per_verdict` good and bad ones."""
+    """The labellers are judged on all documents; the scorer sees at most `texts_per_verdict` good and bad ones."""
 
     texts_per_verdict: int = 3000
     descent: Adam = Adam(n_steps=200, batch_rows=256, sparsity=0.2)
@@ -74,7 +75,9 @@ def heuristic_votes() -> dict[str, Column]:
         "stuttering": vote(bad="echoes > 0.3"),
         "repetition": vote(bad="repeated_phrases > 0.6"),
         "plain_words": vote(good="plain > 0.8", bad="plain < 0.6"),
-        "sentences": vote(good="with_stops BETWEEN 0.02 AND 0.3 AND plain > 0.7", bad="with_stops > 0.6 AND n_words > 9"),
+        "sentences": vote(
+            good="with_stops BETWEEN 0.02 AND 0.3 AND plain > 0.7", bad="with_stops > 0.6 AND n_words > 9"
+        ),
         "run_on": vote(bad="with_stops < 0.005 AND n_words > 99"),
     }
 
@@ -84,13 +87,15 @@ def fit_quality_model(documents: DataFrame, settings: QualitySettings = QualityS
     labellers = heuristic_votes()
     with scratch_scope():
         shares = documents.select("doc_id", over_texts(_word_shares, SHARES_TYPE, "text").alias("shares"))
-        voted = materialize(shares.select("doc_id", "shares.*").select("doc_id", F.array(*labellers.values()).alias("votes")))
+        votes = F.array(*labellers.values()).alias("votes")
+        voted = materialize(shares.select("doc_id", "shares.*").select("doc_id", votes))
         patterns = sorted(voted.groupBy("votes").count().collect())
-        label_model = LabelModel.fit(list(labellers), [votes for votes, _ in patterns], [n for _, n in patterns])
+        label_model = LabelModel.fit(list(labellers), [row.votes for row in patterns], [n for _, n in patterns])
         weak = voted.select("doc_id", label_model.posterior(F.col("votes")).alias("target")).where("target != 0.5")
-        sample = stratified_sample(weak.withColumn("label", F.col("target") > 0.5), "doc_id", settings.texts_per_verdict)
+        labelled = weak.withColumn("label", F.col("target") > 0.5)
+        sample = stratified_sample(labelled, "doc_id", settings.texts_per_verdict)
         features = over_texts(lambda texts: sparse_rows(_hashed_features(texts)), SPARSE_ROW_TYPE, "text")
-        rows = rows_of(documents.select("doc_id", "text"), sample).select("doc_id", "target", features.alias("features"))
+        rows = rows_of(documents.select("doc_id", "text"), sample).withColumn("features", features).drop("text")
         examples = Examples(rows.toArrow().sort_by("doc_id"), N_FEATURES)
     return QualityModel(label_model, LinearModel.fit(examples, settings.descent))
 

@@ -16,15 +16,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.arrays import owners_of, run_bounds
 from tastegrid.llm.batches import PORTION_ROWS, over_texts, portions, whole_text
-from tastegrid.llm.learning import (
-    SPARSE_ROW_TYPE,
-    Adam,
-    Examples,
-    FactorizationMachine,
-    count_matrix,
-    sigmoid,
-    sparse_rows,
-)
+from tastegrid.llm.learning import SPARSE_ROW_TYPE, Adam, Examples, FactorizationMachine, count_matrix, sparse_rows
+from tastegrid.llm.odds import sigmoid
 from tastegrid.llm.sampling import rows_of, stratified_sample
 from tastegrid.llm.words import Words
 from tastegrid.sources.scratch import materialize, scratch_scope
@@ -39,7 +32,7 @@ SIEVE_SIZE = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model is fitted on at most `texts_per_label` texts of either label, and their `n_terms` most telling terms."""
+    """The model is fitted on at most `texts_per_label` texts of either label, and their `n_terms` best terms."""
 
     texts_per_label: int = 10_000
     n_terms: int = 1024
@@ -117,7 +110,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _telling_terms(texts: DataFrame, n_clean: int, n_toxic: int, n_terms: int) -> TermFeatures:
     """The terms whose presence says most about the label, by the chi-squared statistic."""
-    counted = texts.select("text", "label").mapInArrow(_count_terms, "term BIGINT, n INT, n_toxic INT")
+    counted = texts.select("text", "label").mapInArrow(_count_terms, "term BIGINT, n BIGINT, n_toxic INT")
     terms = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1")
     n, in_toxic, n_texts = F.col("n"), F.col("n_toxic"), max(1, n_clean + n_toxic)
     statistic = (in_toxic - n * (n_toxic / n_texts)) ** 2 / (n * F.greatest(n_texts - n, F.lit(1)))
@@ -133,4 +126,4 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, rows = np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << ROW_BITS)
             bounds = run_bounds(terms)
             n_toxic = np.add.reduceat(batch["label"][some].to_numpy()[rows], bounds[:-1], dtype=np.int32)
-            yield pa.record_batch({"term": terms[bounds[:-1]], "n": np.diff(bounds).astype(np.int32), "n_toxic": n_toxic})
+            yield pa.record_batch({"term": terms[bounds[:-1]], "n": np.diff(bounds), "n_toxic": n_toxic})

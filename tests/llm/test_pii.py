@@ -68,13 +68,14 @@ def test_the_job_reports_the_base_spans_without_running_python(spark, sample, sa
         spans, row = base_spans(document["text"]), found[document["doc_id"]]
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in BASE_RULES] == [[span[0] for span in spans].count(kind) for kind in BASE_RULES]
+        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in BASE_RULES)
         assert set(listed) <= set(row.spans.split(","))
 
 
 def test_base_spans_in_a_jumble_of_fragments(spark, classifier):
     draw = random.Random(15)
-    fragments = [*"..  -+@_(a😀\n", "1", "25", "256", "007", "a@b.c", "1.2.3.4", "4111111111111111", "+12025550", "0" * 12]
+    numbers = ["1", "25", "256", "007", "0" * 12, "1.2.3.4", "4111111111111111", "+12025550"]
+    fragments = [*"..  -+@_(a😀\n", "a@b.c", *numbers]
     texts = ["".join(draw.choices(fragments, k=draw.randint(0, 25))) for _ in range(1500)]
     for text, spans in documents(spark, texts).select("text", classifier.spans("text")).collect():
         assert [span[:3] for span in spans if span.is_base] == base_spans(text), text
@@ -88,7 +89,8 @@ def test_redaction_takes_personal_data_and_leaves_the_rest(spark, classifier):
 
 def test_very_long_runs_and_very_many_spans(spark, classifier):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "Aa " * 5000]
-    expected = {**dict(zip(runs, runs)), "a@" + "b." * 100_000: "[EMAIL].", "é 1.2.3.4, " * 3000: "é [IP], " * 3000}
+    expected = dict(zip(runs, runs))
+    expected |= {"a@" + "b." * 100_000: "[EMAIL].", "\ufeffé 1.2.3.4" * 30_000: "\ufeffé [IP]" * 30_000}
     assert dict(documents(spark, expected).select("text", classifier.redacted("text")).collect()) == expected
 
 
