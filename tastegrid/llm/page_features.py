@@ -15,14 +15,15 @@ FURNITURE_MARKS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply respond search share side "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-TAG_GROUPS = [TEXT, "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dd dt", "table tbody tr td th", "div section"]
+TAG_GROUPS = TEXT, "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dd dt", "table tbody tr td th", "div"
 GROUP_OF_TAG = {tag: group for group, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 TOKEN_BUCKETS = 16
-PROSE_CHARS = 150
+# A sibling of the densest element continues the article if it is named alike and has this share of its text.
+SEQUEL_SHARE = 0.25
 
 
 class Forest:
-    """The nodes of some pages, numbered through. Without `use_marks`, they are seen as if no author had marked them."""
+    """The nodes of some pages, numbered through. Without `use_marks`, they are seen as if nobody had marked them."""
 
     def __init__(self, pages: list[list[Node]], use_marks: bool = True):
         self.nodes = [node for page in pages for node in page]
@@ -41,7 +42,8 @@ class Forest:
         self._prose = self._chars - self._below([node.link_chars for node in self.nodes])
         self._link_density = 1 - self._prose / self._chars.clip(1)
         self._page_share = self._prose / self._prose[self._roots].clip(1)
-        self._headlines = self._below([node.tag == "h1" for node in self.nodes])
+        self._tags = np.array([node.tag for node in self.nodes])
+        self._headlines = self._below(self._tags == "h1")
         self._names = [node.tokens | {node.tag} if use_marks else frozenset() for node in self.nodes]
         self._in_content, self._in_furniture = self._regions()
         self._page_is_marked = self._below(self._own_chars * self._in_content)[self._roots] > 0
@@ -49,10 +51,11 @@ class Forest:
     def markup_features(self) -> np.ndarray:
         """One row per node: the marked regions above and below it, and the hashed attribute tokens on its path."""
         content_share = self._below(self._own_chars * self._in_content) / self._chars.clip(1)
-        return np.column_stack([content_share, self._in_furniture, self._page_is_marked, self._above(self._hashed_tokens())])
+        tokens = self._above(self._hashed_tokens())
+        return np.column_stack([content_share, self._in_furniture, self._page_is_marked, tokens])
 
     def layout_features(self) -> np.ndarray:
-        """One row per node: density and tag of its own and its ancestors' subtrees, depth, place and sibling statistics."""
+        """One row per node: density and tag of its own and its ancestors' subtrees, depth, place and siblings."""
         parents, n_blocks = self._parents, self._below(self._own_chars > 0)
         n_siblings = np.bincount(parents, minlength=len(parents))[parents]
         stops = self._below([node.text.count(".") + node.text.count(",") for node in self.nodes])
@@ -74,11 +77,10 @@ class Forest:
         return np.column_stack(columns)
 
     def suggestions(self) -> np.ndarray:
-        """Whether a node holds main text (1) or not (-1), by its page's marks or else by length and links; 0 if unclear."""
-        is_menu = self._link_density[self._parents[self._parents]] > 0.8
-        by_shape = np.where(self._link_density > 0.5, -1, self._own_chars >= PROSE_CHARS)
-        by_marks = np.where(self._in_content & ~(is_menu & (by_shape < 0)), 1, -1)
-        best = np.where(self._in_furniture | self._page_is_marked, by_marks, by_shape)
+        """Whether a node holds main text (1) or not (-1), by its page's marks or else by where the prose is densest."""
+        is_menu = (self._link_density > 0.5) & (self._link_density[self._parents[self._parents]] > 0.8)
+        in_region = np.where(self._page_is_marked, self._in_content, self._in_densest_region())
+        best = np.where(in_region & ~is_menu & ~self._in_furniture, 1, -1)
         best[self._own_chars == 0] = -1
         for level in reversed(self._levels):
             np.maximum.at(best, self._parents[level], best[level])
@@ -94,17 +96,32 @@ class Forest:
     def _regions(self) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes lie within an element marked as content, and which within one marked as page furniture.
 
-        The mark does not count on a wrapper around the headline and most of the page, nor on the
-        header that holds an article's own headline.
+        A furniture mark does not count on a wrapper around most of the page, nor on the header that
+        holds an article's own headline. Where articles hold a third of the content, only they count.
         """
-        is_page = np.array([node.tag in ("html", "body") for node in self.nodes])
+        is_page, in_article = np.isin(self._tags, ["html", "body"]), self._above(self._tags == "article") > 0
         is_content = np.array([not CONTENT_MARKS.isdisjoint(names) for names in self._names]) & ~is_page
         furniture_marks = [FURNITURE_MARKS & names for names in self._names]
-        in_article = self._above(np.array([node.tag == "article" for node in self.nodes])) > 0
         is_title = np.array([marks == {"header"} for marks in furniture_marks]) & in_article
         is_excused = is_page | (self._headlines > 0) & (is_title | (self._page_share > 0.5))
+        n_content_marks = self._below(is_content)
+        is_excused |= (n_content_marks == n_content_marks[self._roots].clip(1)) & (self._page_share > 0.8)
         in_furniture = self._above(np.array([bool(marks) for marks in furniture_marks]) & ~is_excused) > 0
-        return (self._above(is_content) > 0) & ~in_furniture, in_furniture
+        in_content = (self._above(is_content) > 0) & ~in_furniture
+        outweigh = self._below(self._own_chars * in_content * np.where(in_article, 2, -1))[self._roots] > 0
+        return in_content & (in_article | ~outweigh), in_furniture
+
+    def _in_densest_region(self) -> np.ndarray:
+        """Which nodes lie in a headline, in the element whose own paragraphs hold the most prose, or in its sequels."""
+        parents, prose = self._parents, self._prose * (self._own_chars > 0) * ~self._in_furniture
+        mass = np.bincount(parents, prose, len(parents))
+        is_paragraph = ~np.isin(self._tags, ["html", "body", "div", "section", "td"])
+        mass = np.bincount(parents, mass * is_paragraph, len(parents)) + mass * ~is_paragraph
+        densest = np.lexsort((-mass, self._roots))[self._roots]
+        is_region = (parents == parents[densest]) & (mass > SEQUEL_SHARE * mass[densest])
+        for index in np.flatnonzero(is_region):
+            is_region[index] = self._names[index] == self._names[densest[index]]
+        return self._above(is_region | (self._tags == "h1") & (self._link_density < 0.5)) > 0
 
     def _hashed_tokens(self) -> np.ndarray:
         counts = np.zeros((len(self.nodes), TOKEN_BUCKETS))

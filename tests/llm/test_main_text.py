@@ -18,8 +18,10 @@ from tastegrid.llm.page_features import Forest
 from tests.llm.support import made_up_words, table
 
 SCHEMA = "page_id BIGINT, html STRING"
+TAG_SOUP = [*"<>/!&[ a", "<p>", "</p>", "<div>", "</div>", "<a href>", "<svg/>", "<![", "<!--", "&#x"]
 SEMANTIC = {"menu": "nav", "body": "article", "side": "aside", "talk": 'section id="comments"', "end": "footer"}
-NAMED = {part: f'div class="{name}"' for part, name in zip(SEMANTIC, ["topMenu", "post-body", "sidebar", "replies", "site_footer"])}
+CLASS_NAMES = ["topMenu", "post-body", "sidebar", "replies", "site_footer"]
+NAMED = {part: f'div class="{name}"' for part, name in zip(SEMANTIC, CLASS_NAMES)}
 UNMARKED = dict.fromkeys(SEMANTIC, "div")
 
 
@@ -38,7 +40,8 @@ def made_up_page(draw: random.Random, markup: dict[str, str]) -> tuple[str, str]
     blocks = [prose(3, 7), *(prose(2, 70) for _ in range(draw.randint(3, 8)))]
     body = part("body", f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:]))
     talk = part("talk", "".join(f"<div><p>{prose(3, 40)}</p></div>" for _ in range(draw.randint(0, 4))))
-    page = part("menu", links()) + f"<div>{body}{talk}</div>" + part("side", prose(5, 30) + links()) + part("end", prose(4, 9))
+    after = part("side", prose(5, 30) + links()) + part("end", prose(4, 9))
+    page = f"{part('menu', links())}<div>{body}{talk}</div>{after}"
     return f"<html><head><title>{blocks[0]}</title></head><body>{page}</body></html>", "\n\n".join(blocks)
 
 
@@ -67,9 +70,12 @@ def test_odd_pages(extract):
         None: "",
         "": "",
         "<nav><a href=/>Home</a></nav><footer>Bye": "",
-        "<article>A&amp;B &#x263A;\n <b>bo</b>ld<br>on<script>'</p>'</script><p hidden>no</p><p>next": "A&B ☺ bold on\n\nnext",
-        "<article><header><h1>Title</h1></header><p>Some text<div class=ad>Buy</div><form>Name</form>": "Title\n\nSome text",
+        "<article>A&amp;B &#x263A;\n <b>bo</b>ld<br>on": "A&B ☺ bold on",
+        "<article>First<script>'</p>'</script><p hidden>no</p><p>next": "First\n\nnext",
+        "<article><header><h1>Title</h1></header><p>Text<div class=ad>Buy</div><form>Name</form>": "Title\n\nText",
         "<form><div class=has-sidebar><main><h1>Title</h1><p>Wrapped</main></div></form>": "Title\n\nWrapped",
+        "<div class='content with-sidebar'><p>No headline</p><aside>X</aside></div>": "No headline",
+        "<main><article><p>The story</p></article><div><p>A teaser</div></main>": "The story",
         "<main><p>Text<section class=comments><article><p>First!": "Text",
         "<main>" + "<div>" * 3000 + "deep": "deep",
         "<main>" + "<p>many words" * 20_000: "\n\n".join(["many words"] * 20_000),
@@ -93,7 +99,7 @@ def test_the_job_returns_each_sample_article(spark, sample, sample_rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!&[ a", "<p>", "</p>", "<div>", "</div>", "<a href>", "<svg/>", "<![", "<!--", "&#x"])))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_any_soup_of_tags_parses_to_a_tree(fragments):
     assert all(node.parent < index for index, node in enumerate(parse("".join(fragments))[1:], 1))
 
