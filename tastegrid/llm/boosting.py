@@ -51,7 +51,8 @@ class BoostedTrees:
 
     def corrections(self, features: np.ndarray) -> np.ndarray:
         """What the trees add to each row's log odds."""
-        total, row_starts, values = np.zeros(len(features)), np.arange(len(features)) * features.shape[1], features.ravel()
+        total, values = np.zeros(len(features)), features.ravel()
+        row_starts = np.arange(len(features)) * features.shape[1]
         for columns, thresholds, leaves in zip(self.columns, self.thresholds, self.leaves):
             nodes = np.ones(len(features), dtype=np.int64)
             for _ in range(len(leaves).bit_length() - 1):

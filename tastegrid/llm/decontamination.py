@@ -44,7 +44,9 @@ class EditMatching:
             raise ValueError(f"Edits must be 0 to 50 percent, and items at least one character: {self}")
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()) -> DataFrame:
+def find_benchmark_items(
+    documents: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()
+) -> DataFrame:
     """For each row, doc_id and `matches`: the items in its text as (item_id, edits), by item_id.
 
     A null or empty text has none, and null items are ignored. Items with the same text are all
@@ -73,7 +75,8 @@ def _searches(benchmark: DataFrame, matching: EditMatching) -> Iterator[Column]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
     n_parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / matching.max_index_chars)
     for part in range(n_parts):
-        index = PieceIndex(items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == part).collect(), matching)
+        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part
+        index = PieceIndex(items.where(in_part).distinct().collect(), matching)
         if index.items:
             yield over_texts(index.matches, MATCH_TYPE, "text")
 

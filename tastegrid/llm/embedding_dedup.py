@@ -1,8 +1,8 @@
-"""Near-duplicate vectors: Euclidean p-stable hashing (Datar et al., SoCG 2004), then exact cosines."""
+"""Near-duplicate vectors: p-stable hashing proposes pairs, and exact cosines decide."""
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -10,70 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.arrays import mix
 from tastegrid.llm.buckets import Tile, compare_in_tiles, mixed_buckets, shared_buckets
 from tastegrid.llm.components import connected_components, smallest_reachable
+from tastegrid.llm.stable_hashing import HashTables, StableHashing, UnitVectors
 from tastegrid.operators.joins import Lookup, join_lookups
-from tastegrid.settings import DEFAULT_SEED
 from tastegrid.sources.scratch import materialize, scratch_scope
 
 FINDING_SCHEMA = "id BIGINT, parent BIGINT, n_links BIGINT"
 VECTORS_PER_PRODUCT = 1024
-# Projections and unit vectors are rounded to this grid for hashing. Their products then add up
-# exactly, so every task puts a vector into the same buckets, whatever its hardware.
-GRID = 2.0**-20
-
-
-@dataclass(frozen=True)
-class StableHashing:
-    """A hash is floor((a·v + b) / width), with a Gaussian `a` and a uniform `b`; a table's bucket is several of them.
-
-    `width` is in units of the distance that `min_cosine` allows. There are as many tables as it takes
-    to miss a pair right at the threshold at most `miss_rate` of the time. `crowd` and `block_vectors`
-    only steer the work in full buckets.
-    """
-
-    min_cosine: float = 0.93
-    hashes_per_table: int = 12
-    width: float = 4.0
-    miss_rate: float = 1e-3
-    seed: int = DEFAULT_SEED
-    crowd: int = 8
-    block_vectors: int = 512
-
-    def __post_init__(self) -> None:
-        if not (0 < self.min_cosine < 1 and 0 < self.miss_rate < 1):
-            raise ValueError(f"The cosine and the miss rate must lie between 0 and 1: {self}")
-
-    @property
-    def n_tables(self) -> int:
-        w = self.width
-        collision = math.erf(w / math.sqrt(2)) - math.sqrt(2 / math.pi) / w * (1 - math.exp(-w * w / 2))
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-(collision**self.hashes_per_table)))
-
-
-class _Tables:
-    """The random projections of all tables, drawn once for each length of vector."""
-
-    def __init__(self, hashing: StableHashing):
-        self._hashing = hashing
-        self._drawn: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table."""
-        directions, shifts, multipliers = self._draw(units.shape[1])
-        width = self._hashing.width * math.sqrt(2 - 2 * self._hashing.min_cosine)
-        cells = np.floor((np.round(units / GRID) * GRID @ directions) / width + shifts).astype(np.int64)
-        return mix(((2 * cells.view(np.uint64).reshape(-1, *multipliers.shape) + 1) * multipliers).sum(axis=2))
-
-    def _draw(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if length not in self._drawn:
-            random = np.random.default_rng([self._hashing.seed, length])
-            shape = self._hashing.n_tables, self._hashing.hashes_per_table
-            directions = np.round(random.normal(size=(length, math.prod(shape))) / GRID) * GRID
-            multipliers = random.integers(1 << 64, size=shape, dtype=np.uint64)
-            self._drawn[length] = directions, random.random(math.prod(shape)), multipliers
-        return self._drawn[length]
 
 
 def near_duplicate_vectors(embeddings: DataFrame, hashing: StableHashing = StableHashing()) -> DataFrame:
@@ -110,11 +54,13 @@ def _can_link() -> Column:
 def _link_vectors(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
     """For each distinct vector: label, vector, n_links and component."""
     n_vectors, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    contents = Lookup(distinct.withColumn("scope", F.xxhash64("label")).drop("label"), "id", n_vectors, 8 * (length or 0))
+    scoped = distinct.withColumn("scope", F.xxhash64("label")).drop("label")
+    contents = Lookup(scoped, "id", n_vectors, payload_bytes=8 * (length or 0))
     entries = materialize(contents.table.mapInArrow(partial(_bucket_entries, hashing), "bucket BIGINT, id BIGINT"))
     entries = shared_buckets(entries)
     cliques = _cliques(entries, contents, hashing)
-    members = mixed_buckets(entries, cliques).selectExpr("bucket AS `group`", "id", "component", "component = core AS in_core")
+    undecided = mixed_buckets(entries, cliques)
+    members = undecided.selectExpr("bucket AS `group`", "id", "component", "component = core AS in_core")
     load = F.lit(1 / hashing.block_vectors)
     findings = materialize(compare_in_tiles(members, contents, load, partial(_exact_links, hashing), FINDING_SCHEMA))
     components = connected_components(findings.select("id", "parent").union(cliques.table))
@@ -129,9 +75,9 @@ def _link_vectors(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
 
 
 def _bucket_entries(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = _Tables(hashing)
+    tables = HashTables(hashing)
     for batch in batches:
-        vectors, ids, scopes = _UnitVectors(batch["vector"]), batch["id"].to_numpy(), batch["scope"].to_numpy()
+        vectors, ids, scopes = UnitVectors(batch["vector"]), batch["id"].to_numpy(), batch["scope"].to_numpy()
         for alike in vectors.by_length(slice(0, len(batch))):
             for rows in np.array_split(alike, 1 + len(alike) // VECTORS_PER_PRODUCT):
                 buckets = tables.buckets(vectors[rows]).view(np.int64) ^ scopes[rows, None]
@@ -146,39 +92,21 @@ def _cliques(entries: DataFrame, contents: Lookup, hashing: StableHashing) -> Lo
     """
     pairs = entries.where((F.col("n_members") >= hashing.crowd) & (F.col("id") != F.col("hub"))).select("id", "hub")
     hubs = contents.table.selectExpr("id AS hub", "vector AS hub_vector", "scope AS hub_scope")
-    pairs = join_lookups(materialize(pairs.distinct()), [contents, Lookup(hubs, "hub", contents.max_rows, contents.payload_bytes)])
+    pairs = join_lookups(materialize(pairs.distinct()), [contents, replace(contents, table=hubs, key="hub")])
     pairs = pairs.where("scope = hub_scope AND size(vector) = size(hub_vector)")
     is_close = F.arrow_udf(_cosines, "DOUBLE")("vector", "hub_vector") > math.sqrt((1 + hashing.min_cosine) / 2) + 1e-9
     choices = materialize(pairs.where(is_close).groupBy("id").agg(F.min("hub").alias("component")))
     return Lookup.computed(choices.join(choices.selectExpr("component AS id").distinct(), "id", "left_anti"), "id")
 
 
-class _UnitVectors:
-    """A column of non-zero vectors of any lengths, scaled to unit length in double precision."""
-
-    def __init__(self, column: pa.Array):
-        self.lengths = column.value_lengths().to_numpy()
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        values = column.flatten().to_numpy().astype(np.float64)
-        # Scaling by the largest component first keeps the squares from overflowing.
-        values /= np.repeat(np.maximum.reduceat(np.abs(values), self.starts), self.lengths)
-        self.values = values / np.repeat(np.sqrt(np.add.reduceat(values * values, self.starts)), self.lengths)
-
-    def by_length(self, rows: slice) -> list[np.ndarray]:
-        return [rows.start + np.flatnonzero(self.lengths[rows] == n) for n in set(self.lengths[rows].tolist())]
-
-    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
-        return self.values[self.starts[rows, None] + np.arange(self.lengths[rows[0]])]
-
-
 def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
-    left, right = _UnitVectors(left), _UnitVectors(right)
+    left, right = UnitVectors(left), UnitVectors(right)
     return pa.array(np.add.reduceat(left.values * right.values, left.starts))
 
 
 def _exact_links(hashing: StableHashing, batch: pa.RecordBatch, tiles: Iterator[Tile]) -> pa.RecordBatch:
     """For each vector with links in a tile: how many rows they lead to, and the smallest id they reach."""
-    tables, vectors = _Tables(hashing), _UnitVectors(batch["vector"])
+    tables, vectors = HashTables(hashing), UnitVectors(batch["vector"])
     ids, cliques, scopes, copies = (batch[name].to_numpy() for name in ("id", "component", "scope", "copies"))
     findings = [np.zeros((3, 0), dtype=np.int64)]
     for tile in tiles:
@@ -195,7 +123,9 @@ def _exact_links(hashing: StableHashing, batch: pa.RecordBatch, tiles: Iterator[
     return pa.record_batch(list(np.ascontiguousarray(np.hstack(findings))), ["id", "parent", "n_links"])
 
 
-def _first_met_in(bucket: int, buckets: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_met_in(
+    bucket: int, buckets: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that share no bucket in an earlier table, so that each link counts once."""
     for table in buckets.T[: np.argmax(buckets[0] == bucket)]:
         if not len(left):

@@ -78,13 +78,15 @@ class LanguageModel:
         scores = self.kernel(texts) @ self.coefficients
         scores[~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)] = -np.inf
         scores = np.column_stack([scores, np.full(len(texts), np.finfo(float).min)])
-        return struct_column(lang=pa.array(self.classes).take(scores.argmax(axis=1)), score=scores.max(axis=1).clip(0, 1))
+        best = pa.array(self.classes).take(scores.argmax(axis=1))
+        return struct_column(lang=best, score=scores.max(axis=1).clip(0, 1))
 
 
 def fit_language_model(documents: DataFrame, settings: KernelSettings = KernelSettings()) -> LanguageModel:
     """Learn from text and lang. Rows without a doc_id, a lang or a letter teach nothing; repeated rows count again."""
     with scratch_scope():
-        sample = stratified_sample(documents.selectExpr("doc_id", "lang AS label"), "doc_id", settings.texts_per_language)
+        labelled = documents.selectExpr("doc_id", "lang AS label")
+        sample = stratified_sample(labelled, "doc_id", settings.texts_per_language)
         texts = rows_of(documents.select("doc_id", "text"), sample).withColumn("text", whole_text("text"))
         texts = materialize(texts).where(F.col("text").rlike(r"\p{L}"))
         languages = sorted(row.label for row in texts.select("label").distinct().collect())

@@ -43,7 +43,8 @@ class Mixture:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.sequence_tokens < 1 or min(self.shares.values(), default=1) <= 0 or sum(self.shares.values()) > 1.000001:
+        shares = self.shares.values()
+        if self.sequence_tokens < 1 or min(shares, default=1) <= 0 or round(sum(shares), 6) > 1:
             raise ValueError(f"Sequences need room, and shares must be positive and add up to at most 1: {self}")
 
 

@@ -67,7 +67,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(listed(F.filter("found", lambda span: span["is_base"])), 256)
-    return found.select("doc_id", *map(count_of, BASE_KINDS), digest.alias("base_sha256"), listed("found").alias("spans"))
+    counts = map(count_of, BASE_KINDS)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("found").alias("spans"))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from tests.support import session_settings
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aab\0é  \t\n\x0b\x1c", max_size=60), min_size=1, max_size=6))
+@given(st.lists(st.text("aab\0é\u00a0 \t\n\x0b\x1c", max_size=60), min_size=1, max_size=6))
 def test_words_are_split_hashed_and_joined_like_plain_python(texts):
     words, expected = Words.of(pa.array(["skipped", *texts])[1:]), [text.encode().split() for text in texts]
     flat = [word for own in expected for word in own]

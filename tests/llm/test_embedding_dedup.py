@@ -19,7 +19,8 @@ def test_the_job_matches_all_pairs_in_sql(spark, sample):
 def test_tight_and_loose_crowds_match_all_pairs(spark, no_broadcast):
     draw = np.random.default_rng(6)
     centres = draw.normal(size=(2, 16))
-    crowds = [centres[which] + noise * draw.normal(size=(n, 16)) for which, noise, n in [(0, 0.03, 150), (0, 0.25, 80), (1, 0.3, 60), (1, 0, 30)]]
+    shapes = [(0, 0.03, 150), (0, 0.25, 80), (1, 0.3, 60), (1, 0, 30)]
+    crowds = [centres[which] + noise * draw.normal(size=(n, 16)) for which, noise, n in shapes]
     vectors = draw.permutation(np.vstack([*crowds, draw.normal(size=(100, 16))]))
     labels = (draw.random(len(vectors)) < 0.1).astype(int)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -15,12 +15,12 @@ from tokenizers import Tokenizer
 
 from tastegrid.llm import queries
 from tastegrid.llm.packing import Mixture, assemble_sequences, pack_documents
-from tastegrid.llm.round_robin import RoundRobin
+from tastegrid.llm.round_robin import UNIT, RoundRobin
 from tastegrid.llm.tokenizing import TextEncoder, standard_encoder
-from tests.llm.support import made_up_words, sorted_rows, table
+from tests.llm.support import made_up_words, table
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "the", "é", "漢", "42", "!", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u2003\x85\x1c", "  ", "'s", "the", "é", "漢", "42", "!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,25 @@ def test_other_kinds_of_tokenizer_encode_whole_texts():
     assert np.frombuffer(ids, "<u2").tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 90), st.integers(1, 40)), min_size=1, max_size=6), st.integers(1, 30))
+def test_the_closed_form_equals_serving_the_queues_turn_by_turn(queues, window):
+    lengths, weights = np.array(queues).T
+    sent, deficits, output = np.zeros_like(lengths), np.zeros_like(lengths), []
+    while (sent < lengths).any():
+        shares = np.cumsum(weights * (sent < lengths))
+        deficits += np.diff(np.round(shares / shares[-1] * window * UNIT), prepend=0).astype(int)
+        for queue, length in enumerate(lengths):
+            while deficits[queue] >= UNIT and sent[queue] < length:
+                output.append(queue)
+                sent[queue], deficits[queue] = sent[queue] + 1, deficits[queue] - UNIT
+    service = RoundRobin.over(lengths, weights, window)
+    for queue in np.flatnonzero(lengths):
+        places = service.places(queue, np.arange(lengths[queue]))
+        assert places.tolist() == np.flatnonzero(np.equal(output, queue)).tolist()
+        assert set(1 + np.flatnonzero(np.diff(places) > 1)) <= set(service.turn_starts(queue, 0, lengths[queue]))
+
+
 def test_the_job_holds_every_id_once_in_full_sequences(spark, sample, sample_rows, plain_ids):
     pieces = queries.sequence_packing(spark, sample.path).collect()
     ids = {row["doc_id"]: np.array([*plain_ids(row["text"]), 0], "<u4") for row in sample_rows("documents")}
@@ -71,7 +90,8 @@ def test_sequences_keep_the_target_mix_until_a_source_runs_dry(spark, encoder, n
     draw, shares = random.Random(9), {"web": 0.5, "books": 0.3, "code": 0.2}
     rows = [(i, " ".join(made_up_words(draw, draw.randint(0, 40))), draw.choice(["web", *shares])) for i in range(300)]
     mixture = Mixture(sequence_tokens=64, shares=shares)
-    pieces, again = (pack_documents(table(spark, rows, SCHEMA).repartition(n), encoder, mixture).collect() for n in (1, 7))
+    docs = table(spark, rows, SCHEMA)
+    pieces, again = (pack_documents(docs.repartition(n), encoder, mixture).collect() for n in (1, 7))
     assert sorted(pieces) == sorted(again)
     n_mixed = min(max(piece.sequence_id for piece in pieces if piece.source == source) for source in shares)
     assert n_mixed > 100

@@ -35,7 +35,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_unchanged(run_
 
     item, clean = prose(20), {doc_id: prose() for doc_id in range(40)} | {40: None, 41: ""}
     toxic = {doc_id: f"{prose()} you grobnik" for doc_id in range(100, 112)}
-    others = {200: clean[0], 201: f"{clean[1]} again", 202: f"{prose()} {item[:30]}#{item[31:]}", 203: "ask jo@example.org now"}
+    others = {200: clean[0], 201: f"{clean[1]} again", 202: f"{prose()} {item[:30]}#{item[31:]}"}
+    others[203] = "ask jo@example.org now"
     pieces = run_on(
         documents=[(i, text, None, [None, "a", "b"][i % 3], None) for i, text in (clean | toxic | others).items()],
         labels=[(doc_id, int(doc_id in toxic)) for doc_id in [*range(30), *range(100, 109)]],
