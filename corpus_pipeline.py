@@ -32,7 +32,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count n_chars anew. Every document stays, and a null text stays null."""
+    """Replace personal data by placeholders, and count n_chars anew. Every document stays; null stays null."""
     redacted = docs.withColumn("text", fit_span_classifier(docs).redacted("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
