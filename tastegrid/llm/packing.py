@@ -1,5 +1,6 @@
 """Packing documents into training sequences that each hold the sources in set proportions."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -10,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.llm.arrays import binary_column, byte_rows, run_bounds
+from tastegrid.llm.arrays import binary_column, bounds_of, byte_rows, run_bounds
 from tastegrid.llm.batches import portions
 from tastegrid.llm.round_robin import RoundRobin
 from tastegrid.llm.tokenizing import TextEncoder
-from tastegrid.operators.joins import Lookup, join_lookups
-from tastegrid.operators.partitioning import shuffle_width
+from tastegrid.operators.frames import summary_table
+from tastegrid.operators.partitioning import deal_out, shuffle_width
 from tastegrid.settings import DEFAULT_SEED
 from tastegrid.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, "
     "sequence_id BIGINT, offset BIGINT, source STRING"
 )
-SEGMENTS_PER_TASK = 8
+SEGMENTS_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -100,24 +101,23 @@ def _line_up(encoded: DataFrame, sources: list[str], n_tokens: list[int], seed:
     """Add each document's `queue`, and as `head` the number of tokens that wait before it there.
 
     A queue is cut into segments by its size, so a dominant source is summed by many tasks. The running
-    sum within a segment starts from the total of the segments before it.
+    sum within a segment starts from the total of the segments before it. There are a few segments per
+    shuffle partition, however large the corpus is, so their totals can be collected and broadcast.
     """
-    per_token = SEGMENTS_PER_TASK * shuffle_width(encoded.sparkSession) / max(1, sum(n_tokens))
-    n_segments = F.lit([1 + int(n * per_token) for n in n_tokens])
-    placed = encoded.withColumns({"queue": _queue_of(sources), "draw": F.xxhash64(F.lit(seed), "doc_id")})
-    share_before = F.shiftrightunsigned("draw", 32) / 2.0**32
-    placed = placed.withColumn("part", F.floor(share_before * n_segments[F.col("queue")]))
-    placed = placed.withColumn("segment", F.col("part") * len(n_tokens) + F.col("queue"))
-
-    def tokens_before(rows: Window) -> Column:
-        return F.sum("doc_tokens").over(rows.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
-
-    segments = placed.groupBy("queue", "segment").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    segments = segments.select("segment", tokens_before(Window.partitionBy("queue").orderBy("segment")).alias("base"))
-    based = join_lookups(placed, [Lookup.computed(segments, "segment")])
-    in_segment = Window.partitionBy("segment").orderBy(F.shiftrightunsigned("draw", 1), "doc_id", "ids", "source")
-    head = F.col("base") + tokens_before(in_segment)
-    return based.select("doc_id", "source", "ids", "queue", "segment", head.alias("head"))
+    spark = encoded.sparkSession
+    n_segments = [1 + n * SEGMENTS_PER_TASK * shuffle_width(spark) // max(1, sum(n_tokens)) for n in n_tokens]
+    queue, draw = F.col("queue"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32)
+    segment = F.lit(bounds_of(n_segments).tolist())[queue] + F.shiftright(draw * F.lit(n_segments)[queue], 32)
+    placed = encoded.withColumn("queue", _queue_of(sources)).withColumn("segment", segment.cast("int"))
+    bases, n_before = [], Counter()
+    for number, owner, n in sorted(placed.groupBy("segment", "queue").sum("doc_tokens").collect()):
+        bases.append((number, n_before[owner]))
+        n_before[owner] += n
+    based = placed.join(F.broadcast(summary_table(spark, bases, "segment INT, base BIGINT")), "segment")
+    in_turn = Window.partitionBy("segment").orderBy(draw, "doc_id", "ids", "source")
+    through = F.sum("doc_tokens").over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+    head = (F.col("base") + through - F.col("doc_tokens")).alias("head")
+    return deal_out(based, "segment", sum(n_segments)).select("doc_id", "source", "ids", "queue", "segment", head)
 
 
 def _queue_of(sources: list[str]) -> Column:
