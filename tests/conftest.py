@@ -50,6 +50,8 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample(request: pytest.FixtureRequest) -> DataSet:
     """The sample tables of the rating service."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return DataSet(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("scale", "sf0.01")))
 
 

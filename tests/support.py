@@ -104,7 +104,7 @@ def assert_same_vectors(components: DataFrame, users: Vectors, items: Vectors) -
 
 def assert_matches_sql(result: DataFrame, data: DataSet, sql: str) -> None:
     expected = data.database.sql(sql)
-    assert result.columns == expected.columns
+    assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     assert_same_rows(result, expected.fetchall())
 
 
@@ -142,6 +142,13 @@ def stop_before_commit(nth: int = 1, under: str = "") -> Iterator[None]:
         yield
 
 
+def _spark_type(duckdb_type: str) -> str:
+    if duckdb_type.endswith("[]"):
+        return f"array<{_spark_type(duckdb_type[:-2])}>"
+    renamed = {"HUGEINT": "bigint", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
+    return renamed.get(duckdb_type, duckdb_type.lower())
+
+
 def _sort_key(row: tuple) -> tuple:
     return (
         [str(value) for value in row if not isinstance(value, float)],
