@@ -5,8 +5,6 @@ Candidates are ordered by id, so the first of several equal scores belongs to th
 by seeker. A picker returns k candidate positions per seeker, and -1 where candidates ran out.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
@@ -40,14 +38,13 @@ def search_tile(vectors: pa.Table, excluded: pa.Table, rank: int, k: int, method
     return _ranked_rows(seeker_ids, candidate_ids[picks], _scores(seekers, candidates, picks), k, method)
 
 
-def search_windows(batches: Iterator[pa.RecordBatch], rank: int, k: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted vectors into windows, and list each vector's nearest others within its window."""
-    for window in _windows(batches, size):
-        ids, first = np.unique(window["id"].to_numpy(), return_index=True)
-        members = directions(to_matrix(window["features"], rank)[first])
-        picks = pick_exact(members, members, _barred(ids, ids, ids, ids), k, DOT)
-        scores = _scores(members, members, picks)
-        yield pa.record_batch({"id": ids, "match_ids": from_matrix(ids[picks]), "scores": from_matrix(scores)})
+def search_window(window: pa.Table, rank: int, k: int) -> pa.Table:
+    """List each vector's nearest others within a window."""
+    ids, vectors = sorted_vectors(window, rank)
+    members = directions(vectors)
+    picks = pick_exact(members, members, _barred(ids, ids, ids, ids), k, DOT)
+    scores = _scores(members, members, picks)
+    return pa.table({"id": ids, "match_ids": from_matrix(ids[picks]), "scores": from_matrix(scores)})
 
 
 def merge_windows(lists: pa.Table, k: int) -> pa.Table:
@@ -61,19 +58,6 @@ def merge_windows(lists: pa.Table, k: int) -> pa.Table:
     return _ranked_rows(ids, match_ids.reshape(len(ids), -1), scores.reshape(len(ids), -1), k, COSINE)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Consecutive runs of `size` rows. The last one takes the remainder too."""
-    pending = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*pending, batch])
-        while len(rows) >= 2 * size:
-            yield rows[:size]
-            rows = rows[size:]
-        pending = rows.to_batches()
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
 def _scores(seekers: np.ndarray, candidates: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """The picks' scores, summed in component order so that a pair scores the same in any task."""
     scores = sum(seekers[:, [j]] * candidates[:, j].take(picks) for j in range(seekers.shape[1]))

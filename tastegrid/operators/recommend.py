@@ -40,11 +40,11 @@ def nearest_neighbours(
     The exact search is quadratic and suits a catalogue. The other takes n log n and suits users.
     """
     table = factors.table.where(has_direction("features"))
+    vectors = factors.with_table(table)
     if exact:
-        vectors = factors.with_table(table)
         lists = search_tiles(vectors, vectors, table.selectExpr("id AS id", "id AS match_id"), k, COSINE)
     else:
-        lists = search_curves(Factors(factors.side, table, factors.rank, table.count()), k, seed)
+        lists = search_curves(vectors, k, seed)
     key = factors.side.key
     return lists.toDF(key, "place", f"similar_{key}", "cosine")
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.curve import place_on_curves
-from tastegrid.kernels.search import merge_windows, search_tile, search_windows
+from tastegrid.kernels.search import merge_windows, search_tile, search_window
 from tastegrid.model import Factors
-from tastegrid.operators.partitioning import numbered_groups, piece_count, shuffle_width, spread
+from tastegrid.operators.partitioning import fan_out, numbered_groups, piece_count, spread, with_place
 from tastegrid.settings import DEFAULT_SEED
 
 MATCH_SCHEMA = "id BIGINT, place INT, match_id BIGINT, score DOUBLE, merit DOUBLE"
@@ -43,13 +43,12 @@ def search_tiles(
     else:
         n_cols = piece_count(spark, candidates.max_rows, MIN_TILE_SIDE, max_tile_side)
 
-    def to_tiles(table: DataFrame, row: Column, col: Column) -> DataFrame:
-        placed = table.withColumn("row", row).withColumn("col", col)
-        return placed.select((F.col("row") * n_cols + F.col("col")).alias("tile"), *table.columns)
+    def to_tiles(table: DataFrame, **columns: Column) -> DataFrame:
+        return table.withColumns(columns).withColumn("tile", F.col("row") * n_cols + F.col("col")).drop("row", "col")
 
-    seeking = to_tiles(seekers.table, _piece("id", n_rows), _every(n_cols)).withColumn("is_seeker", F.lit(True))
-    offered = to_tiles(candidates.table, _every(n_rows), _piece("id", n_cols)).withColumn("is_seeker", F.lit(False))
-    barred = to_tiles(excluded, _piece("id", n_rows), _piece("match_id", n_cols))
+    seeking = to_tiles(fan_out(seekers.table, "col", n_cols, "id"), row=_piece("id", n_rows), is_seeker=F.lit(True))
+    offered = to_tiles(fan_out(candidates.table, "row", n_rows, "id"), col=_piece("id", n_cols), is_seeker=F.lit(False))
+    barred = to_tiles(excluded, row=_piece("id", n_rows), col=_piece("match_id", n_cols))
     matches = (
         numbered_groups(seeking.unionByName(offered), "tile", n_rows * n_cols)
         .cogroup(numbered_groups(barred, "tile", n_rows * n_cols))
@@ -64,23 +63,21 @@ def search_curves(
     """Approximate nearest neighbours by cosine, with the columns of `search_tiles`.
 
     The vectors are sorted along several random space-filling curves, and each is compared only with
-    those in its window of each order. Windows are cut by position, so dense regions and exact copies
-    cannot overfill one. The number of curves grows with the logarithm of the table to keep recall up.
+    those in its window of each order. Windows hold equally many vectors, so dense regions and exact
+    copies cannot overfill one, and the lists do not depend on the cluster. The number of curves grows
+    with the logarithm of the table to keep recall up.
     """
-    spark, rank = vectors.table.sparkSession, vectors.rank
-    n_windows = vectors.max_rows / window_size
-    n_curves = 1 if n_windows < 2 else 2 + math.ceil(0.6 * math.log2(n_windows))
-    n_tasks = max(1, min(shuffle_width(spark), int(n_curves * n_windows / 2)))
-    lists = (
-        spread(vectors.table, "id")
-        .mapInArrow(
-            lambda batches: place_on_curves(batches, rank, n_curves, seed),
-            "id BIGINT, features ARRAY<DOUBLE>, position BINARY",
-        )
-        .repartitionByRange(n_tasks, "position")
-        .sortWithinPartitions("position")
-        .select("id", "features")
-        .mapInArrow(lambda batches: search_windows(batches, rank, k, window_size), LIST_SCHEMA)
+    spark, rank, n_vectors = vectors.table.sparkSession, vectors.rank, max(1, vectors.table.count())
+    n_windows = math.ceil(n_vectors / window_size)
+    n_curves = 3 + math.ceil(0.6 * math.log2(n_windows))
+    on_curves = spread(vectors.table, "id").mapInArrow(
+        lambda batches: place_on_curves(batches, rank, n_curves, seed),
+        "id BIGINT, features ARRAY<DOUBLE>, position BINARY",
+    )
+    window = f"place DIV {n_vectors} * {n_windows} + place % {n_vectors} * {n_windows} DIV {n_vectors}"
+    windows = with_place(on_curves, "position", "place").selectExpr("id", "features", f"int({window}) AS window")
+    lists = numbered_groups(windows, "window", n_curves * n_windows).applyInArrow(
+        lambda members: search_window(members, rank, k), LIST_SCHEMA
     )
     n_pieces = piece_count(spark, vectors.max_rows, MIN_TILE_SIDE, MAX_TILE_SIDE)
     pieces = numbered_groups(lists.withColumn("piece", _piece("id", n_pieces)), "piece", n_pieces)
@@ -95,7 +92,3 @@ def _merge_tiles(matches: DataFrame, k: int) -> DataFrame:
 
 def _piece(id_column: str, n_pieces: int) -> Column:
     return F.pmod(F.hash(id_column), F.lit(n_pieces))
-
-
-def _every(n_pieces: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1)))

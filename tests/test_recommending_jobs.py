@@ -5,15 +5,17 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.kernels.search import COSINE, DOT
 from tastegrid.operators.frames import summary_table
+from tastegrid.operators.partitioning import fan_out
 from tastegrid.operators.recommend import nearest_neighbours
 from tastegrid.operators.search import search_curves, search_tiles
 from tastegrid.plans import recommending
 from tastegrid.sources.store import TableStore
 from tests import brute_force as slow
-from tests.support import assert_same_rows, model_of, rows_of
+from tests.support import assert_same_rows, model_of, rows_of, session_settings
 
 
 def lists_by_seeker(rows):
@@ -110,8 +112,24 @@ def test_no_vectors_give_no_lists(spark, empty, job):
     assert job(spark, empty.path).isEmpty()
 
 
-@pytest.mark.parametrize("method", [DOT, COSINE])
-def test_tiles_do_not_change_the_lists(spark, method):
+def test_no_single_task_writes_all_copies_of_a_catalogue(spark):
+    copies = fan_out(spark.range(0, 20, 1, 1), "tile", 103, "id").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in copies) == [(item, tile) for item in range(20) for tile in range(103)]
+    assert max(np.bincount([row.task for row in copies])) < 0.4 * len(copies)
+
+
+def test_curve_search_does_not_depend_on_the_width_of_the_cluster(spark):
+    vectors = dict(enumerate(np.random.default_rng(6).normal(size=(900, 10)).tolist()))
+    users, results = model_of(spark, vectors, vectors).users, []
+    for width in ("2", "13"):
+        settings = {"spark.sql.shuffle.partitions": width, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(spark, settings):
+            results.append(rows_of(search_curves(users, 10, window_size=64)))
+    assert_same_rows(*results)
+
+
+@pytest.mark.parametrize(("method", "max_tile_side"), [(DOT, 25), (COSINE, 25), (DOT, 8)])
+def test_tiles_do_not_change_the_lists(spark, method, max_tile_side):
     # Many exact copies, whose products are not exact in binary: they must still tie across tiles.
     kinds = np.random.default_rng(4).normal(size=(12, 7))
     vectors = {key: kinds[key % 12].tolist() for key in range(1, 91)}
@@ -120,7 +138,7 @@ def test_tiles_do_not_change_the_lists(spark, method):
     pairs = summary_table(spark, excluded, "id BIGINT, match_id BIGINT")
     compared, decimals = (slow.directions(vectors), 9) if method == COSINE else (vectors, None)
     expected = slow.top_lists(compared, compared, excluded, decimals=decimals)
-    assert_same_rows(search_tiles(factors, factors, pairs, 10, method, max_tile_side=25), expected)
+    assert_same_rows(search_tiles(factors, factors, pairs, 10, method, max_tile_side), expected)
 
 
 def test_curve_search_holds_up_with_many_windows_and_a_third_of_copies(spark):
