@@ -52,7 +52,7 @@ def unpack(packed: bytes) -> list[np.ndarray]:
 def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows of side and `vectors`, the packed ids and matrix, into rows of side, id and features."""
     for row in each_row(batches):
-        ids, vectors = unpack(row["vectors"])
+        ids, vectors, *_ = unpack(row["vectors"])
         side = pa.repeat(row["side"], len(ids))
         yield pa.record_batch({"side": side, "id": ids, "features": from_matrix(vectors)})
 

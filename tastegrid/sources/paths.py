@@ -32,6 +32,10 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The existing paths that this one stands for as a pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -60,3 +64,10 @@ class HadoopPath:
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def input_stamp(spark: SparkSession, path: str) -> dict[str, str | int | None]:
+    """What tells a file or folder from another, and from an earlier state of itself. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    totals = files.selectExpr("sum(length) AS n_bytes", "bit_xor(xxhash64(path, length, modificationTime)) AS listing")
+    return {"path": path, **totals.first().asDict()}

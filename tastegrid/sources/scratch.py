@@ -1,13 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import BinaryType
 
 from tastegrid.errors import StoreError
@@ -21,15 +20,17 @@ _scoped_folders: ContextVar[list[HadoopPath] | None] = ContextVar("scoped_folder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, or else Hadoop's temporary folder on the default file system.
+
+    A cluster whose default file system is each machine's own disk has to name one.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        hadoop = context._jsc.hadoopConfiguration()
+        if hadoop.get("fs.defaultFS").startswith("file:") and context.master.partition("[")[0] != "local":
             raise StoreError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="tastegrid-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        root = hadoop.get("hadoop.tmp.dir")
     return root
 
 
@@ -97,6 +98,29 @@ class RollingTable:
         return saved
 
 
+class GrowingTable:
+    """A scratch table for handing rows to later steps of a loop, each of which reads only its own partitions."""
+
+    def __init__(self, spark: SparkSession, schema: str, *partition_by: str):
+        self._spark, self._schema, self._partition_by = spark, schema, partition_by
+        self._folder = scratch_folder(spark)
+
+    def append(self, rows: DataFrame) -> None:
+        _writer(rows, self._partition_by).mode("append").parquet(str(self._folder))
+
+    def read(self, **partition: int | str) -> DataFrame:
+        """The rows with these values of all partition columns, without those columns. `*` stands for any value."""
+        folders = self._path(partition).matches()
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def remove(self, **partition: int) -> None:
+        """Drop the rows with these values of the leading partition columns."""
+        self._path(partition).remove()
+
+    def _path(self, partition: dict[str, int | str]) -> HadoopPath:
+        return self._folder / "/".join(f"{name}={partition[name]}" for name in self._partition_by[: len(partition)])
+
+
 def _remove_later(folder: HadoopPath) -> None:
     in_scope = _scoped_folders.get()
     if in_scope is None:
@@ -109,6 +133,10 @@ def _write_and_read(
     spark: SparkSession, table: DataFrame, folder: HadoopPath, partition_by: tuple[str, ...]
 ) -> DataFrame:
     path = f"{folder}/table"
-    is_packed = any(isinstance(field.dataType, BinaryType) for field in table.schema)
-    table.write.options(**(PACKED_ROW_OPTIONS if is_packed else {})).partitionBy(*partition_by).parquet(path)
+    _writer(table, partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def _writer(table: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
+    is_packed = any(isinstance(field.dataType, BinaryType) for field in table.schema)
+    return table.write.options(**(PACKED_ROW_OPTIONS if is_packed else {})).partitionBy(*partition_by)

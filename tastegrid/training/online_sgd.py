@@ -1,19 +1,20 @@
 """One gradient step per rating event, in the order of receipt.
 
 Unlike matrix order, the order of receipt links users and items into a single chain of steps that no
-grid can cut. Spark sorts the events, cuts them into slices of bounded size and joins each slice to
-just the vectors it needs; the slices then run one after another.
+grid can cut. Spark sorts the events and cuts them into slices of bounded size, which then run one
+after another. Each vector is handed straight to the next slice that needs it, so a slice reads and
+writes only its own.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.events import apply_slice
 from tastegrid.model import PAIR, VECTOR_SCHEMA, side_ids
 from tastegrid.settings import SgdSettings
-from tastegrid.sources.scratch import RollingTable, materialize
+from tastegrid.sources.scratch import GrowingTable, materialize
 from tastegrid.training.checks import require_finite
 
 MAX_SLICE_EVENTS = 250_000
@@ -27,26 +28,24 @@ def apply_events(
     settings: SgdSettings = SgdSettings(),
     max_slice_events: int = MAX_SLICE_EVENTS,
 ) -> DataFrame:
-    """Return `vectors` (side, id, features) after the events. It must cover every id in them."""
-    rank, step, state = settings.rank, settings.step, RollingTable()
-    for number, due in enumerate(_slices(events.select(*PAIR, "rating", *EVENT_ORDER), max_slice_events)):
-        ids = due.select(side_ids()).distinct()
-        needed = vectors.join(ids, VECTOR_KEY, "left_semi").withColumn("slice", F.lit(number))
+    """Return the vectors (side, id, features) of the events' ids after the events. `vectors` must cover them."""
+    rank, step, n_slices = settings.rank, settings.step, math.ceil(events.count() / max_slice_events)
+    ranged = events.select(*PAIR, "rating", *EVENT_ORDER).repartitionByRange(max(1, n_slices), *EVENT_ORDER)
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slice")
+    in_turn = Window.partitionBy(*VECTOR_KEY).orderBy("slice")
+    stops = sliced.select("slice", side_ids()).distinct()
+    stops = stops.withColumns({"due": F.lead("slice", 1, n_slices).over(in_turn), "turn": F.row_number().over(in_turn)})
+    stops = materialize(stops, "slice")
+    waiting = GrowingTable(events.sparkSession, VECTOR_SCHEMA, "due")
+    waiting.append(vectors.join(stops.where("turn = 1").selectExpr(*VECTOR_KEY, "slice AS due"), VECTOR_KEY))
+    for number in range(n_slices):
+        in_slice = F.col("slice") == number
         moved = (
-            needed.groupBy("slice")
-            .cogroup(due.groupBy("slice"))
+            waiting.read(due=number)
+            .withColumn("slice", F.lit(number))
+            .groupBy("slice")
+            .cogroup(sliced.where(in_slice).groupBy("slice"))
             .applyInArrow(lambda held, todo: apply_slice(held, todo, rank, step), VECTOR_SCHEMA)
         )
-        vectors = state.save(vectors.join(ids, VECTOR_KEY, "left_anti").unionByName(moved))
-    return require_finite(vectors, rank, "during online training")
-
-
-def _slices(events: DataFrame, max_slice_events: int) -> list[DataFrame]:
-    """Consecutive runs of the events, each with its number as `slice`."""
-    n_slices = math.ceil(events.count() / max_slice_events)
-    if n_slices > 1:
-        ranged = events.repartitionByRange(n_slices, *EVENT_ORDER)
-        numbered = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slice")
-    else:
-        numbered = events.withColumn("slice", F.lit(0))
-    return [numbered.where(F.col("slice") == number) for number in range(n_slices)]
+        waiting.append(moved.join(stops.where(in_slice).select(*VECTOR_KEY, "due"), VECTOR_KEY))
+    return require_finite(waiting.read(due=n_slices), rank, "during online training")
