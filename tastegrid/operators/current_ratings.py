@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tastegrid.model import PAIR
 from tastegrid.sources.keyed_table import KeyedTable
+from tastegrid.sources.scratch import materialize
 from tastegrid.sources.store import TableStore
 
+PRECEDENCE = ("rated_at", "event_id", "rating")
+
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:
     """Keep the latest row of each pair. Rows of the history have a null `event_id`.
@@ -14,16 +17,23 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
     At equal times the larger event_id wins, then the larger rating. Null sorts first, so an undated
     row is the oldest and an event beats the history. Seeing a row twice changes nothing.
     """
-    winners = rows.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "event_id", "rating")).alias("latest"))
+    winners = rows.groupBy(*PAIR).agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
     return winners.select(*PAIR, "latest.rating", "latest.rated_at", "latest.event_id")
 
 
 def current_ratings_table(store: TableStore, history: DataFrame) -> KeyedTable:
-    """Open the store's table of current ratings, writing it from `history` the first time.
-
-    Every merge rewrites the table, so its folder is plain Parquet with one row per pair.
-    """
-    table = KeyedTable(store, "current_ratings", PAIR, latest_per_pair, max_pending=0)
+    """Open the store's table of current ratings, writing it from `history` the first time."""
+    table = KeyedTable(store, "current_ratings", PAIR, latest_per_pair, changes_win=True)
     if not table.exists():
         table.merge(history.withColumn("event_id", F.lit(None).cast("long")))
     return table
+
+
+def merge_events(table: KeyedTable, events: DataFrame) -> None:
+    """Write those events that become their pair's current rating. Nothing else is written."""
+    latest = materialize(latest_per_pair(events))
+    stored = table.read_keys(latest.select(*PAIR)).select(*PAIR, F.struct(*PRECEDENCE).alias("stored"))
+    is_newer = F.col("stored").isNull() | (F.struct(*PRECEDENCE) > F.col("stored"))
+    winners = materialize(latest.join(stored, list(PAIR), "left").where(is_newer).drop("stored"))
+    if not winners.isEmpty():
+        table.merge(winners)

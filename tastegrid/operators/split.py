@@ -27,11 +27,16 @@ def is_test() -> Column:
     return F.col("split") == TEST
 
 
+def split_draw(seed: int) -> Column:
+    """A pair's number in [0, 1), which decides on which side of any random split it falls."""
+    return uniform_draw("split", seed, *PAIR)
+
+
 def with_random_split(
     ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add `split`, without a shuffle. Repeats of a pair fall together, so no test pair is trained on."""
-    return _with_split(ratings, uniform_draw("split", seed, *PAIR) < train_share)
+    return _with_split(ratings, split_draw(seed) < train_share)
 
 
 def training_rows(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -46,7 +51,7 @@ def held_out_rows(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: in
 
 def with_fold(ratings: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a cross-validation `fold`, from 0. Repeats of a pair fall together."""
-    return ratings.withColumn("fold", F.floor(n_folds * uniform_draw("split", seed, *PAIR)).cast("int"))
+    return ratings.withColumn("fold", F.floor(n_folds * split_draw(seed)).cast("int"))
 
 
 def with_time_split(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of input tables.
 
 Each is a function of a session and that folder, and returns a DataFrame. Jobs that save something
-also take an `output_dir`; without it they write to a new folder under `spark.checkpoint.dir`.
+also take an `output_dir`; without it they write to a new folder under `spark.checkpoint.dir`. Jobs
+that start from the raw lines also take a `rating_file`, a text file or folder to read in their place.
 """
 
 from tastegrid.plans import (
@@ -11,6 +12,7 @@ from tastegrid.plans import (
     exploring,
     gradient,
     least_squares,
+    lifecycle,
     loading,
     recommending,
     report,
@@ -25,6 +27,7 @@ __all__ = [
     "exploring",
     "gradient",
     "least_squares",
+    "lifecycle",
     "loading",
     "recommending",
     "report",

@@ -5,21 +5,25 @@ checkpoint between them. Each function returns the job's table after the last de
 starts from nothing, so `output_dir` must be new.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.errors import StoreError
 from tastegrid.functions.ratings import epoch_micros
-from tastegrid.model import explode_components
+from tastegrid.model import SIDES, explode_components, stack_sides
 from tastegrid.operators.matrix import coordinates
 from tastegrid.plans.registry import job
+from tastegrid.settings import AlsSettings
+from tastegrid.sources.models import factor_table
 from tastegrid.sources.paths import HadoopPath
 from tastegrid.sources.rating_files import parse_lines, valid_rows
 from tastegrid.sources.scratch import new_folder
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
 from tastegrid.streaming import learning, loading, monitoring, serving
-from tastegrid.streaming.replay import Replay, run_to_end
+from tastegrid.streaming.replay import Replay, delivery_cuts, run_to_end
 from tastegrid.streaming.sinks import append_to_folder, read_appended
 
 ARRIVAL_TIMES = {"rating_events": "received_at", "score_requests": "requested_at", "served_predictions": "served_at"}
@@ -38,7 +42,7 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_matrix_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sparse matrix current by adding each rating event to its cell."""
     tables, store = _open(spark, data_dir, output_dir)
-    events = _replay(tables, "rating_events")
+    (events,) = _replays(tables, "rating_events")
     run_to_end([events], loading.add_to_cells(events.stream, tables.ratings(), store))
     return coordinates(loading.cell_table(store).read())
 
@@ -47,7 +51,7 @@ def stream_matrix_cells(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_ratings_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep exact counts, matrix dimensions and density of the rating events up to date."""
     tables, store = _open(spark, data_dir, output_dir)
-    events = _replay(tables, "rating_events")
+    (events,) = _replays(tables, "rating_events")
     run_to_end([events], monitoring.track_profile(events.stream, store))
     return store.read("profile")
 
@@ -56,7 +60,7 @@ def stream_ratings_profile(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_daily_mse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the stored model's error and coverage day by day, to see when it needs retraining."""
     tables, store = _open(spark, data_dir, output_dir)
-    events = _replay(tables, "rating_events")
+    (events,) = _replays(tables, "rating_events")
     run_to_end([events], monitoring.track_daily_error(events.stream, tables.model(), store))
     return store.read("daily_error").drop("sse")
 
@@ -65,8 +69,9 @@ def stream_daily_mse(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_prediction_feedback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair each rating event with the predictions shown for its user and movie in the day before it."""
     tables, folder = Tables(spark, data_dir), _unused_folder(spark, output_dir)
-    events, shown = _replay(tables, "rating_events"), _replay(tables, "served_predictions")
-    matches = monitoring.match_feedback(events.stream, shown.stream)
+    events, shown = _replays(tables, "rating_events", "served_predictions")
+    n_salts = monitoring.salts_for(tables.raw("served_predictions"))
+    matches = monitoring.match_feedback(events.stream, shown.stream, n_salts)
     run_to_end([events, shown], append_to_folder(matches, folder))
     return read_appended(matches, folder)
 
@@ -75,7 +80,7 @@ def stream_prediction_feedback(spark: SparkSession, data_dir: str, output_dir: s
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score requests with the stored model as they arrive, dropping unknown users and movies."""
     tables, store = _open(spark, data_dir, output_dir)
-    requests = _replay(tables, "score_requests")
+    (requests,) = _replays(tables, "score_requests")
     run_to_end([requests], serving.score_with_fixed_model(requests.stream, tables.model(), store))
     return store.read("predictions")
 
@@ -84,7 +89,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give users unknown to the stored model a vector at their first rating, and refine it with each."""
     tables, store = _open(spark, data_dir, output_dir)
-    events = _replay(tables, "rating_events")
+    (events,) = _replays(tables, "rating_events")
     run_to_end([events], learning.fold_in_new_users(events.stream, tables.model(), store))
     users = learning.new_user_table(store).read()
     return explode_components(users.selectExpr("id AS user_id", "features", "n_ratings AS n_events"))
@@ -94,25 +99,33 @@ def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_online_sgd(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep training the stored model with one gradient step per event; return the vectors it moved."""
     tables, store = _open(spark, data_dir, output_dir)
-    events = _replay(tables, "rating_events")
+    (events,) = _replays(tables, "rating_events")
     run_to_end([events], learning.train_online(events.stream, tables.model(), store))
-    return explode_components(learning.online_vector_table(store).read().drop("batch_id"))
+    vectors = stack_sides(*(factor_table(store, side).read() for side in SIDES))
+    return explode_components(vectors.where("revision IS NOT NULL").drop("revision"))
 
 
 @job
-def stream_als_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Retrain ALS as rating events arrive, and answer each request with the newest model so far.
-
-    Returns every request with its status, its prediction and the `model_version` that answered. The
-    stores `model` and `answers` are written under `output_dir`.
+def stream_als_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = AlsSettings(),
+    period: timedelta = learning.RETRAINING_PERIOD,
+) -> DataFrame:
+    """Retrain ALS periodically as rating events arrive, and answer each request with the newest model so far.
+
+    Returns every request with its status, its prediction and the `model_version` that answered, which
+    has seen no event received after the request. The stores `model` and `answers` are written under
+    `output_dir`.
     """
     tables, folder = Tables(spark, data_dir), _unused_folder(spark, output_dir)
     models, answers = TableStore(spark, f"{folder}/model"), TableStore(spark, f"{folder}/answers")
-    events, requests = _replay(tables, "rating_events"), _replay(tables, "score_requests")
+    events, requests = _replays(tables, "rating_events", "score_requests")
     run_to_end(
         [events, requests],
         serving.score_with_latest_model(requests.stream, models.root, answers),
-        learning.retrain_periodically(events.stream, tables.ratings(), models),
+        learning.retrain_periodically(events.stream, tables.ratings(), models, settings, period),
     )
     return answers.read("predictions")
 
@@ -127,5 +140,8 @@ def _unused_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def _replay(tables: Tables, name: str) -> Replay:
-    return Replay(tables.raw(name), epoch_micros(ARRIVAL_TIMES[name]))
+def _replays(tables: Tables, *names: str) -> list[Replay]:
+    """The tables as streams whose deliveries end at the same times."""
+    arrivals = {name: epoch_micros(ARRIVAL_TIMES[name]) for name in names}
+    cuts = delivery_cuts(*(tables.raw(name).select(arrival) for name, arrival in arrivals.items()))
+    return [Replay(tables.raw(name), arrival, cuts=cuts) for name, arrival in arrivals.items()]

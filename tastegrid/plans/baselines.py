@@ -7,26 +7,37 @@ from tastegrid.operators.baselines import mean_predictor_errors, untrained_error
 from tastegrid.operators.scoring import first_rows, predict_untrained
 from tastegrid.operators.split import held_out_rows, with_random_split
 from tastegrid.plans.registry import job
-from tastegrid.settings import BASELINE_RANK
+from tastegrid.settings import BASELINE_RANK, DEFAULT_SEED, TRAIN_SHARE
 from tastegrid.sources.tables import Tables
 
 PREVIEW_ROWS = 10
 
 
 @job
-def random_baseline_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_baseline_mse(
+    spark: SparkSession,
+    data_dir: str,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+    rating_file: str | None = None,
+) -> DataFrame:
     """Split the rating file, and measure random vectors of rank 20 on its test rows."""
-    return untrained_error(with_random_split(Tables(spark, data_dir).rating_file().ratings))
+    ratings = Tables(spark, data_dir).rating_file(rating_file).ratings
+    return untrained_error(with_random_split(ratings, train_share, seed), seed=seed)
 
 
 @job
-def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_preview(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Show the random vectors' predictions for the first ten test rows, as a quick check."""
-    test = held_out_rows(Tables(spark, data_dir).ratings()).select(*PAIR)
-    return predict_untrained(first_rows(test, PREVIEW_ROWS), BASELINE_RANK)
+    test = held_out_rows(Tables(spark, data_dir).ratings(), train_share, seed).select(*PAIR)
+    return predict_untrained(first_rows(test, PREVIEW_ROWS), BASELINE_RANK, seed)
 
 
 @job
-def mean_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_baselines(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Measure how well the global, user and movie means predict the test ratings."""
-    return mean_predictor_errors(with_random_split(Tables(spark, data_dir).ratings()))
+    return mean_predictor_errors(with_random_split(Tables(spark, data_dir).ratings(), train_share, seed))

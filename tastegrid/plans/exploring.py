@@ -8,7 +8,7 @@ from tastegrid.operators import matrix, profile
 from tastegrid.operators.frames import union_all
 from tastegrid.operators.split import TEST, TRAIN, coverage, training_rows, with_random_split
 from tastegrid.plans.registry import job
-from tastegrid.settings import BASELINE_RANK, DEFAULT_SEED
+from tastegrid.settings import BASELINE_RANK, DEFAULT_SEED, TRAIN_SHARE
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
 
@@ -39,12 +39,19 @@ def repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ratings_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
-    """Split the ratings 70/30, repeatably, and publish the sets as the tables `train` and `test`."""
-    rows = with_random_split(Tables(spark, data_dir).ratings().select(*PAIR, "rating"), seed=seed)
-    store = TableStore(spark, output_dir)
-    store.commit(replace={name: rows.where(F.col("split") == name) for name in (TRAIN, TEST)})
+    """Split the ratings, 70/30 by default and repeatably, and publish the sets as the tables `train` and `test`."""
+    tables, store = Tables(spark, data_dir), TableStore(spark, output_dir)
+    source = {"ratings": tables.stamp("ratings"), "train_share": train_share, "seed": seed}
+    if store.properties.get("split_of") != source:
+        rows = with_random_split(tables.ratings().select(*PAIR, "rating"), train_share, seed)
+        sets = {name: rows.where(F.col("split") == name) for name in (TRAIN, TEST)}
+        store.commit(replace=sets, properties={"split_of": source})
     return union_all(store.read(name) for name in (TRAIN, TEST))
 
 

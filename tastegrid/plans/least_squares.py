@@ -40,9 +40,11 @@ def als_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings =
 
 
 @job
-def als_train_evaluate(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def als_train_evaluate(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings(), rating_file: str | None = None
+) -> DataFrame:
     """Train ALS on the whole rating file, and report its error on those ratings, matched by pair."""
-    ratings = Tables(spark, data_dir).rating_file().ratings
+    ratings = Tables(spark, data_dir).rating_file(rating_file).ratings
     return self_matched_error(predict_known(ratings, train_als(ratings, settings)))
 
 
@@ -110,7 +112,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables, store = Tables(spark, data_dir), TableStore(spark, output_dir)
     users, items = tables.model()
     if USER.table_name not in store:
-        store.publish(USER.table_name, users.table)
+        store.publish(USER.table_name, users.table.withColumn("outcome", F.lit("kept")))
     refitted = refit_active_users(tables.ratings(), tables.events(), items)
     current = store.publish(USER.table_name, upsert_vectors(store.read(USER.table_name), refitted))
     return explode_components(current.withColumnRenamed("id", USER.key))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.errors import InvalidLinesError
 from tastegrid.functions.ratings import is_usable
-from tastegrid.operators.current_ratings import current_ratings_table
+from tastegrid.operators.current_ratings import current_ratings_table, merge_events
 from tastegrid.operators.frames import summary_table
 from tastegrid.operators.profile import rating_profile
 from tastegrid.plans.registry import job
@@ -17,23 +17,30 @@ log = logging.getLogger(__name__)
 
 
 @job
-def ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rating_file: str | None = None
+) -> DataFrame:
     """Load the rating file into a typed table, and set its invalid lines aside with a reason.
 
-    Publishes `ratings` and `quarantine`, replacing those of an earlier run, and returns the first.
+    Publishes `ratings` and `quarantine`, replacing those of an earlier run, and returns the first. A
+    file that has not changed since that run is not written again.
     """
-    store = TableStore(spark, output_dir)
-    Tables(spark, data_dir).rating_file().publish(store)
+    tables, store = Tables(spark, data_dir), TableStore(spark, output_dir)
+    stamp = tables.stamp("rating_lines", rating_file)
+    if store.properties.get("loaded_from") != stamp:
+        tables.rating_file(rating_file).publish(store, stamp=stamp)
     return store.read("ratings")
 
 
 @job
-def ratings_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_file_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rating_file: str | None = None
+) -> DataFrame:
     """Count the rating file's lines by verdict, and load it only if all are valid.
 
     A refusal is logged and kept as the output's property `refusal`; the counts are returned either way.
     """
-    store, rating_file = TableStore(spark, output_dir), Tables(spark, data_dir).rating_file()
+    store, rating_file = TableStore(spark, output_dir), Tables(spark, data_dir).rating_file(rating_file)
     try:
         rating_file.publish(store, strict=True)
         refusal = None
@@ -45,9 +52,9 @@ def ratings_file_validation(spark: SparkSession, data_dir: str, output_dir: str
 
 
 @job
-def ratings_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_file_profile(spark: SparkSession, data_dir: str, rating_file: str | None = None) -> DataFrame:
     """Report the rating file's valid lines, users, movies, matrix dimensions and density."""
-    return rating_profile(Tables(spark, data_dir).rating_file().ratings)
+    return rating_profile(Tables(spark, data_dir).rating_file(rating_file).ratings)
 
 
 @job
@@ -55,9 +62,9 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the rating events into the table of each pair's current rating, and return that table.
 
     The first run writes the table from the rating history. A late event never replaces a newer
-    rating, and merging the same events again changes nothing.
+    rating. Only the rows that change are written, so merging the same events again writes nothing.
     """
     tables = Tables(spark, data_dir)
     current = current_ratings_table(TableStore(spark, output_dir), tables.ratings())
-    current.merge(tables.raw("rating_events").where(is_usable()))
+    merge_events(current, tables.raw("rating_events").where(is_usable()))
     return current.read()

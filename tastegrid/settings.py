@@ -25,19 +25,27 @@ class AlsSettings:
 
 @dataclass(frozen=True)
 class SgdSettings:
-    """Per-rating gradient steps of a fixed size. The seed picks the starting vectors."""
+    """Per-rating gradient steps of a fixed size. The seed picks the starting vectors and the training rows."""
 
     rank: int = DEFAULT_RANK
     epochs: int = 10
     step_size: float = 0.001
     penalty_weight: float = 0.05
     seed: int = DEFAULT_SEED
+    train_share: float = TRAIN_SHARE
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.epochs < 1 or self.step_size <= 0:
             raise ValueError(f"Rank, epochs and step size must be positive: {self}")
         if self.penalty_weight < 0:
             raise ValueError(f"The penalty weight must not be negative: {self}")
+        if not 0 < self.train_share <= 1:
+            raise ValueError(f"The training share must be above 0 and at most 1: {self}")
+
+    @property
+    def split(self) -> tuple[float, int]:
+        """Training share and seed, as the random split takes them."""
+        return self.train_share, self.seed
 
     @property
     def step(self) -> tuple[float, float]:

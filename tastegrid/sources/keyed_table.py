@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.sources.store import TableStore
 
@@ -15,7 +16,8 @@ class KeyedTable:
 
     `combine` reduces rows with the same key to one, by adding them up or by picking the latest. It
     must give the same result however the rows are batched. A merge writes only the changes, so its
-    cost follows the batch and not the table. After `max_pending` merges the base is rewritten.
+    cost follows the batch and not the table. After `max_pending` merges the base is rewritten. If
+    `changes_win`, a change always replaces the base's row, and reading passes over the base only once.
     """
 
     store: TableStore
@@ -23,6 +25,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     combine: Callable[[DataFrame], DataFrame]
     max_pending: int = 32
+    changes_win: bool = False
 
     def exists(self) -> bool:
         return self.name in self.store
@@ -37,11 +40,7 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         """Insert new keys and update known ones, in one commit together with `properties`."""
-        changes = self.combine(changes)
-        if self.exists() and len(self.store.folders(self.name)) > self.max_pending:
-            self.store.commit(replace={self.name: self._current(changes)}, properties=properties)
-        else:
-            self.store.commit(append={self.name: changes}, properties=properties)
+        merge_together({self: changes}, properties)
 
     def _current(self, changes: DataFrame | None) -> DataFrame:
         """Combine only the changed keys, so that a small change does not shuffle a large base."""
@@ -54,5 +53,34 @@ class KeyedTable:
             return base
         keys = list(self.keys)
         changed = changes.select(*keys)
-        merged = self.combine(base.join(changed, keys, "left_semi").unionByName(changes))
-        return base.join(changed, keys, "left_anti").unionByName(merged)
+        if not self.changes_win:
+            changes = base.join(changed, keys, "left_semi").unionByName(changes)
+        return base.join(changed, keys, "left_anti").unionByName(self.combine(changes))
+
+
+def merge_together(changes: Mapping[KeyedTable, DataFrame], properties: Mapping[str, Any] | None = None) -> None:
+    """Merge into several tables of one store, in one commit together with `properties`."""
+    rewritten, appended = {}, {}
+    for table, rows in changes.items():
+        if table.exists() and len(table.store.folders(table.name)) > table.max_pending:
+            rewritten[table.name] = table._current(table.combine(rows))
+        else:
+            appended[table.name] = table.combine(rows)
+    (store,) = {table.store for table in changes}
+    store.commit(rewritten, appended, properties)
+
+
+def last_write_wins(store: TableStore, name: str, *keys: str) -> KeyedTable:
+    """A table in which a row replaces those with a lower `revision`, or none."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        latest = F.max_by(values, F.coalesce("revision", F.lit(-1))).alias("latest")
+        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+
+    return KeyedTable(store, name, keys, combine, changes_win=True)
+
+
+def revised(rows: DataFrame, store: TableStore) -> DataFrame:
+    """Add a `revision` that is higher than any in the store."""
+    return rows.withColumn("revision", F.lit(store.version).cast("long"))

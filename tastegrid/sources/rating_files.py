@@ -107,13 +107,16 @@ class RatingFile:
     def n_skipped(self) -> int:
         return sum(self.verdicts.values()) - self.n_valid
 
-    def publish(self, store: TableStore, strict: bool = False) -> None:
-        """Replace the store's `ratings` and `quarantine`. If `strict`, any invalid line refuses that."""
+    def publish(self, store: TableStore, strict: bool = False, stamp: dict | None = None) -> None:
+        """Replace the store's `ratings` and `quarantine`. If `strict`, any invalid line refuses that.
+
+        `stamp` is kept as the property `loaded_from`, by which a later load can recognise its input.
+        """
         if strict and self.n_skipped:
             raise InvalidLinesError(f"Load refused. {self._complaint()}")
         store.commit(
             replace={"ratings": self.ratings, "quarantine": invalid_lines(self.parsed)},
-            properties={"n_valid_lines": self.n_valid, "n_skipped_lines": self.n_skipped},
+            properties={"n_valid_lines": self.n_valid, "n_skipped_lines": self.n_skipped, "loaded_from": stamp},
         )
 
     def _complaint(self) -> str:

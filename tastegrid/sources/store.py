@@ -3,15 +3,17 @@
 Overwriting a folder loses the old table before the new one exists. Here each write goes to a new
 folder instead, and a small manifest, written last, names the folders that are current:
 
-    <root>/user_factors/00000002-5f0c1e9a/part-*.parquet
+    <root>/user_factors/commit=00000002-5f0c1e9a/part-*.parquet
     <root>/_manifests/00000002.json
 
 A job that stops midway leaves no manifest, so readers keep seeing the earlier tables, whole.
-There is one writer at a time. Nothing is ever deleted; see `TableStore.superseded_folders`.
+There is one writer at a time. It removes only what it wrote itself, once that has been out of use for
+`KEPT_VERSIONS` commits. What earlier runs left is listed by `TableStore.superseded_folders`.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Mapping
 from typing import Any
 
@@ -23,23 +25,28 @@ from tastegrid.session import map_concurrently
 from tastegrid.sources.paths import HadoopPath
 from tastegrid.sources.scratch import new_folder
 
+KEPT_VERSIONS = 8
+
 
 class TableStore:
     """Named tables and JSON properties under one folder, as of the latest manifest."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the store at `root`, or a new one in the shared folder."""
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+        """Open the store at `root`, or a new one in the shared folder. A `version` opens it as it was then."""
         self.spark = spark
         self.root = root or new_folder(spark, "output")
         self._manifests = HadoopPath(spark, f"{self.root}/_manifests")
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
-        self.refresh()
+        self._own_folders: set[str] = set()
+        self._own_commits: deque[tuple[HadoopPath, set[str]]] = deque()
+        self.refresh(version)
 
-    def refresh(self) -> None:
-        """Catch up with what another job has published since."""
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        if published:
-            self._manifest = json.loads((self._manifests / published[-1]).read_text())
+    def refresh(self, version: int | None = None) -> None:
+        """Catch up with what another job has published since, or go to a given version."""
+        if version := version or self._latest_version():
+            if not self._manifest_path(version).exists():
+                raise StoreError(f"{self.root} does not hold version {version}.")
+            self._manifest = json.loads(self._manifest_path(version).read_text())
 
     @property
     def version(self) -> int:
@@ -71,23 +78,20 @@ class TableStore:
         """Replace some tables, add rows to others and set properties: all of it, or none."""
         append = append or {}
         written = {**(replace or {}), **append}
-        version = self.version + 1
-        folder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
-        map_concurrently(
-            self.spark, lambda name: written[name].write.parquet(f"{self.root}/{name}/{folder}"), written
-        )
+        folder = f"commit={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        paths = {name: f"{self.root}/{name}/{folder}" for name in written}
+        map_concurrently(self.spark, lambda name: written[name].write.parquet(paths[name]), written)
+        self._own_folders.update(paths.values())
         tables = dict(self._manifest["tables"])
         for name, table in written.items():
             kept = tables[name]["folders"] if name in append and name in tables else []
             tables[name] = {"schema": table.schema.jsonValue(), "folders": [*kept, folder]}
-        manifest = {"version": version, "tables": tables, "properties": {**self.properties, **(properties or {})}}
-        draft = self._manifests / f"{folder}.draft"
-        draft.write_text(json.dumps(manifest))
-        try:
-            draft.rename(self._manifests / f"{version:08d}.json")
-        except FileExistsError as error:
-            raise StoreError(f"Another job has written to {self.root} in the meantime.") from error
-        self._manifest = manifest
+        self._put_live(tables, {**self.properties, **(properties or {})})
+
+    def restore(self, version: int) -> None:
+        """Commit the tables and properties of an earlier version again. No data is copied."""
+        earlier = TableStore(self.spark, self.root, version)
+        self._put_live(earlier._manifest["tables"], earlier.properties)
 
     def publish(self, name: str, table: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
@@ -113,6 +117,31 @@ class TableStore:
             if folder not in entry["folders"]
         ]
 
+    def _put_live(self, tables: Mapping[str, Any], properties: Mapping[str, Any]) -> None:
+        manifest = {"version": self.version + 1, "tables": tables, "properties": properties}
+        draft, path = self._manifests / f"{uuid.uuid4().hex}.draft", self._manifest_path(self.version + 1)
+        overtaken = StoreError(f"Another job has written to {self.root} in the meantime.")
+        if self._latest_version() != self.version:
+            raise overtaken
+        draft.write_text(json.dumps(manifest))
+        try:
+            draft.rename(path)
+        except FileExistsError as error:
+            raise overtaken from error
+        self._manifest = manifest
+        self._own_commits.append((path, {folder for name in tables for folder in self.folders(name)}))
+        if len(self._own_commits) > KEPT_VERSIONS:
+            self._own_commits.popleft()[0].remove()
+            for folder in self._own_folders.difference(*(in_use for _, in_use in self._own_commits)):
+                HadoopPath(self.spark, folder).remove()
+                self._own_folders.remove(folder)
+
+    def _latest_version(self) -> int:
+        return max((int(name[:-5]) for name in self._manifests.names() if name.endswith(".json")), default=0)
+
+    def _manifest_path(self, version: int) -> HadoopPath:
+        return self._manifests / f"{version:08d}.json"
+
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise StoreError(f"{self.root} has no published table '{name}'.")

@@ -8,6 +8,7 @@ from tastegrid.functions.ratings import is_usable
 from tastegrid.model import SIDES, FactorModel, Factors, Side
 from tastegrid.session import map_concurrently
 from tastegrid.settings import DEFAULT_RANK
+from tastegrid.sources.paths import input_stamp
 from tastegrid.sources.rating_files import RatingFile, as_file_text
 from tastegrid.sources.scratch import scratch_folder
 
@@ -48,9 +49,13 @@ class Tables:
         self.raw("rating_lines").select(as_file_text("line_text")).write.text(folder)
         return folder
 
-    def rating_file(self) -> RatingFile:
-        """The raw rating file, read from text and validated."""
-        return RatingFile.read(self.spark, self.rating_text())
+    def rating_file(self, path: str | None = None) -> RatingFile:
+        """The rating file or folder at `path`, or else the lines of `rating_lines`, read as text and validated."""
+        return RatingFile.read(self.spark, path or self.rating_text())
+
+    def stamp(self, name: str, path: str | None = None) -> dict:
+        """The `input_stamp` of a table, or of the path that is read in its place."""
+        return input_stamp(self.spark, path or f"{self.data_dir}/{name}.parquet")
 
     def events(self) -> DataFrame:
         """The usable rating events, each once however often it was delivered."""

@@ -1,27 +1,33 @@
 """Keeping a model current as ratings stream in."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastegrid.functions.ratings import epoch_micros
 from tastegrid.model import ITEM, PAIR, SIDES, FactorModel, side_ids
 from tastegrid.operators.frames import union_all
 from tastegrid.operators.joins import join_lookups
 from tastegrid.operators.least_squares import add_equations, normal_equations, with_solution
 from tastegrid.settings import AlsSettings, SgdSettings
-from tastegrid.sources.keyed_table import KeyedTable
-from tastegrid.sources.models import save_model
-from tastegrid.sources.scratch import materialize
+from tastegrid.sources.keyed_table import KeyedTable, last_write_wins, revised
+from tastegrid.sources.models import load_model, save_model, upsert_model
 from tastegrid.sources.store import TableStore
 from tastegrid.streaming.events import distinct_events
 from tastegrid.streaming.sinks import Progress, commit_each_batch
 from tastegrid.training.als import train_als
 from tastegrid.training.online_sgd import VECTOR_KEY, apply_events
 
+RETRAINING_PERIOD = timedelta(weeks=4)
+WARM_ITERATIONS = 3
+
 
 def new_user_table(store: TableStore) -> KeyedTable:
     """Per new user: `features`, and the `n_ratings` and `sums` from which they were solved."""
-    return _latest_batch_wins(store, "new_users", ("id",))
+    return last_write_wins(store, "new_users", "id")
 
 
 def fold_in_new_users(
@@ -40,36 +46,29 @@ def fold_in_new_users(
         if table.exists():
             earlier = table.read_keys(batch.selectExpr("user_id AS id").distinct()).select("id", "sums")
             equations = add_equations(equations.unionByName(earlier), model.rank)
-        table.merge(_stamped(with_solution(equations, model.rank, penalty_weight), progress), progress)
+        table.merge(revised(with_solution(equations, model.rank, penalty_weight), store), progress)
 
     return commit_each_batch(distinct_events(events).select(*PAIR, "rating"), store, update)
 
 
-def online_vector_table(store: TableStore) -> KeyedTable:
-    """Per side and id that an event has touched: the current `features`."""
-    return _latest_batch_wins(store, "vectors", tuple(VECTOR_KEY))
-
-
 def train_online(
     events: DataFrame, model: FactorModel, store: TableStore, settings: SgdSettings = SgdSettings()
 ) -> DataStreamWriter:
     """Apply one gradient step per event with a non-zero rating, by received_at, then event_id.
 
-    An id starts from its vector in `model`, or else untrained. As long as the source delivers in that
-    order, the result does not depend on where batches are cut.
+    A new store first gets a copy of `model`, into which each batch upserts the vectors it moved, so
+    `load_model` always gives the current model. An id that it lacks starts untrained. As long as the
+    source delivers in that order, the result does not depend on where batches are cut.
     """
-    table = online_vector_table(store)
+    if "model" not in store.properties:
+        save_model(store, model, settings)
     p, q = (side.starting_vector("id", settings.rank, settings.seed) for side in SIDES)
-    untrained = F.when(F.col("side") == ITEM.name, q).otherwise(p)
+    features = F.coalesce("features", F.when(F.col("side") == ITEM.name, q).otherwise(p)).alias("features")
 
     def update(batch: DataFrame, progress: Progress) -> None:
-        ids = batch.select(side_ids()).distinct()
-        known = _stamped(model.needed_for(batch).vectors(), {"batch_id": -1})
-        if table.exists():
-            known = table.combine(known.unionByName(table.read_keys(ids)))
-        features = F.coalesce("features", untrained).alias("features")
-        vectors = materialize(ids.join(known, VECTOR_KEY, "left").select(*VECTOR_KEY, features))
-        table.merge(_stamped(apply_events(batch, vectors, settings), progress), progress)
+        known = load_model(store).needed_for(batch).vectors()
+        vectors = batch.select(side_ids()).distinct().join(known, VECTOR_KEY, "left").select(*VECTOR_KEY, features)
+        upsert_model(store, apply_events(batch, vectors, settings), progress)
 
     return commit_each_batch(distinct_events(events.where(F.col("rating") != 0)), store, update)
 
@@ -79,36 +78,31 @@ def retrain_periodically(
     history: DataFrame,
     store: TableStore,
     settings: AlsSettings = AlsSettings(),
-    every_batches: int = 1,
+    period: timedelta = RETRAINING_PERIOD,
 ) -> DataStreamWriter:
-    """Collect events in the table `events`, and every few batches publish ALS on them and `history`.
+    """Collect events in the table `events`, and once per period publish ALS on them and `history`.
 
-    A new store first gets a model of `history` alone, so there is always one to score with. The
-    property `model_version` counts the published models.
+    A new store first gets a model of `history` alone, so there is always one to score with. A period
+    runs by the events' time of receipt, from the first event or the last retraining. A retraining
+    starts from the current item vectors and so needs only a few iterations. The property
+    `model_version` counts the published models.
     """
     history = history.select(*PAIR, "rating")
     if "model" not in store.properties:
         save_model(store, train_als(history, settings), settings, properties={"model_version": 1})
+    warm = replace(settings, iterations=min(settings.iterations, WARM_ITERATIONS))
 
     def update(batch: DataFrame, progress: Progress) -> None:
-        if (progress["batch_id"] + 1) % every_batches:
-            store.commit(append={"events": batch}, properties=progress)
+        first, last = batch.agg(F.min("receipt"), F.max("receipt")).first()
+        began, ratings = store.properties.get("period_start"), batch.drop("receipt")
+        began = first if began is None else began
+        if last is None or timedelta(microseconds=last - began) < period:
+            store.commit(append={"events": ratings}, properties={**progress, "period_start": began})
             return
         earlier = [store.read("events")] if "events" in store else []
-        model = train_als(union_all([history, *earlier, batch]), settings)
-        properties = {**progress, "model_version": store.properties["model_version"] + 1}
-        save_model(store, model, settings, append={"events": batch}, properties=properties)
-
-    return commit_each_batch(distinct_events(events).select(*PAIR, "rating"), store, update)
-
-
-def _latest_batch_wins(store: TableStore, name: str, keys: tuple[str, ...]) -> KeyedTable:
-    def combine(rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in keys))
-        return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest")).select(*keys, "latest.*")
-
-    return KeyedTable(store, name, keys, combine)
-
+        model = train_als(union_all([history, *earlier, ratings]), warm, load_model(store).items)
+        properties = {**progress, "period_start": last, "model_version": store.properties["model_version"] + 1}
+        save_model(store, model, warm, append={"events": ratings}, properties=properties)
 
-def _stamped(rows: DataFrame, progress: Progress) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(progress["batch_id"]).cast("long"))
+    received = distinct_events(events).select(*PAIR, "rating", epoch_micros("received_at").alias("receipt"))
+    return commit_each_batch(received, store, update)

@@ -1,11 +1,14 @@
 """Running figures about the ratings, and about how well they were predicted."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastegrid.functions.ratings import density_pct, is_usable, squared_error
 from tastegrid.model import PAIR, FactorModel
+from tastegrid.operators.partitioning import shuffle_width
 from tastegrid.operators.scoring import predict_with_status
 from tastegrid.sources.store import TableStore
 from tastegrid.streaming.events import distinct_events
@@ -96,6 +99,13 @@ def match_feedback(events: DataFrame, predictions: DataFrame, n_salts: int = 1)
     )
 
 
+def salts_for(predictions: DataFrame) -> int:
+    """The `n_salts` at which the busiest day of a pair in a stored log fills at most half a shuffle partition."""
+    days = predictions.where(is_usable("prediction")).groupBy(*PAIR, F.col("served_at").cast("date")).count()
+    busiest_share = days.agg(F.max("count") / F.sum("count")).first()[0] or 0
+    return max(1, math.ceil(2 * shuffle_width(predictions.sparkSession) * busiest_share))
+
+
 def _with_earlier(figures: DataFrame, store: TableStore, name: str) -> DataFrame:
     return figures.unionByName(store.read(name).select(*figures.columns)) if name in store else figures
 

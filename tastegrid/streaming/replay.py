@@ -1,32 +1,46 @@
 """Feeding a stored table to a streaming job in its order of arrival, as a backfill does."""
 
 import math
-from itertools import pairwise
+from collections import deque
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastegrid.operators.partitioning import range_cuts
+from tastegrid.operators.frames import union_all
+from tastegrid.operators.partitioning import range_cuts, with_range
 from tastegrid.sources.rating_files import as_file_text
 from tastegrid.sources.scratch import scratch_folder
 
-N_DELIVERIES = 3
+MIN_DELIVERIES = 3
+MAX_DELIVERY_ROWS = 200_000_000
+
+
+def delivery_cuts(*arrivals: DataFrame, max_rows: int = MAX_DELIVERY_ROWS) -> list[float]:
+    """Times that cut one or more one-column tables of arrivals into deliveries of about `max_rows` rows at most."""
+    times = union_all(table.toDF("arrival") for table in arrivals)
+    n_rows = times.count()
+    return range_cuts(times, "arrival", max(MIN_DELIVERIES, math.ceil(n_rows / max_rows)), n_rows)
 
 
 class Replay:
-    """A table's rows, unchanged, as a file stream that receives them in a few deliveries."""
+    """A table's rows, unchanged, as a file stream that receives them in deliveries of bounded size."""
 
     def __init__(
-        self, table: DataFrame, arrival: Column, file_format: str = "parquet", n_deliveries: int = N_DELIVERIES
+        self, table: DataFrame, arrival: Column, file_format: str = "parquet", cuts: Sequence[float] | None = None
     ):
-        """Rows are delivered by ascending `arrival`, a number that is never null."""
-        spark = table.sparkSession
-        self._format = file_format
-        self._inbox = scratch_folder(spark)
-        cuts = range_cuts(table.select(arrival.alias("arrival")), "arrival", n_deliveries)
-        periods = pairwise([-math.inf, *cuts, math.inf])
-        self._due = [table.where((arrival >= start) & (arrival < end)) for start, end in periods]
-        self.stream = spark.readStream.format(file_format).schema(table.schema).load(str(self._inbox))
+        """Rows are delivered by ascending `arrival`, a number that is never null.
+
+        One pass over the table writes all deliveries. Replays with the same `cuts` keep step.
+        """
+        self._spark, self._format = table.sparkSession, file_format
+        cuts = delivery_cuts(table.select(arrival)) if cuts is None else cuts
+        self._inbox, self._waiting = scratch_folder(self._spark), scratch_folder(self._spark) / "deliveries"
+        numbered = with_range(table.withColumn("arrival", arrival), "arrival", cuts, "delivery").drop("arrival")
+        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
+        self._due = deque(range(len(cuts) + 1))
+        reader = self._spark.readStream.format(file_format).schema(table.schema).option("recursiveFileLookup", True)
+        self.stream = reader.load(str(self._inbox))
 
     @property
     def finished(self) -> bool:
@@ -35,10 +49,15 @@ class Replay:
     def deliver(self) -> None:
         """Let the next delivery land in the stream's folder, if one is left."""
         if self._due:
-            rows = self._due.pop(0)
+            number = self._due.popleft()
+            delivery, target = self._waiting / f"delivery={number}", self._inbox / str(number)
+            if delivery.exists() and self._format == "parquet":
+                delivery.rename(target)
+                return
+            rows = self._spark.read.schema(self.stream.schema).parquet(*delivery.matches())
             if self._format == "text":
                 rows = rows.select(as_file_text("value"))
-            rows.write.format(self._format).mode("append").save(str(self._inbox))
+            rows.write.save(str(target), self._format)
 
 
 def catch_up(job: DataStreamWriter) -> None:

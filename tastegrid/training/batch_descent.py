@@ -9,7 +9,7 @@ from tastegrid.kernels.steps import full_gradient
 from tastegrid.model import FactorModel
 from tastegrid.operators.scoring import scorable
 from tastegrid.settings import DescentSettings
-from tastegrid.training.shards import MAX_SHARD_PAIRS, Loss, Pass, ShardedTraining
+from tastegrid.training.shards import MAX_SHARD_PAIRS, Loss, Pass, ShardedTraining, Shards
 
 
 def descend_in_batches(
@@ -27,8 +27,8 @@ def descend_in_batches(
         n_sums=start.rank + 1,
         merged=per_component(f"sums[{{k}}] / sums[{start.rank}]", start.rank),
     )
-    training = ShardedTraining(scorable(ratings, start), start.rank, max_shard_pairs=max_shard_pairs)
-    training.start_from(start.vectors())
+    shards = Shards(scorable(ratings, start), max_shard_pairs=max_shard_pairs)
+    training = ShardedTraining(shards, start.rank, start.vectors())
     losses = [training.run(one_step, f"by step {number}") for number in range(1, settings.steps + 1)]
     refined, last_loss = training.finish()
     untouched = start.vectors().join(refined.vectors(), ["side", "id"], "left_anti")

@@ -27,14 +27,14 @@ def fit_missing_items(
 
 
 def upsert_vectors(stored: DataFrame, refitted: DataFrame) -> DataFrame:
-    """A factor table with the refitted vectors merged in; `outcome` is kept, updated or inserted."""
-    old, new = F.col("old"), F.col("new")
-    outcome = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
-    return (
-        stored.selectExpr("id", "features AS old")
-        .join(refitted.selectExpr("id", "features AS new"), "id", "full")
-        .select("id", F.coalesce(new, old).alias("features"), outcome.alias("outcome"))
-    )
+    """A factor table with the refitted vectors merged in.
+
+    `outcome` is kept, updated or inserted since the table was first written, so a repeat changes nothing.
+    """
+    earlier = F.coalesce("outcome", F.lit("inserted"))
+    outcome = F.when(F.col("new").isNotNull() & (earlier == "kept"), "updated").otherwise(earlier)
+    merged = stored.join(refitted.selectExpr("id", "features AS new"), "id", "full")
+    return merged.select("id", F.coalesce("new", "features").alias("features"), outcome.alias("outcome"))
 
 
 def _evidence(history: DataFrame, events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tastegrid.functions.vectors import map_rows
 from tastegrid.kernels.steps import merge_copies, sgd_epoch
 from tastegrid.model import SIDES, FactorModel, stack_sides, starting_vectors
 from tastegrid.settings import SgdSettings
-from tastegrid.training.shards import MAX_SHARD_PAIRS, Loss, Pass, ShardedTraining
+from tastegrid.training.shards import MAX_SHARD_PAIRS, Loss, Pass, ShardedTraining, Shards
 
 
 def train_free_order(
@@ -25,10 +25,9 @@ def train_free_order(
     step = {"step_size": settings.step_size, "penalty_weight": settings.penalty_weight}
     n_sums = 3 * rank + 4
     merged = map_rows(partial(merge_copies, rank=rank, **step), "sums", n_sums)
-    training = ShardedTraining(ratings, rank, with_plans=True, max_shard_pairs=max_shard_pairs)
-    training.start_from(
-        stack_sides(*(starting_vectors(training.pairs, side, rank, settings.seed) for side in SIDES))
-    )
+    shards = Shards(ratings, with_plans=True, max_shard_pairs=max_shard_pairs)
+    start = stack_sides(*(starting_vectors(shards.pairs, side, rank, settings.seed) for side in SIDES))
+    training = ShardedTraining(shards, rank, start)
     one_epoch = Pass(partial(sgd_epoch, **step), n_sums, merged)
     losses = [training.run(one_epoch, f"by epoch {epoch}") for epoch in range(1, settings.epochs + 1)]
     model, last_loss = training.finish()

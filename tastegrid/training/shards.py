@@ -9,9 +9,10 @@ vector and sends back. An id thus costs one row per shard however many ratings i
 ratings are never joined or shuffled row by row again.
 """
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,11 +24,11 @@ from tastegrid.kernels.steps import stay
 from tastegrid.model import PAIR, SIDES, VECTOR_SCHEMA, FactorModel, Factors, stack_sides
 from tastegrid.operators.joins import Lookup, join_lookups
 from tastegrid.operators.matrix import pair_moments
-from tastegrid.operators.partitioning import numbered_groups, piece_count
+from tastegrid.operators.partitioning import numbered_groups
 from tastegrid.session import map_concurrently
 from tastegrid.sources.scratch import RollingTable, materialize
 
-MIN_SHARD_PAIRS = 20_000
+MIN_SHARD_PAIRS = 8_000
 MAX_SHARD_PAIRS = 500_000
 MAX_USER_SHARE_OF_SHARD = 0.25
 PASS_SCHEMA = from_arrow_schema(RESULT_SCHEMA).add("shard", "integer")
@@ -56,24 +57,22 @@ class Pass(NamedTuple):
     merged: Column
 
 
-class ShardedTraining:
-    """The shards of a set of ratings, and the vectors as of the latest pass.
+class Shards:
+    """A set of ratings, dealt out and packed.
 
-    Call `start_from` once, `run` any number of times, and then `finish`.
+    The number of shards depends on the data alone, never on the cluster. Shards grow in number and
+    in size alike, until they are as large as a task should get.
     """
 
-    def __init__(
-        self, ratings: DataFrame, rank: int, with_plans: bool = False, max_shard_pairs: int = MAX_SHARD_PAIRS
-    ):
+    def __init__(self, ratings: DataFrame, with_plans: bool = False, max_shard_pairs: int = MAX_SHARD_PAIRS):
         """`with_plans` also plans each shard's order of visits, for steps that go rating by rating."""
-        spark = ratings.sparkSession
-        self.rank, self.pairs = rank, materialize(pair_moments(ratings))
-        n_pairs = self.pairs.count()
-        self.n_shards = max(2, piece_count(spark, n_pairs, MIN_SHARD_PAIRS, max_shard_pairs))
-        shard_size = max(n_pairs // self.n_shards, min(MIN_SHARD_PAIRS, max_shard_pairs))
+        self.pairs = materialize(pair_moments(ratings))
+        self.n_pairs = self.pairs.count()
+        self.n_shards = 1 + max(1, math.isqrt(self.n_pairs // MIN_SHARD_PAIRS), self.n_pairs // max_shard_pairs)
+        shard_size = max(self.n_pairs // self.n_shards, min(MIN_SHARD_PAIRS, max_shard_pairs))
         busy = _busy_users(self.pairs, MAX_USER_SHARE_OF_SHARD * shard_size)
         self.has_shared_users = busy.max_rows > 0
-        shard = F.when(F.col("busy"), self._shard_of(*PAIR)).otherwise(self._shard_of("user_id"))
+        shard = F.when(F.col("busy"), self.shard_of(*PAIR)).otherwise(self.shard_of("user_id"))
         placed = join_lookups(self.pairs, [busy], "left").fillna(False).withColumn("shard", shard)
         packed = numbered_groups(placed, "shard", self.n_shards).applyInArrow(
             lambda rows: make_shard(rows, with_plans), "shard INT, pairs BINARY, plan BINARY"
@@ -81,15 +80,21 @@ class ShardedTraining:
         routes = stack_sides(
             placed.where("busy").selectExpr("user_id AS id", "shard"), placed.selectExpr("item_id AS id", "shard")
         )
-        self._shards, self._routes = map_concurrently(spark, materialize, [packed, routes.distinct()])
-        self._state = RollingTable()
-        self._inputs: DataFrame | None = None
+        self.packed, self.routes = map_concurrently(ratings.sparkSession, materialize, [packed, routes.distinct()])
+
+    def shard_of(self, *ids: str) -> Column:
+        return F.pmod(F.xxhash64(*ids), F.lit(self.n_shards)).cast("int")
+
 
-    def start_from(self, vectors: DataFrame) -> None:
+class ShardedTraining:
+    """The vectors of one fit as of its latest pass. Call `run` any number of times, and then `finish`."""
+
+    def __init__(self, shards: Shards, rank: int, start: DataFrame):
         """Send rows of side, id and features to the shards that need them. Other ids start at zero."""
-        at_home = vectors.where("side = 'user'").withColumn("shard", self._shard_of("id"))
-        shared = vectors if self.has_shared_users else vectors.where("side = 'item'")
-        inputs = at_home.unionByName(shared.join(self._routes, ["side", "id"]))
+        self._shards, self.rank, self._state = shards, rank, RollingTable()
+        at_home = start.where("side = 'user'").withColumn("shard", shards.shard_of("id"))
+        shared = start if shards.has_shared_users else start.where("side = 'item'")
+        inputs = at_home.unionByName(shared.join(shards.routes, ["side", "id"]))
         self._inputs = inputs.withColumn("vectors", F.lit(None).cast("binary"))
 
     def run(self, one_pass: Pass, when: str) -> Loss:
@@ -100,7 +105,7 @@ class ShardedTraining:
             .groupBy("side", "id")
             .agg(per_component("sum(sums[{k}])", one_pass.n_sums).alias("sums"))
             .select("side", "id", one_pass.merged.alias("features"))
-            .join(self._routes, ["side", "id"])
+            .join(self._shards.routes, ["side", "id"])
         )
         kept = passed.where("kind != 'sums'").select("shard", "side", "vectors")
         self._inputs = copies.unionByName(kept, allowMissingColumns=True)
@@ -118,22 +123,19 @@ class ShardedTraining:
         return FactorModel(*(Factors(side, table, self.rank, table.count()) for side, table in tables.items())), loss
 
     def _run_step(self, step: Step, when: str) -> tuple[DataFrame, Loss]:
-        rank = self.rank
+        rank, n_shards, totals = self.rank, self._shards.n_shards, Observation()
+        measures = "coalesce(sum(n_ratings), 0)", "sum(sse)", "sum(norms)", "count_if(NOT finite)"
         passed = self._state.save(
-            numbered_groups(self._inputs, "shard", self.n_shards)
-            .cogroup(numbered_groups(self._shards, "shard", self.n_shards))
+            numbered_groups(self._inputs, "shard", n_shards)
+            .cogroup(numbered_groups(self._shards.packed, "shard", n_shards))
             .applyInArrow(lambda inputs, shard: run_step(inputs, shard, rank, step), PASS_SCHEMA)
+            .observe(totals, *map(F.expr, measures))
         )
-        *loss, n_broken = passed.selectExpr(
-            "coalesce(sum(n_ratings), 0)", "sum(sse)", "sum(norms)", "count_if(NOT finite)"
-        ).first()
+        *loss, n_broken = totals.get.values()
         if n_broken:
             raise DivergenceError(when)
         return passed, Loss(*loss)
 
-    def _shard_of(self, *ids: str) -> Column:
-        return F.pmod(F.xxhash64(*ids), F.lit(self.n_shards)).cast("int")
-
 
 def _busy_users(pairs: DataFrame, max_pairs: float) -> Lookup:
     per_user = pairs.groupBy("user_id").agg((F.count("*") > max_pairs).alias("busy"))

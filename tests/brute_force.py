@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 
-from tastegrid.settings import SgdSettings
+from tastegrid.settings import AlsSettings, SgdSettings
 from tests.support import Rating, Vectors
 
 
@@ -16,16 +16,16 @@ def uniform(*parts: object) -> float:
     return int(hashlib.md5(":".join(map(str, parts)).encode()).hexdigest()[:8], 16) / 2**32
 
 
-def split(ratings: Sequence[Rating]) -> tuple[list[Rating], list[Rating]]:
+def split(ratings: Sequence[Rating], share: float = 0.7, seed: int = 42) -> tuple[list[Rating], list[Rating]]:
     train, test = [], []
     for row in ratings:
-        (train if uniform("split", 42, *row[:2]) < 0.7 else test).append(row)
+        (train if uniform("split", seed, *row[:2]) < share else test).append(row)
     return train, test
 
 
-def untrained(ratings: Sequence[Rating], rank: int = 10) -> tuple[dict, dict]:
+def untrained(ratings: Sequence[Rating], rank: int = 10, seed: int = 42) -> tuple[dict, dict]:
     return tuple(
-        {key: [uniform(label, 42, key, k) for k in range(rank)] for key in {row[column] for row in ratings}}
+        {key: [uniform(label, seed, key, k) for k in range(rank)] for key in {row[column] for row in ratings}}
         for column, label in enumerate("PQ")
     )
 
@@ -104,6 +104,13 @@ def fit_items(ratings: Iterable[Rating], users: Vectors, weight: float = 0.02) -
     return fit_users(transposed(ratings), users, weight)
 
 
+def als(ratings: Sequence[Rating], items: Vectors, settings: AlsSettings = AlsSettings()) -> tuple[dict, dict]:
+    for _ in range(settings.iterations):
+        users = fit_users(ratings, items, settings.penalty_weight)
+        items = fit_items(ratings, users, settings.penalty_weight)
+    return users, items
+
+
 def transposed(ratings: Iterable[Rating]) -> list[Rating]:
     return [(item, user, rating) for user, item, rating in ratings]
 

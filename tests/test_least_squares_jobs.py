@@ -22,12 +22,13 @@ def saved_vectors(spark, folder):
     return vectors_of(load_model(TableStore(spark, str(folder))).components())
 
 
-def test_factors_cover_every_id_and_minimise_the_loss(spark, data):
+def test_factors_cover_every_id_and_minimise_the_loss(spark, data, sample):
     users, items = vectors_of(least_squares.als_factors(spark, data.path))
-    assert items.keys() == {item for _, item, _ in data.ratings}
-    best = slow.fit_users(data.ratings, items)
-    assert users.keys() == best.keys()
-    np.testing.assert_allclose([users[user] for user in best], list(best.values()), atol=1e-3)
+    assert users.keys() == {user for user, _, _ in data.ratings}
+    best = slow.fit_items(data.ratings, users)
+    assert items.keys() == best.keys()
+    np.testing.assert_allclose([items[item] for item in best], list(best.values()), atol=1e-8)
+    assert data is not sample or slow.mse(data.ratings, users, items) < slow.variance(data.ratings) / 3
 
 
 def test_every_rating_gets_a_prediction_and_repeats_the_same_one(spark, awkward):
@@ -51,6 +52,10 @@ def test_in_sample_error_matches_repeats_with_each_other(spark, sample):
     assert row.n_joined == sum(n * n for n in Counter(rating[:2] for rating in ratings).values())
     assert row.rating_variance == pytest.approx(slow.variance(ratings), rel=1e-10)
     assert 0 < row.mse < row.rating_variance / 3
+    repeats = Counter(rating[:2] for rating in ratings)
+    matches = [rating for rating in ratings for _ in range(repeats[rating[:2]])]
+    from_another_start = slow.als(ratings, slow.untrained(ratings, seed=7)[1])
+    assert row.mse == pytest.approx(slow.mse(matches, *from_another_start), rel=0.3)
 
 
 @pytest.mark.parametrize(
@@ -67,13 +72,16 @@ def test_training_needs_ratings(spark, empty, job):
         job(spark, empty.path)
 
 
-def test_requests_are_scored_by_the_saved_model(spark, data, tmp_path):
+def test_requests_are_scored_by_the_saved_model(spark, data, sample, tmp_path):
     result = least_squares.als_publish_and_score(spark, data.path, str(tmp_path))
     users, items = saved_vectors(spark, tmp_path)
     requests = slow.scorable(data.query("SELECT user_id, item_id, request_id FROM score_requests"), users, items)
     expected = slow.predictions(requests, users, items)
     assert_same_rows(result.select("user_id", "item_id", "request_id", "prediction"), expected)
     assert TableStore(spark, str(tmp_path)).properties["model"]["settings"]["penalty_weight"] == 0.02
+    repeats, requested = Counter(row[:2] for row in data.ratings), {row[:2] for row in requests}
+    rated_once = [row for row in data.ratings if row[:2] in requested and repeats[row[:2]] == 1]
+    assert data is not sample or slow.mse(rated_once, users, items) < slow.variance(data.ratings) / 3
 
 
 def test_recommendations_come_from_the_saved_model(spark, awkward, tmp_path):
@@ -140,9 +148,8 @@ def test_users_with_events_are_refitted_and_upserted_once(spark, data, tmp_path)
         for user, vector in {**data.users, **refitted}.items()
         for k, value in enumerate(vector)
     ]
-    assert_same_rows(least_squares.fold_in_users(spark, data.path, str(tmp_path)), expected)
-    again = least_squares.fold_in_users(spark, data.path, str(tmp_path))
-    assert_same_rows(again.drop("outcome"), [row[:3] for row in expected])
+    for _ in range(2):
+        assert_same_rows(least_squares.fold_in_users(spark, data.path, str(tmp_path)), expected)
 
 
 def test_missing_items_are_fitted_to_the_stored_users(spark, data):

@@ -16,7 +16,7 @@ from tastegrid.settings import AlsSettings
 from tastegrid.sources.keyed_table import KeyedTable
 from tastegrid.sources.models import load_model, save_model
 from tastegrid.sources.scratch import RollingTable, materialize, scratch_scope, shared_root
-from tastegrid.sources.store import TableStore
+from tastegrid.sources.store import KEPT_VERSIONS, TableStore
 from tests import brute_force as slow
 from tests.support import (
     Stopped,
@@ -96,6 +96,34 @@ def test_upserting_survives_a_stop_and_a_repeat(spark, awkward, tmp_path):
     for _ in range(2):
         merged = loading.ratings_upsert(spark, awkward.path, str(tmp_path))
         assert_matches_sql(merged, awkward, loading_sql.CURRENT_RATINGS)
+        n_written = TableStore(spark, str(tmp_path)).read("current_ratings").count()
+        assert n_written == from_history.count() + merged.where("event_id IS NOT NULL").count()
+
+
+@pytest.mark.parametrize(("job", "table"), [(loading.ratings_ingest, "ratings"), (exploring.ratings_split, "train")])
+def test_a_second_run_adds_nothing_to_the_disk(spark, awkward, tmp_path, job, table):
+    job(spark, awkward.path, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    job(spark, awkward.path, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
+    assert spark.read.parquet(str(tmp_path / table)).count() == TableStore(spark, str(tmp_path)).read(table).count()
+
+
+def test_a_long_run_removes_its_own_old_versions_and_nothing_else(spark, tmp_path):
+    stale, earlier_run = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    earlier_run.commit(replace={"latest": spark.range(1)})
+    stale.refresh()
+    (tmp_path / "latest" / "notes.txt").write_text("keep me")
+    store = TableStore(spark, str(tmp_path))
+    store.commit(replace={"lasting": spark.range(5)})
+    for n in range(KEPT_VERSIONS + 3):
+        store.commit(replace={"latest": spark.range(n)})
+    for pattern in ("latest/commit=*", "_manifests/*.json"):
+        assert len(list(tmp_path.glob(pattern))) == KEPT_VERSIONS + 1
+    assert (earlier_run.read("latest").count(), store.read("lasting").count()) == (1, 5)
+    assert (tmp_path / "latest" / "notes.txt").exists()
+    with pytest.raises(StoreError, match="Another job"):
+        stale.commit(properties={"writer": 2})
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -120,15 +148,22 @@ def test_a_scope_removes_what_was_made_in_it_from_any_thread(spark):
     assert outside.count() == 3
 
 
-def test_a_job_leaves_only_the_scratch_table_that_its_result_reads(spark, awkward):
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark, awkward):
     shared = Path(shared_root(spark))
     before = set(shared.glob("tastegrid/scratch-*"))
     result = gradient.sgd_single_epoch(spark, awkward.path)
-    assert len(set(shared.glob("tastegrid/scratch-*")) - before) == 1
+    read = {name for file in result.inputFiles() for name in file.split("/") if name.startswith("scratch-")}
+    assert {folder.name for folder in set(shared.glob("tastegrid/scratch-*")) - before} == read
     assert result.count() == 10 * (len(awkward.users) + len(awkward.items))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_without_a_shared_file_system_must_name_its_shared_folder():
+    def cluster(file_system: str) -> SimpleNamespace:
+        hadoop = {"fs.defaultFS": file_system, "hadoop.tmp.dir": "/scratch"}
+        java = SimpleNamespace(hadoopConfiguration=lambda: hadoop)
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, _jsc=java)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert shared_root(cluster("hdfs://name-node")) == "/scratch"
     with pytest.raises(StoreError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        shared_root(cluster("file:///"))

@@ -1,5 +1,6 @@
 """The trainers, with limits so low that small data takes the paths of very large data."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -7,20 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.errors import StoreError
+from tastegrid.kernels.arrays import unpack
 from tastegrid.model import FactorModel
 from tastegrid.operators.matrix import pair_moments
 from tastegrid.settings import AlsSettings, DescentSettings, SgdSettings
 from tastegrid.sources.store import TableStore
 from tastegrid.sources.tables import Tables
-from tastegrid.training import waves
-from tastegrid.training.als import AlsTrainer, alternate
+from tastegrid.training import grid
+from tastegrid.training.als import alternate, fit_shards
 from tastegrid.training.batch_descent import descend_in_batches
 from tastegrid.training.free_order_sgd import train_free_order
 from tastegrid.training.grid import GridLimits, plan_grid
 from tastegrid.training.online_sgd import apply_events
 from tastegrid.training.ordered_sgd import OrderedSgd
 from tastegrid.training.resumable import train_resumably
-from tastegrid.training.shards import ShardedTraining
+from tastegrid.training.shards import Shards
 from tests import brute_force as slow
 from tests.support import (
     Stopped,
@@ -49,14 +51,14 @@ def test_two_epochs_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize(
-    ("limits", "n_bands"),
+    ("limits", "parts_per_lane"),
     [(GridLimits(min_block_pairs=10), 1), (GridLimits(max_block_pairs=90), 2), (GridLimits(max_block_pairs=60), 3)],
-    ids=["many lanes", "two bands", "more bands"],
+    ids=["many lanes", "more parts than lanes", "many parts"],
 )
-def test_the_grid_does_not_change_the_result(spark, awkward, limits, n_bands):
+def test_the_grid_does_not_change_the_result(spark, awkward, limits, parts_per_lane):
     settings = SgdSettings(rank=3, epochs=2)
     trainer = OrderedSgd(ratings_frame(spark, awkward.ratings), [settings], limits=limits)
-    assert min(trainer.grid.n_bands, 3) == n_bands
+    assert min(math.ceil(trainer.grid.n_user_parts / trainer.grid.n_lanes), 3) == parts_per_lane
     assert trainer.grid.n_user_parts > 2
     expected = list(slow.sgd_epochs(awkward.ratings, *slow.untrained(awkward.ratings, 3), settings))
     for epoch, vectors in zip(trainer.epochs(), expected, strict=True):
@@ -64,8 +66,35 @@ def test_the_grid_does_not_change_the_result(spark, awkward, limits, n_bands):
     assert_same_vectors(trainer.model(epoch).components(), *expected[-1])
 
 
-def test_empty_blocks_and_saves_within_a_sweep_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(waves, "MAX_WAVES_PER_SAVE", 1)
+@pytest.mark.parametrize(("n_cores", "n_lanes"), [(2, 2), (6, 6), (10, 10), (10_000, 10)])
+def test_lanes_grow_with_the_cores_up_to_the_bound_of_the_busiest_item(spark, monkeypatch, n_cores, n_lanes):
+    monkeypatch.setattr(grid, "cores", lambda _: n_cores)
+    item = "IF(id % 10 = 0, 444, id % 1000 * 2 + 1)"
+    pairs = spark.range(30_000).selectExpr("id DIV 2 AS user_id", f"{item} AS item_id")
+    planned = plan_grid(pairs, FactorModel.untrained(pairs, 2, 42), 1, GridLimits(min_block_pairs=10))
+    assert planned.n_lanes == n_lanes
+    lanes = planned.with_parts(pairs).groupBy("item_part").agg(F.collect_set("item_id")).collect()
+    assert ([444] in [items for _, items in lanes]) == (n_lanes > 2)
+
+
+def test_users_travel_only_to_the_lanes_that_visit_them(spark, monkeypatch):
+    monkeypatch.setattr(grid, "cores", lambda _: 9)
+    draw, settings = np.random.default_rng(6), SgdSettings(rank=2, epochs=2)
+    ratings = [(user, int(item), 3.0) for user in range(1, 150) for item in draw.integers(1, 90, 1 + user % 3)]
+    ratings.append((200, 1, 0.0))
+    frame = ratings_frame(spark, ratings)
+    trainer = OrderedSgd(frame, [settings], limits=GridLimits(min_block_pairs=1))
+    last = trainer.last_epoch()
+    assert trainer.grid.n_lanes == 9
+    first_lanes = trainer.grid.with_parts(frame.where("rating != 0")).groupBy("user_id").min("item_part").collect()
+    panels = last.panels.where("side = 'user'").collect()
+    waiting = {user: panel.lane for panel in panels for user in unpack(panel.vectors)[0]}
+    assert waiting == {**dict(first_lanes), 200: -1}
+    *_, expected = slow.sgd_epochs(ratings, *slow.untrained(ratings, 2), settings)
+    assert_same_vectors(trainer.model(last).components(), *expected)
+
+
+def test_empty_blocks_change_nothing(spark):
     ratings = [(user, user + offset, 3.0) for user in range(1, 31) for offset in (0, 1)]
     settings = SgdSettings(rank=2, epochs=2)
     trainer = OrderedSgd(ratings_frame(spark, ratings), [settings], limits=GridLimits(min_block_pairs=1))
@@ -98,8 +127,8 @@ def test_a_half_written_save_is_ignored(spark, awkward):
 
 def test_small_shards_split_the_busy_users(spark, awkward):
     ratings = ratings_frame(spark, awkward.ratings)
-    assert ShardedTraining(ratings, 10, max_shard_pairs=SMALL_SHARDS).has_shared_users
-    assert not ShardedTraining(ratings, 10).has_shared_users
+    assert Shards(ratings, max_shard_pairs=SMALL_SHARDS).has_shared_users
+    assert not Shards(ratings).has_shared_users
 
 
 def test_least_squares_with_split_users(spark, awkward, no_broadcast):
@@ -135,14 +164,12 @@ def test_free_order_copes_with_a_user_and_an_item_that_hold_a_third_each(spark):
     assert slow.mse(ratings, *trained) == pytest.approx(slow.mse(ratings, *in_order), rel=0.05)
 
 
-def test_als_with_a_dominant_id_fits_as_well_as_the_builtin(spark, sample):
-    train, test = slow.split(sample.ratings)
-    errors = {}
-    for limit in (100, 1_000_000):
-        trainer = AlsTrainer(ratings_frame(spark, train), max_ratings_per_id=limit)
-        vectors = vectors_of(trainer.fit().components())
-        errors[trainer.uses_builtin] = [slow.mse(slow.scorable(rows, *vectors), *vectors) for rows in (train, test)]
-    assert errors[False] == pytest.approx(errors[True], rel=0.15)
+@pytest.mark.parametrize("max_shard_pairs", [SMALL_SHARDS, 1_000_000])
+def test_als_from_a_random_start_gives_the_same_model_with_any_shards(spark, awkward, max_shard_pairs):
+    settings = AlsSettings(iterations=2, seed=7)
+    model, _ = fit_shards(Shards(ratings_frame(spark, awkward.ratings), max_shard_pairs=max_shard_pairs), settings)
+    _, start = slow.untrained(awkward.ratings, seed=7)
+    assert_same_vectors(model.components(), *slow.als(awkward.ratings, start, settings))
 
 
 def test_online_steps_do_not_depend_on_the_slices(spark, awkward):
