@@ -1,27 +1,24 @@
 """Bounded, repeatable training samples."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.joins import Lookup, join_lookups
+from tastegrid.operators.joins import Lookup
 from tastegrid.settings import DEFAULT_SEED
 
 
 def stratified_sample(labelled: DataFrame, key: str, per_label: int, seed: int = DEFAULT_SEED) -> Lookup:
-    """At most `per_label` ids of each value of `label`, picked by their hash. Rows with a null are left out.
+    """At most `per_label` rows for each value of `label`. Rows with a null are left out.
 
-    Returns the table's columns, `place` (from 1, in the order of the draw) and `n_labelled` (the rows
-    that the label has in all). Of several rows with the same id in `key`, the smallest counts.
+    The hash of its id in `key` sends each row to one of that many places, and the lowest hash at a
+    place is taken. Returns the table's columns, `place`, and `n_rivals`, the rows sent to that place.
     """
-    rows = labelled.dropna().withColumn("stratum", F.xxhash64("label"))
-    others = F.struct(*(name for name in labelled.columns if name != key), "n_labelled")
-    sizes = Lookup.computed(rows.groupBy("stratum").agg(F.count("*").alias("n_labelled")), "stratum")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53
-    # Only the lowest draws are ranked, so that a large label is never sorted by one task.
-    lowest = join_lookups(rows, [sizes]).where(draw * F.col("n_labelled") < 2 * per_label + 50)
-    lowest = lowest.groupBy(key).agg(F.min(others).alias("first")).select(key, "first.*")
-    placed = lowest.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw, key)))
-    return Lookup.computed(placed.where(F.col("place") <= per_label), key)
+    draw = F.xxhash64(F.lit(seed), key)
+    winner = F.min(F.struct(draw, *labelled.columns)).alias("winner")
+    places = labelled.dropna().groupBy("label", F.pmod(draw, F.lit(per_label)).alias("place"))
+    taken = places.agg(winner, F.count("*").alias("n_rivals"))
+    columns = (F.col("winner")[name].alias(name) for name in labelled.columns)
+    return Lookup.computed(taken.select(*columns, "place", "n_rivals"), key)
 
 
 def rows_of(table: DataFrame, sample: Lookup, max_broadcast_rows: int = 2_000_000) -> DataFrame:

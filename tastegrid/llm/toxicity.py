@@ -84,13 +84,14 @@ def fit_toxicity_model(
         marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
         sample = stratified_sample(marked, "doc_id", settings.texts_per_label)
         texts = materialize(rows_of(documents.select("doc_id", "text"), sample).withColumn("text", whole_text("text")))
-        strata = {row.label: row for row in sample.table.groupBy("label", "n_labelled").count().collect()}
-        n_sampled = [strata[label]["count"] if label in strata else 0 for label in (0, 1)]
+        sizes = sample.table.groupBy("label").agg(F.count("*").alias("n"), F.avg("n_rivals").alias("thinning"))
+        strata = {row.label: row for row in sizes.collect()}
+        n_sampled = [strata[label].n if label in strata else 0 for label in (0, 1)]
         features = _telling_terms(texts, *n_sampled, settings.n_terms)
         row = over_texts(lambda some: sparse_rows(features(some)), SPARSE_ROW_TYPE, "text").alias("features")
         rows = texts.select("doc_id", F.col("label").alias("target"), row).toArrow()
     examples = Examples(rows.sort_by("doc_id"), len(features.terms))
-    correction = sum((2 * label - 1) * np.log(row.n_labelled / row["count"]) for label, row in strata.items())
+    correction = sum((2 * label - 1) * np.log(row.thinning) for label, row in strata.items())
     machine = FactorizationMachine.fit(examples, settings.rank, settings.descent)
     return ToxicityModel(features, machine, correction if examples.targets.any() else -np.inf)
 

@@ -42,9 +42,10 @@ def test_no_group_is_split_between_batches():
 
 def test_a_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'common' END AS label")
-    first, second = (stratified_sample(rows.repartition(n), "id", 20).table.collect() for n in (1, 5))
+    first, second = (stratified_sample(rows.repartition(n), "id", 200).table.collect() for n in (1, 5))
     assert sorted(first) == sorted(second)
-    assert Counter((row.label, row.n_labelled) for row in first) == {("rare", 7): 7, ("common", 2990): 20}
+    assert Counter(row.label for row in first) == {"rare": 7, "common": 200}
+    assert sum(row.n_rivals for row in first) == 7 + 2990
 
 
 def test_the_label_model_recovers_planted_accuracies():
