@@ -5,6 +5,7 @@ in both, and is normalised so that a text has kernel 1 with itself. Nyström's m
 solution to a few landmark texts, so fitting needs only small sums over the training texts.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,7 +91,7 @@ def fit_language_model(documents: DataFrame, settings: KernelSettings = KernelSe
         texts = rows_of(documents.select("doc_id", "text"), sample).withColumn("text", whole_text("text"))
         texts = materialize(texts).where(F.col("text").rlike(r"\p{L}"))
         languages = sorted(row.label for row in texts.select("label").distinct().collect())
-        landmarks = _landmarks(texts, max(settings.n_landmarks, len(languages)), settings.max_gram)
+        landmarks = _landmarks(texts, math.ceil(settings.n_landmarks / max(1, len(languages))), settings.max_gram)
         kernel = LandmarkKernel.of(landmarks, settings.max_gram)
         n_tasks = piece_count(documents.sparkSession, sample.max_rows, *TEXTS_PER_FITTING_TASK)
         products, targets = _normal_equations(texts.coalesce(n_tasks), kernel, languages)
@@ -115,15 +116,15 @@ def _norms(presence: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum([np.count_nonzero(row) for row in presence], 1))
 
 
-def _landmarks(texts: DataFrame, n_landmarks: int, max_gram: int) -> np.ndarray:
-    """The n-grams of the first texts drawn, taking the languages in turn."""
+def _landmarks(texts: DataFrame, per_language: int, max_gram: int) -> np.ndarray:
+    """The n-grams of a few texts of each language."""
 
     def packed(some: pa.Array) -> pa.Array:
         bits = np.packbits(gram_presence(some, max_gram), axis=1)
         return binary_column(bits.ravel(), np.arange(len(some) + 1) * bits.shape[1])
 
-    first = texts.orderBy("place", "label", "text").limit(n_landmarks)
-    rows = first.select(over_texts(packed, "BINARY", "text").alias("bits")).collect()
+    chosen = rows_of(texts, stratified_sample(texts.select("doc_id", "label"), "doc_id", per_language))
+    rows = chosen.groupBy("doc_id").agg(F.min(over_texts(packed, "BINARY", "text")).alias("bits")).collect()
     bits = np.frombuffer(b"".join(sorted(row.bits for row in rows)), np.uint8)
     return np.unpackbits(bits).view(bool).reshape(len(rows), 1 << GRAM_BITS)
 
