@@ -72,9 +72,12 @@ def descend(p: np.ndarray, q: np.ndarray, plan: Plan, step_size: float, penalty_
                 p[users], q[items[0]] = _descend_column(raters, q[items[0]], ratings, rate, keep)
             else:
                 rated = q.take(items, 0)
-                pull = (rate * (ratings - np.einsum("nk,nk->n", raters, rated)))[:, None]
-                p[users] = raters = keep * raters + pull * rated
-                q[items] = keep * rated + pull * raters
+                pull = (rate * (ratings - np.vecdot(raters, rated))).repeat(p.shape[1]).reshape(raters.shape)
+                raters *= keep
+                raters += pull * rated
+                rated *= keep
+                rated += pull * raters
+                p[users], q[items] = raters, rated
 
 
 def _descend_column(

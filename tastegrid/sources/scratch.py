@@ -2,7 +2,7 @@
 
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,8 +13,10 @@ from tastegrid.errors import StoreError
 from tastegrid.sources.paths import HadoopPath
 
 # Binary columns hold packed arrays of megabytes each. Parquet must not buffer a hundred such rows
-# before it checks their size, and gains nothing from a dictionary of them.
+# before it checks their size, and gains nothing from a dictionary of them. In small row groups, a
+# reader can skip the ones that it does not need.
 PACKED_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+SKIPPABLE_ROW_OPTIONS = {**PACKED_ROW_OPTIONS, "parquet.block.row.count.limit": "1"}
 
 _scoped_folders: ContextVar[list[HadoopPath] | None] = ContextVar("scoped_folders", default=None)
 
@@ -106,12 +108,15 @@ class GrowingTable:
         self._folder = scratch_folder(spark)
 
     def append(self, rows: DataFrame) -> None:
-        _writer(rows, self._partition_by).mode("append").parquet(str(self._folder))
+        _writer(rows, self._partition_by, SKIPPABLE_ROW_OPTIONS).mode("append").parquet(str(self._folder))
 
-    def read(self, **partition: int | str) -> DataFrame:
-        """The rows with these values of all partition columns, without those columns. `*` stands for any value."""
-        folders = self._path(partition).matches()
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def read(self, **partition: int | str | Iterable[int]) -> DataFrame:
+        """Some partitions' rows, without the partition columns. Give each a value, several, or a glob pattern."""
+        patterns = {
+            name: values if isinstance(values, int | str) else f"{{{','.join(map(str, set(values)))}}}"
+            for name, values in partition.items()
+        }
+        return self._spark.read.schema(self._schema).parquet(*self._path(patterns).matches())
 
     def remove(self, **partition: int) -> None:
         """Drop the rows with these values of the leading partition columns."""
@@ -133,10 +138,10 @@ def _write_and_read(
     spark: SparkSession, table: DataFrame, folder: HadoopPath, partition_by: tuple[str, ...]
 ) -> DataFrame:
     path = f"{folder}/table"
-    _writer(table, partition_by).parquet(path)
+    _writer(table, partition_by, PACKED_ROW_OPTIONS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
-def _writer(table: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
+def _writer(table: DataFrame, partition_by: tuple[str, ...], packed_options: dict[str, str]) -> DataFrameWriter:
     is_packed = any(isinstance(field.dataType, BinaryType) for field in table.schema)
-    return table.write.options(**(PACKED_ROW_OPTIONS if is_packed else {})).partitionBy(*partition_by)
+    return table.write.options(**(packed_options if is_packed else {})).partitionBy(*partition_by)
