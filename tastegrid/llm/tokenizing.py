@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from tastegrid.llm.arrays import binary_column, bounds_of, byte_rows, list_column
-from tastegrid.llm.batches import over_texts
+from tastegrid.llm.batches import over_texts, portions
 
 # Each distinct word is encoded once per portion, so larger portions save time.
-PORTION_BYTES, PORTION_ROWS = 20 << 20, 100_000
+PORTION_BYTES, PORTION_ROWS = 64 << 20, 100_000
 WORDS_PER_CALL = 256
 # Bytes that begin white space in UTF-8, or a control character.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -42,11 +42,14 @@ class TextEncoder:
         """`ids` for a portion of texts."""
         if not self._goes_by_word:
             return binary_column(*self._encode_each(texts))
-        data, text_bounds = byte_rows(texts)
-        word_bounds = np.sort(np.concatenate([text_bounds, _word_breaks(data)]), kind="stable")
-        words = binary_column(data, word_bounds).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return binary_column(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)])
+        words, firsts = zip(*(_split(texts[rows]) for rows in portions(texts)))
+        numbered = pa.chunked_array(words).dictionary_encode().chunks
+        distinct = numbered[-1].dictionary
+        known = pa.concat_arrays([self._encode_words(distinct[rows]) for rows in portions(distinct, max_rows=1 << 16)])
+        ids = (known.take(some.indices) for some in numbered)
+        return pa.concat_arrays(
+            [binary_column(own.values.to_numpy(), own.offsets.to_numpy()[bounds]) for own, bounds in zip(ids, firsts)]
+        )
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words are strung together where they would break apart again anyway."""
@@ -84,6 +87,13 @@ def _breaks_before_words(definition: dict) -> bool:
     )
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, each with the space before it, and the bounds of each text's words."""
+    data, text_bounds = byte_rows(texts)
+    word_bounds = np.sort(np.concatenate([text_bounds, _word_breaks(data)]), kind="stable")
+    return binary_column(data, word_bounds), np.searchsorted(word_bounds, text_bounds)
+
+
 def _word_breaks(data: np.ndarray) -> np.ndarray:
     """The places of the spaces that are followed by something other than white space."""
     spaces = np.flatnonzero(data[:-1] == ord(" "))
