@@ -77,7 +77,7 @@ def _labelled_nodes(nodes_per_page: int, pages: pa.Array) -> pa.Array:
     samples = []
     for start, end in pairwise(marked.bounds):
         random = np.random.default_rng(end - start)
-        nodes = random.permutation(start + np.flatnonzero(suggested[start:end]))[:nodes_per_page]
+        nodes = start + random.permutation(end - start)[:nodes_per_page]
         scrambled = random.permuted(layout[nodes], axis=0)
         views = (with_marks, layout[nodes]), (without_marks, layout[nodes]), (with_marks, scrambled)
         samples.append(np.block([[marks[nodes], seen] for marks, seen in views]))
