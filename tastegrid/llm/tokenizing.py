@@ -2,11 +2,12 @@
 
 import json
 import os
-from itertools import chain
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
@@ -18,6 +19,12 @@ PORTION_BYTES, PORTION_ROWS = 64 << 20, 100_000
 WORDS_PER_CALL = 256
 # Bytes that begin white space in UTF-8, or a control character.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# How a byte-level BPE splits text, and the bytes that stand for themselves in its vocabulary.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# The faster engine gets only short Latin text, on which both engines agree whatever their Unicode versions.
+BEYOND_LATIN = "[^\x00-\u024f]"
+MAX_SHORTCUT_CHARS = 1 << 14
 
 
 class TextEncoder:
@@ -29,6 +36,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._goes_by_word = _breaks_before_words(json.loads(definition))
+        self._shortcut = _ranked_encoding(json.loads(definition)["model"]) if self._goes_by_word else None
+        added = (re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._bars_shortcut = re.compile("|".join([BEYOND_LATIN, *added]))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -60,10 +70,14 @@ class TextEncoder:
         return list_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, self.id_type) for encoding in chain.from_iterable(calls)]
+        ids = [np.array(self._encode_one(text.as_py()), self.id_type) for text in texts]
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
+    def _encode_one(self, text: str) -> list[int]:
+        if self._shortcut and len(text) <= MAX_SHORTCUT_CHARS and not self._bars_shortcut.search(text):
+            return self._shortcut.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 def standard_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
     """The byte-level BPE of 50,257 ids in a folder, by default the one that the variable TOKENIZER_DIR names."""
@@ -87,6 +101,17 @@ def _breaks_before_words(definition: dict) -> bool:
     )
 
 
+def _ranked_encoding(model: dict) -> tiktoken.Encoding | None:
+    """The same byte-level BPE in the faster `tiktoken`, if its ids are the bytes and then the merges in order."""
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if [model["vocab"][token] for token in merged] != list(range(256, 256 + len(merged))):
+        return None
+    others = sorted(set(range(256)).difference(PRINTABLE_BYTES))
+    byte_of = {chr(value): value for value in PRINTABLE_BYTES} | {chr(256 + n): value for n, value in enumerate(others)}
+    ranks = {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
+    return tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts, each with the space before it, and the bounds of each text's words."""
     data, text_bounds = byte_rows(texts)

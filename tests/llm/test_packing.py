@@ -50,6 +50,15 @@ def test_encoding_each_distinct_word_once_changes_no_id(encoder, plain_ids, text
     assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == [plain_ids(text) for text in texts]
 
 
+def test_every_latin_character_and_every_token_encodes_as_in_the_tokenizer_itself(encoder, plain_ids):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = [token for token in tokenizer.decode_batch([[n] for n in range(50_256)]) if token.isascii()]
+    texts = [separator.join(tokens[start::500]) for start in range(500) for separator in ("", "\n")]
+    texts += [f"a{c}b 1{c}2 !{c}? {c}{c} x {c * 9}" for c in map(chr, range(0x250))]
+    encoded = encoder.encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == [plain_ids(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     file, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two  Words here"
     (ids,) = TextEncoder(file).encode(pa.array([text])).to_pylist()
