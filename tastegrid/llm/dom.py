@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tastegrid.llm.page_marks import FURNITURE_MARKS, name_tokens
+
 # HTML elements that start a new block, that have no end tag, and whose content a reader does not see as text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -25,8 +27,8 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-NAMING_ATTRIBUTES = "class", "id", "itemprop", "role"
-NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Elements that group blocks, as opposed to those that hold running text.
+GROUPING_TAGS = frozenset("article body div html main section".split())
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 TEXT = "#text"
 
@@ -59,6 +61,13 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def _hides(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether a reader does not see an element's content as text."""
+    if tag in UNSEEN_TAGS or "hidden" in attributes:
+        return True
+    return bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -71,17 +80,18 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" ")
         if tag == "a" and self._open[-1].tag == "a":
             self.handle_endtag("a")
-        if tag in BLOCK_TAGS:
+        values = dict(attributes)
+        tokens = name_tokens(tag, values)
+        is_block = tag in BLOCK_TAGS or self._is_loose_furniture(tag, tokens)
+        if is_block:
             self._make_way_for(tag)
-        values, outer = dict(attributes), self._open[-1]
-        hides = tag in UNSEEN_TAGS or "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style") or ""))
-        if tag in VOID_TAGS or not (tag in BLOCK_TAGS or tag == "a" or hides or self._n_open[tag]):
+        outer, hides = self._open[-1], _hides(tag, values)
+        if tag in VOID_TAGS or not (is_block or tag == "a" or hides or self._n_open[tag]):
             return
         node = outer.node
-        if tag in BLOCK_TAGS and not (hides or outer.is_unseen):
-            names = NAME_PART.findall(" ".join(values.get(name) or "" for name in NAMING_ATTRIBUTES)) if values else ()
+        if is_block and not (hides or outer.is_unseen):
             node = len(self.nodes)
-            self.nodes.append(Node(tag, outer.node, frozenset(name.lower() for name in names)))
+            self.nodes.append(Node(tag, outer.node, tokens))
         self._open.append(_Open(tag, node, hides or outer.is_unseen, outer.is_link or "href" in values))
         self._n_open[tag] += 1
 
@@ -91,7 +101,7 @@ class _TreeBuilder(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if not self._open[-1].is_unseen and (self._parts or data.strip()):
             self._parts.append(data)
             self._link_chars += len(data.strip()) * self._open[-1].is_link
 
@@ -100,6 +110,12 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(TEXT, self._open[-1].node, text=text, link_chars=min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
+    def _is_loose_furniture(self, tag: str, tokens: frozenset[str]) -> bool:
+        """Whether an inline element, such as `<span class="ad">`, stands between blocks and so is one itself."""
+        if FURNITURE_MARKS.isdisjoint(tokens) or tag in VOID_TAGS or self._n_open["pre"]:
+            return False
+        return self.nodes[self._open[-1].node].tag in GROUPING_TAGS and not self._parts
+
     def _make_way_for(self, tag: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close_innermost()

@@ -6,15 +6,9 @@ import numpy as np
 
 from tastegrid.llm.arrays import bounds_of, owners_of, run_bounds
 from tastegrid.llm.dom import TEXT, Node
+from tastegrid.llm.page_marks import CONTENT_MARKS, FURNITURE_MARKS
 
-# Tags, and words in class, id and role attributes, by which authors mark the main text and what surrounds it.
-CONTENT_MARKS = frozenset("article content entry main post story".split())
-FURNITURE_MARKS = frozenset(
-    "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer foot footer form header login masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply respond search share side "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
+HEADINGS = "h1", "h2", "h3", "h4", "h5", "h6"
 TAG_GROUPS = TEXT, "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dd dt", "table tbody tr td th", "div"
 GROUP_OF_TAG = {tag: group for group, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 TOKEN_BUCKETS = 16
@@ -107,10 +101,23 @@ class Forest:
         n_content_marks = self._below(is_content)
         is_excused |= (n_content_marks == n_content_marks[self._roots].clip(1)) & (self._page_share > 0.8)
         in_furniture = self._above(np.array([bool(marks) for marks in furniture_marks]) & ~is_excused) > 0
+        in_furniture |= self._in_side_articles(in_furniture)
         in_content = (self._above(is_content) > 0) & ~in_furniture
         outweigh = self._below(self._own_chars * in_content * np.where(in_article, 2, -1))[self._roots] > 0
         return in_content & (in_article | ~outweigh), in_furniture
 
+    def _in_side_articles(self, in_furniture: np.ndarray) -> np.ndarray:
+        """Which nodes lie in comments and teasers: articles in or beside one that has the headline and its own prose.
+
+        An element that holds only such articles and a heading for them goes with them.
+        """
+        is_article = (self._tags == "article") & np.array(["article" in names for names in self._names])
+        is_side = is_article & (self._headlines == 0) & (self._page_share <= 0.5)
+        prose = self._own_chars * ~in_furniture * (self._above(is_side | np.isin(self._tags, HEADINGS)) == 0)
+        has_lead = self._below(prose * self._above(is_article & (self._headlines > 0)))[self._roots] > 0
+        holds_only_sides = (self._below(is_side) > 0) & (self._below(prose) == 0) & (self._headlines == 0)
+        return has_lead & (self._above(holds_only_sides) > 0)
+
     def _in_densest_region(self) -> np.ndarray:
         """Which nodes lie in a headline, in the element whose own paragraphs hold the most prose, or in its sequels."""
         parents, prose = self._parents, self._prose * (self._own_chars > 0) * ~self._in_furniture

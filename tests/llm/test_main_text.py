@@ -83,6 +83,30 @@ def test_odd_pages(extract):
     assert extract(list(expected)) == list(expected.values())
 
 
+def test_furniture_in_and_beside_the_article_goes(extract):
+    story = " ".join(made_up_words(random.Random(21), 60))
+    inside = [
+        "<section><h2>Two replies</h2><article><p>First!</article><article><p>Second.</article></section>",
+        "<span class=ad>Buy</span> <ins class=adsbygoogle>Sell</ins>",
+        "<cookie-banner>Accept</cookie-banner><site-footer><p>Imprint</p></site-footer>",
+        "<ol class=commentlist><li>Nice</ol><div class=gdpr>Agree</div>",
+    ]
+    teaser = "<div><article><h3><a href=/>Read on</a></h3><p>Another story</article></div>"
+    pages = [f"<main><article><h1>Title</h1><p>{story}</p>{part}</article>{teaser}" for part in inside]
+    assert extract(pages) == [f"Title\n\n{story}"] * len(pages)
+
+
+def test_text_that_only_looks_like_furniture_stays(extract):
+    expected = {
+        "<article class='post tag-social'><p>On friends</article><aside>A much longer aside": "On friends",
+        "<article><p><span class=search>Marked</span> words stay": "Marked words stay",
+        "<article><div>In <span class=comment>running</span> text": "In running text",
+        "<article><pre><div><span class=comment># one</span> x = 1": "# one x = 1",
+        "<article><h1>Live</h1><article>At ten</article><article>At two</article>": "Live\n\nAt ten\n\nAt two",
+    }
+    assert extract(list(expected)) == list(expected.values())
+
+
 def test_without_training_pages_the_marks_decide(spark):
     page, text = made_up_page(random.Random(18), SEMANTIC)
     pages = table(spark, [(1, page)], SCHEMA)
