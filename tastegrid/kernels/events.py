@@ -1,24 +1,78 @@
-"""The task of online gradient training."""
+"""The tasks of online gradient training. `tastegrid.training.online_sgd` explains how they work together."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastegrid.kernels.arrays import from_matrix, sorted_vectors
+from tastegrid.kernels import ridge
+from tastegrid.kernels.arrays import from_matrix, sorted_vectors, to_matrix
 from tastegrid.kernels.descent import descend, plan_sequence
 
+AFTER_LAST_SLICE = -1
+TOLERANCE = 1e-12
+# Steps that pull this hard in total leave nothing of the vector that they started from.
+MAX_PULL = 1e4
 
-def apply_slice(factors: pa.Table, events: pa.Table, rank: int, step: tuple[float, float]) -> pa.Table:
-    """Apply events, by ascending received_at, then event_id, to rows of side, id and features."""
+
+def run_slice(starts: pa.Table, events: pa.Table, rank: int, step: tuple[float, float]) -> pa.Table:
+    """Apply a slice's events, by ascending received_at, then event_id, to rows of side, id and features.
+
+    Returns for each id its `start`, its `end`, and the least-squares `sums` of the vectors that it met.
+    """
     events = events.sort_by([("received_at", "ascending"), ("event_id", "ascending")])
-    user_ids, p = sorted_vectors(factors.filter(pc.equal(factors["side"], "user")), rank)
-    item_ids, q = sorted_vectors(factors.filter(pc.equal(factors["side"], "item")), rank)
-    users, items = user_ids.searchsorted(events["user_id"]), item_ids.searchsorted(events["item_id"])
-    descend(p, q, plan_sequence(users, items, events["rating"].to_numpy()), *step)
+    user_ids, p = sorted_vectors(starts.filter(pc.equal(starts["side"], "user")), rank)
+    item_ids, q = sorted_vectors(starts.filter(pc.equal(starts["side"], "item")), rank)
+    users, items = user_ids.searchsorted(events["user_id"]), len(p) + item_ids.searchsorted(events["item_id"])
+    ratings, start, end = events["rating"].to_numpy(), np.vstack([p, q]), np.vstack([p, q])
+    descend(end, end, plan_sequence(users, items, ratings), *step)
+    owners, partners = np.append(users, items), np.append(items, users)
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = ridge.accumulate(owners, (start + end) / 2, partners, np.ones(len(owners)), np.tile(ratings, 2))
     return pa.table(
         {
+            "slice": pa.repeat(events["slice"][0], len(start)),
             "side": ["user"] * len(p) + ["item"] * len(q),
-            "id": np.concatenate([user_ids, item_ids]),
-            "features": from_matrix(np.concatenate([p, q])),
+            "id": np.append(user_ids, item_ids),
+            "start": from_matrix(start),
+            "end": from_matrix(end),
+            "sums": from_matrix(sums),
         }
     )
+
+
+def hand_over(runs: pa.Table, rank: int, step: tuple[float, float]) -> pa.Table:
+    """From what `run_slice` returned for some ids in all slices, a better start for each id in each slice.
+
+    A slice is to start where the id's previous one would have ended from its own better start.
+    `settled` says that this is the start it already had. Each id's last end is in `AFTER_LAST_SLICE`.
+    """
+    runs = runs.sort_by([("side", "ascending"), ("id", "ascending"), ("slice", "ascending")])
+    ids, is_user = runs["id"].to_numpy(), pc.equal(runs["side"], "user").to_numpy()
+    is_last = np.append((ids[1:] != ids[:-1]) | (is_user[1:] != is_user[:-1]), True)
+    guesses, ends = to_matrix(runs["start"], rank), to_matrix(runs["end"], rank)
+    starts, sums = guesses.copy(), to_matrix(runs["sums"], ridge.n_sums(rank))
+    rows = np.flatnonzero(np.roll(is_last, 1))
+    with np.errstate(over="ignore", invalid="ignore"):
+        while len(rows := rows[~is_last[rows]] + 1):
+            starts[rows] = ends[rows - 1]
+            ends[rows] += _carried(starts[rows] - guesses[rows], sums[rows], *step)
+        settled = np.isclose(starts, guesses, rtol=TOLERANCE, atol=TOLERANCE, equal_nan=True).all(axis=1)
+    slices = np.append(runs["slice"], np.full(is_last.sum(), AFTER_LAST_SLICE)).astype(np.int32)
+    keys = pa.concat_tables([runs.select(["side", "id"]), runs.select(["side", "id"]).filter(is_last)])
+    return pa.table(
+        {
+            "side": keys["side"],
+            "id": keys["id"],
+            "features": from_matrix(np.vstack([starts, ends[is_last]])),
+            "slice": slices,
+            "settled": np.append(settled, is_last[is_last]),
+        }
+    )
+
+
+def _carried(shifts: np.ndarray, sums: np.ndarray, step_size: float, penalty_weight: float) -> np.ndarray:
+    """About how far each end moves when its start is shifted: by exp(-H), with H the steps' total pull."""
+    rank = shifts.shape[1]
+    pull = 2 * step_size * ridge.systems(sums, rank, penalty_weight)[:, :, :rank]
+    pull[~(np.trace(pull, axis1=1, axis2=2) < MAX_PULL)] = MAX_PULL * np.eye(rank)
+    return np.linalg.solve(np.eye(rank) + pull + pull @ pull / 2, shifts[:, :, None])[:, :, 0]

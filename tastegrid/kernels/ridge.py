@@ -33,14 +33,20 @@ def accumulate(
     return sums
 
 
-def solve(sums: np.ndarray, rank: int, penalty_weight: float) -> np.ndarray:
-    """The minimiser of each problem, with the penalty counting once per rating; zero without ratings."""
+def systems(sums: np.ndarray, rank: int, penalty_weight: float) -> np.ndarray:
+    """Each problem's matrix, with the penalty counting once per rating, and its right-hand side as a last column."""
     position = np.zeros((rank + 1, rank + 1), dtype=np.intp)
     upper = np.triu_indices(rank + 1)
     position[upper] = position.T[upper] = np.arange(1, n_sums(rank))
+    system = sums.take(position[:rank], axis=1)
+    system[:, range(rank), range(rank)] += penalty_weight * np.maximum(sums[:, :1], 1)
+    return system
+
+
+def solve(sums: np.ndarray, rank: int, penalty_weight: float) -> np.ndarray:
+    """The minimiser of each problem; zero without ratings."""
     vectors = []
     for part in np.array_split(sums, 1 + len(sums) * rank // ROWS_IN_CACHE):
-        system = part.take(position[:rank], axis=1)
-        system[:, range(rank), range(rank)] += penalty_weight * np.maximum(part[:, :1], 1)
+        system = systems(part, rank, penalty_weight)
         vectors.append(np.linalg.solve(system[:, :, :rank], system[:, :, rank:])[:, :, 0])
     return np.concatenate(vectors)

@@ -1,25 +1,32 @@
-"""One gradient step per rating event, in the order of receipt.
+"""One gradient step per rating event, with the result of taking them in the order of receipt.
 
-Unlike matrix order, the order of receipt links users and items into a single chain of steps that no
-grid can cut. Spark sorts the events and cuts them into slices of bounded size, which then run one
-after another. Each vector is handed straight to the next slice that needs it, so a slice reads and
-writes only its own.
+That order links users and items into a single chain of steps that no grid can cut. So the chain is
+run in parallel in time (parareal; Lions, Maday and Turinici, 2001). The events are cut into slices of
+bounded size. In a round, all slices run at once, each from a guess of its ids' vectors, and then each
+id's ends are handed from slice to slice to give better guesses.
+
+Once no guess changes, every slice has started where the one before it ended, which is the sequential
+result. That takes as many rounds as there are slices at worst, and with small steps about a dozen
+however many there are. An id costs one row per slice, so a hot one needs no special care.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.events import apply_slice
+from tastegrid.kernels.events import AFTER_LAST_SLICE, hand_over, run_slice
 from tastegrid.model import PAIR, VECTOR_SCHEMA, side_ids
+from tastegrid.operators.partitioning import numbered_groups
 from tastegrid.settings import SgdSettings
-from tastegrid.sources.scratch import GrowingTable, materialize
+from tastegrid.sources.scratch import RollingTable, materialize
 from tastegrid.training.checks import require_finite
 
-MAX_SLICE_EVENTS = 250_000
+MAX_SLICE_EVENTS = 100_000
 EVENT_ORDER = ("received_at", "event_id")
 VECTOR_KEY = ["side", "id"]
+RUN_SCHEMA = "slice INT, side STRING, id BIGINT, start ARRAY<DOUBLE>, end ARRAY<DOUBLE>, sums ARRAY<DOUBLE>"
+START_SCHEMA = f"{VECTOR_SCHEMA}, slice INT, settled BOOLEAN"
 
 
 def apply_events(
@@ -29,23 +36,26 @@ def apply_events(
     max_slice_events: int = MAX_SLICE_EVENTS,
 ) -> DataFrame:
     """Return the vectors (side, id, features) of the events' ids after the events. `vectors` must cover them."""
-    rank, step, n_slices = settings.rank, settings.step, math.ceil(events.count() / max_slice_events)
-    ranged = events.select(*PAIR, "rating", *EVENT_ORDER).repartitionByRange(max(1, n_slices), *EVENT_ORDER)
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slice")
-    in_turn = Window.partitionBy(*VECTOR_KEY).orderBy("slice")
-    stops = sliced.select("slice", side_ids()).distinct()
-    stops = stops.withColumns({"due": F.lead("slice", 1, n_slices).over(in_turn), "turn": F.row_number().over(in_turn)})
-    stops = materialize(stops, "slice")
-    waiting = GrowingTable(events.sparkSession, VECTOR_SCHEMA, "due")
-    waiting.append(vectors.join(stops.where("turn = 1").selectExpr(*VECTOR_KEY, "slice AS due"), VECTOR_KEY))
-    for number in range(n_slices):
-        in_slice = F.col("slice") == number
-        moved = (
-            waiting.read(due=number)
-            .withColumn("slice", F.lit(number))
-            .groupBy("slice")
-            .cogroup(sliced.where(in_slice).groupBy("slice"))
-            .applyInArrow(lambda held, todo: apply_slice(held, todo, rank, step), VECTOR_SCHEMA)
-        )
-        waiting.append(moved.join(stops.where(in_slice).select(*VECTOR_KEY, "due"), VECTOR_KEY))
-    return require_finite(waiting.read(due=n_slices), rank, "during online training")
+    n_slices = 1 + math.ceil(events.count() / max_slice_events)
+    ranged = events.select(*PAIR, "rating", *EVENT_ORDER).repartitionByRange(n_slices, *EVENT_ORDER)
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    guesses = RollingTable()
+    starts = guesses.save(sliced.select("slice", side_ids()).distinct().join(vectors, VECTOR_KEY))
+    for _ in range(n_slices):
+        starts = guesses.save(better_starts(starts, sliced, n_slices, settings))
+        if starts.where("NOT settled").isEmpty():
+            break
+    moved = starts.where(F.col("slice") == AFTER_LAST_SLICE).select(*VECTOR_KEY, "features")
+    return require_finite(moved, settings.rank, "during online training")
+
+
+def better_starts(starts: DataFrame, sliced: DataFrame, n_slices: int, settings: SgdSettings) -> DataFrame:
+    """One round: a task per slice, and then a task per share of the ids. An event brings at most two ids."""
+    rank, step, n_shares = settings.rank, settings.step, 2 * n_slices
+    runs = (
+        numbered_groups(starts.where(F.col("slice") != AFTER_LAST_SLICE), "slice", n_slices)
+        .cogroup(numbered_groups(sliced, "slice", n_slices))
+        .applyInArrow(lambda guessed, todo: run_slice(guessed, todo, rank, step), RUN_SCHEMA)
+        .withColumn("share", F.pmod(F.xxhash64(*VECTOR_KEY), F.lit(n_shares)).cast("int"))
+    )
+    return numbered_groups(runs, "share", n_shares).applyInArrow(lambda own: hand_over(own, rank, step), START_SCHEMA)

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from tastegrid.training.als import alternate, fit_shards
 from tastegrid.training.batch_descent import descend_in_batches
 from tastegrid.training.free_order_sgd import train_free_order
 from tastegrid.training.grid import GridLimits, plan_grid
-from tastegrid.training.online_sgd import apply_events
+from tastegrid.training.online_sgd import apply_events, better_starts
 from tastegrid.training.ordered_sgd import OrderedSgd
 from tastegrid.training.resumable import train_resumably
 from tastegrid.training.shards import Shards
@@ -180,6 +181,15 @@ def test_online_steps_do_not_depend_on_the_slices(spark, awkward):
     assert_same_vectors(model.with_vectors(moved).components(), *slow.visit_in_turn(awkward.events, *start))
 
 
+def test_online_steps_need_far_fewer_rounds_than_slices(spark, sample):
+    start = slow.untrained(sample.events)
+    model = model_of(spark, *start)
+    with mock.patch("tastegrid.training.online_sgd.better_starts", wraps=better_starts) as rounds:
+        moved = apply_events(Tables(spark, sample.path).events(), model.vectors(), max_slice_events=100)
+    assert rounds.call_count <= 15
+    assert_same_vectors(model.with_vectors(moved).components(), *slow.visit_in_turn(sample.events, *start))
+
+
 @pytest.mark.parametrize(
     "make", [lambda: AlsSettings(penalty_weight=0), lambda: SgdSettings(rank=0), lambda: DescentSettings(steps=-1)]
 )
