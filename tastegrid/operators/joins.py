@@ -1,11 +1,11 @@
-"""Joining skewed rows, such as ratings, to tables with one row per user or item."""
+"""Joining skewed rows, such as ratings, to tables with one row per key, such as a user or an item."""
 
 import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators.frames import summary_table
@@ -19,7 +19,7 @@ HOT_KEY_SAMPLE_SHARE = 0.01
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is unique on the id column `key`, with a counted bound on its size."""
+    """A table that is unique on the column `key`, with a counted bound on its size."""
 
     table: DataFrame
     key: str
@@ -49,7 +49,7 @@ def join_lookups(rows: DataFrame, lookups: Iterable[Lookup], how: str = "inner")
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.table), lookup.key, how)
         else:
-            joined = _salted_join(joined, lookup, how, hot_keys(rows, lookup.key), rows.columns)
+            joined = _salted_join(joined, lookup, how, rows)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
@@ -67,19 +67,25 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     return {value: n for value, n in pieces.items() if n > 1}
 
 
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, how: str, hot: dict[int | None, int], salt_columns: list[str]
-) -> DataFrame:
+def _key_hash(lookup: Lookup) -> Column:
+    """A number that stands for a key of any type, and is the same on both sides of the join."""
+    return F.xxhash64(F.col(lookup.key).try_cast(lookup.table.schema[lookup.key].dataType))
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, how: str, origin: DataFrame) -> DataFrame:
+    """`origin` is what `rows` were before any other join. It is cheaper to sample, and its columns give the salt."""
+    key_hash = _key_hash(lookup)
+    hot = hot_keys(origin.select(key_hash.alias("key")), "key")
     if not hot:
         return rows.join(lookup.table, lookup.key, how)
     pieces = F.broadcast(summary_table(rows.sparkSession, hot.items(), "_hot_key BIGINT, _pieces INT"))
 
     def with_pieces(table: DataFrame) -> DataFrame:
-        marked = table.join(pieces, F.col(lookup.key).eqNullSafe(F.col("_hot_key")), "left")
+        marked = table.join(pieces, key_hash == F.col("_hot_key"), "left")
         return marked.drop("_hot_key").fillna({"_pieces": 1})
 
     # The partition id separates exact copies of a row. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *salt_columns), F.col("_pieces"))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *origin.columns), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     salted = with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
     copies = with_pieces(lookup.table).withColumn("_salt", every_salt).drop("_pieces")

@@ -30,6 +30,14 @@ def test_salting_does_not_change_the_result(no_broadcast, skewed, names, how):
     assert_same_rows(salted.groupBy(*salted.columns).count(), rows_of(plain.groupBy(*salted.columns).count()))
 
 
+@pytest.mark.parametrize(("own", "listed"), [("int(user_id)", "user_id"), ("unhex(hex(user_id))",) * 2])
+def test_narrower_and_binary_keys_are_salted_too(no_broadcast, skewed, names, own, listed):
+    rows, table = skewed.selectExpr(f"{own} AS key"), names.table.selectExpr(f"{listed} AS key", "name")
+    salted = join_lookups(rows, [Lookup(table, "key", names.max_rows)])
+    assert "_salt" in physical_plan(salted)
+    assert_same_rows(salted.groupBy("name").count(), rows_of(rows.join(table, "key").groupBy("name").count()))
+
+
 def test_hot_keys_are_spread_over_tasks(spark, no_broadcast, skewed, names):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         assert hot_keys(skewed, "user_id").keys() == {7, None}
