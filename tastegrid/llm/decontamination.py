@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm.arrays import bounds_of, code_points, ranges
 from tastegrid.llm.batches import over_texts
 from tastegrid.llm.edit_distance import WORD_BITS, infix_distance, infix_distances
+from tastegrid.operators.frames import union_all
 from tastegrid.sources.scratch import materialize
 
 MATCH_TYPE = "ARRAY<STRUCT<item_id BIGINT, edits INT>>"
@@ -52,17 +53,14 @@ def find_benchmark_items(
     A null or empty text has none, and null items are ignored. Items with the same text are all
     reported. A repeated row repeats its result. Only doc_id and text, and item_id and text, are read.
     """
-    searched = documents.select("doc_id", "text", F.array().cast(MATCH_TYPE).alias("matches"))
-    for is_later, matches in enumerate(_searches(benchmark, matching)):
-        searched = (materialize(searched) if is_later else searched).withColumn("matches", F.concat("matches", matches))
-    return searched.select("doc_id", F.sort_array("matches").alias("matches"))
+    searched, matches = _search(documents.select("doc_id", "text"), benchmark, matching)
+    return searched.select("doc_id", F.sort_array(matches).alias("matches"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()) -> DataFrame:
     """The rows in which `find_benchmark_items` finds nothing, with all their columns."""
-    for is_later, matches in enumerate(_searches(benchmark, matching)):
-        documents = (materialize(documents) if is_later else documents).where(F.size(matches) == 0)
-    return documents
+    searched, matches = _search(documents, benchmark, matching)
+    return searched.where(F.size(matches) == 0).select(documents["*"])
 
 
 def fold(text: str) -> str:
@@ -70,7 +68,26 @@ def fold(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _searches(benchmark: DataFrame, matching: EditMatching) -> Iterator[Column]:
+def _search(documents: DataFrame, benchmark: DataFrame, matching: EditMatching) -> tuple[DataFrame, Column]:
+    """The documents, perhaps with more columns, and an expression for the matches of each.
+
+    The last part of the benchmark is searched for in that expression. Any others get a pass of their
+    own, which writes only its hits, so the corpus is never copied.
+    """
+    nothing, row = F.array().cast(MATCH_TYPE), F.struct("doc_id", F.xxhash64("text"))
+    matches, hits = nothing, []
+    for part in _parts(benchmark, matching):
+        if matches is not nothing:
+            found = documents.select(row.alias("row"), F.explode_outer(matches).alias("match"))
+            hits.append(materialize(found.dropna(subset="match")))
+        matches = part
+    if not hits:
+        return documents, matches
+    earlier = union_all(hits).groupBy("row").agg(F.collect_set("match").alias("matches"))
+    return documents.join(earlier, row == earlier.row, "left"), F.concat(F.coalesce(earlier.matches, nothing), matches)
+
+
+def _parts(benchmark: DataFrame, matching: EditMatching) -> Iterator[Column]:
     """The matches in the column `text`, for one bounded part of the benchmark after the other."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
     n_parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / matching.max_index_chars)
