@@ -17,6 +17,7 @@ from tastegrid.operators.joins import Lookup, join_lookups
 from tastegrid.sources.scratch import materialize, scratch_scope
 
 FINDING_SCHEMA = "id BIGINT, parent BIGINT, n_links BIGINT"
+CONTENT = "struct(label, vector) AS content"
 VECTORS_PER_PRODUCT = 1024
 
 
@@ -32,11 +33,11 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: StableHashing = Stabl
     with scratch_scope() as keep:
         copies = rows.where(_can_link()).groupBy("label", "vector")
         distinct = materialize(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-        classes = materialize(_link_vectors(distinct, hashing))
+        classes = _link_vectors(distinct, hashing)
         has_id = F.col("vec_id").isNotNull()
         component = F.when(has_id, F.coalesce("component", "vec_id"))
         return keep(
-            rows.join(classes, ["label", "vector"], "left").select(
+            join_lookups(rows.selectExpr("vec_id", CONTENT), [classes], "left").select(
                 "vec_id",
                 F.coalesce(F.when(has_id, F.col("n_links")), F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
@@ -51,8 +52,8 @@ def _can_link() -> Column:
     return is_known & is_finite & F.exists("vector", lambda value: value != 0)
 
 
-def _link_vectors(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
-    """For each distinct vector: label, vector, n_links and component."""
+def _link_vectors(distinct: DataFrame, hashing: StableHashing) -> Lookup:
+    """For each distinct `content`, a label and a vector: its n_links and component."""
     n_vectors, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     scoped = distinct.withColumn("scope", F.xxhash64("label")).drop("label")
     contents = Lookup(scoped, "id", n_vectors, payload_bytes=8 * (length or 0))
@@ -69,9 +70,10 @@ def _link_vectors(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
     clique_sizes = Lookup.computed(centred.groupBy("centre").agg(F.sum("copies").alias("clique_size")), "centre")
     outside = findings.groupBy("id").agg(F.sum("n_links").alias("n_outside"))
     linked = join_lookups(centred.drop("component"), [clique_sizes]).join(outside, "id", "left")
-    return linked.join(components.table, "id", "left").selectExpr(
-        "label", "vector", "clique_size - 1 + coalesce(n_outside, 0) AS n_links", "coalesce(component, id) AS component"
+    classes = linked.join(components.table, "id", "left").selectExpr(
+        CONTENT, "clique_size - 1 + coalesce(n_outside, 0) AS n_links", "coalesce(component, id) AS component"
     )
+    return replace(contents, table=materialize(classes), key="content")
 
 
 def _bucket_entries(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

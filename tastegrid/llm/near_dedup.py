@@ -16,7 +16,7 @@ from tastegrid.llm.buckets import Tile, compare_in_tiles, mixed_buckets, shared_
 from tastegrid.llm.components import LINK_SCHEMA, connected_components, stars
 from tastegrid.llm.set_sketch import N_REGISTERS, JointEstimate, band_width, bands, sketch
 from tastegrid.llm.shingles import intersection_sizes, shingle_sets
-from tastegrid.operators.joins import Lookup
+from tastegrid.operators.joins import Lookup, join_lookups
 from tastegrid.sources.scratch import materialize, scratch_scope
 
 SKETCH_TYPE = "STRUCT<n_shingles BIGINT, fingerprint BINARY, registers BINARY>"
@@ -56,10 +56,11 @@ def near_duplicate_groups(documents: DataFrame, settings: NearCopies = NearCopie
         distinct = materialize(_one_per_set(sketches))
         components = _link_sets(distinct, documents, settings)
         classes = distinct.join(components.table, "id", "left")
-        classes = materialize(classes.select("fingerprint", F.coalesce("component", "id").alias("component")))
+        classes = classes.select("fingerprint", F.coalesce("component", "id").alias("component"))
+        classified = join_lookups(sketches.drop("registers"), [Lookup.computed(classes, "fingerprint")], "left")
         component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
         return keep(
-            sketches.join(classes, "fingerprint", "left").select(
+            classified.select(
                 F.col("id").alias("doc_id"),
                 "n_shingles",
                 component.alias("component_id"),

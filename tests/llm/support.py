@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators.frames import summary_table
+from tests.support import session_settings
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = "id count component score features ids queue places matches target place one found".split()
@@ -41,6 +42,13 @@ def sorted_rows(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=repr)
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task yields, if small partitions are not merged."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [n for _, n in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def sql_rows(data_dir: str, name: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)

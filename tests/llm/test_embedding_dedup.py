@@ -6,7 +6,7 @@ import numpy as np
 
 from tastegrid.llm import queries, queries_sql
 from tastegrid.llm.embedding_dedup import StableHashing, near_duplicate_vectors
-from tests.llm.support import smallest_linked, sorted_rows, sql_rows, table
+from tests.llm.support import largest_task_share, smallest_linked, sorted_rows, sql_rows, table
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -44,6 +44,14 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not any(links[i] for i in range(1000, 1200))
 
 
+def test_the_copies_of_one_vector_are_spread_over_tasks(spark, no_broadcast):
+    rows = [(i, [1.0, -0.0 if i % 2 else 0.0], 0) for i in range(3000)] + [(3000, [0.0, 1.0], 0), (3001, None, None)]
+    result = near_duplicate_vectors(table(spark, rows, SCHEMA))
+    expected = [(i, 2999, 0, i == 0) for i in range(3000)] + [(i, 0, i, True) for i in (3000, 3001)]
+    assert sorted_rows(result) == sorted(expected, key=repr)
+    assert largest_task_share(result) < 0.7
+
+
 def test_odd_rows(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(i, vector, 0) for i, vector in enumerate(broken * 2)]

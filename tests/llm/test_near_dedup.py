@@ -9,7 +9,15 @@ import pytest
 from tastegrid.llm import queries, queries_sql
 from tastegrid.llm.near_dedup import NearCopies, drop_near_duplicates, near_duplicate_groups
 from tastegrid.llm.set_sketch import JointEstimate, sketch
-from tests.llm.support import documents, made_up_words, smallest_linked, sorted_rows, sql_rows, table
+from tests.llm.support import (
+    documents,
+    largest_task_share,
+    made_up_words,
+    smallest_linked,
+    sorted_rows,
+    sql_rows,
+    table,
+)
 
 
 def shingles(text: str | None, n: int) -> set:
@@ -61,6 +69,13 @@ def test_crowds_chains_and_odd_texts_match_all_pairs(spark, no_broadcast):
     assert sorted_rows(near_duplicate_groups(documents(spark, texts), settings)) == all_pairs_groups(texts, settings)
 
 
+def test_the_copies_of_one_text_are_spread_over_tasks(spark, no_broadcast):
+    result = near_duplicate_groups(documents(spark, ["the same few words"] * 3000 + ["others"]))
+    expected = [(i, 1, 0, i == 0) for i in range(3000)] + [(3000, 1, 3000, True)]
+    assert sorted_rows(result) == sorted(expected, key=repr)
+    assert largest_task_share(result) < 0.7
+
+
 def test_dropping_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "A b c"), (None, "a b c"), (3, None), (4, None)]
     docs = table(spark, rows, "doc_id BIGINT, text STRING")
