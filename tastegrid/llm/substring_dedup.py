@@ -109,7 +109,7 @@ def _repeated_runs(
 
     shards = numbered_groups(texts.mapInArrow(hash_runs, PARCEL_SCHEMA), "shard", n_shards)
     repeated = shards.applyInArrow(_repeated_in_shard, "doc_id BIGINT, place INT")
-    return repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    return repeated.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
 def _parcels(
