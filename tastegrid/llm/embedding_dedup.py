@@ -54,9 +54,11 @@ def _can_link() -> Column:
 
 def _link_vectors(distinct: DataFrame, hashing: StableHashing) -> Lookup:
     """For each distinct `content`, a label and a vector: its n_links and component."""
-    n_vectors, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    labels = distinct.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("length"))
+    n_vectors, n_in_largest, length = labels.agg(F.sum("n"), F.max("n"), F.max("length")).fillna(0).first()
+    hashing = hashing.sized_for(n_in_largest)
     scoped = distinct.withColumn("scope", F.xxhash64("label")).drop("label")
-    contents = Lookup(scoped, "id", n_vectors, payload_bytes=8 * (length or 0))
+    contents = Lookup(scoped, "id", n_vectors, payload_bytes=8 * length)
     entries = materialize(contents.table.mapInArrow(partial(_bucket_entries, hashing), "bucket BIGINT, id BIGINT"))
     entries = shared_buckets(entries)
     cliques = _cliques(entries, contents, hashing)

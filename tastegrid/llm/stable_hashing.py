@@ -1,7 +1,7 @@
 """Euclidean p-stable hashing of unit vectors (Datar, Immorlica, Indyk and Mirrokni, SoCG 2004)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ class StableHashing:
 
     `width` is in units of the distance that `min_cosine` allows. There are as many tables as it takes
     to miss a pair right at the threshold at most `miss_rate` of the time. Each further hash per table
-    makes chance collisions 2.5 times rarer for a quarter more tables, so add five for every hundredfold
-    beyond 100,000 vectors per label. `crowd` and `block_vectors` only steer the work in full buckets.
+    makes chance collisions 2.5 times rarer for a quarter more tables; `sized_for` adds as many as the
+    data needs. `crowd` and `block_vectors` only steer the work in full buckets.
     """
 
     min_cosine: float = 0.93
@@ -38,9 +38,21 @@ class StableHashing:
 
     @property
     def n_tables(self) -> int:
-        w = self.width
-        collision = math.erf(w / math.sqrt(2)) - math.sqrt(2 / math.pi) / w * (1 - math.exp(-w * w / 2))
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-(collision**self.hashes_per_table)))
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-(_collision(self.width) ** self.hashes_per_table)))
+
+    def sized_for(self, n_vectors: int) -> "StableHashing":
+        """With enough hashes that a vector shares a bucket with about one of this many unrelated ones at most.
+
+        The number of tables follows, so the miss rate is the same at every size.
+        """
+        at_right_angles = _collision(self.width * math.sqrt(1 - self.min_cosine))
+        needed = math.ceil(math.log(max(1, n_vectors), 1 / at_right_angles))
+        return replace(self, hashes_per_table=max(self.hashes_per_table, needed))
+
+
+def _collision(width: float) -> float:
+    """The chance that one hash is equal for two vectors, if its cells are `width` times as wide as their distance."""
+    return math.erf(width / math.sqrt(2)) + math.sqrt(2 / math.pi) / width * math.expm1(-width * width / 2)
 
 
 class HashTables:

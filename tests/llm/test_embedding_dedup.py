@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from tastegrid.llm import queries, queries_sql
-from tastegrid.llm.embedding_dedup import StableHashing, near_duplicate_vectors
+from tastegrid.llm.embedding_dedup import near_duplicate_vectors
+from tastegrid.llm.stable_hashing import HashTables, StableHashing
 from tests.llm.support import largest_task_share, smallest_linked, sorted_rows, sql_rows, table
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -44,6 +46,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not any(links[i] for i in range(1000, 1200))
 
 
+@pytest.mark.parametrize("n_vectors", [200, 20_000])
+def test_buckets_stay_small_and_recall_high_as_the_data_grows(n_vectors):
+    first, across = np.linalg.qr(np.random.default_rng(8).normal(size=(n_vectors, 128, 2)))[0].transpose(2, 0, 1)
+    tables = HashTables(StableHashing(hashes_per_table=1).sized_for(n_vectors))
+    buckets = tables.buckets(first)
+    sizes = np.unique(buckets, return_counts=True)[1]
+    assert sizes @ (sizes - 1) / buckets.size < 1.5
+    assert (tables.buckets(0.93 * first + math.sqrt(1 - 0.93**2) * across) == buckets).any(axis=1).mean() >= 0.99
+
+
 def test_the_copies_of_one_vector_are_spread_over_tasks(spark, no_broadcast):
     rows = [(i, [1.0, -0.0 if i % 2 else 0.0], 0) for i in range(3000)] + [(3000, [0.0, 1.0], 0), (3001, None, None)]
     result = near_duplicate_vectors(table(spark, rows, SCHEMA))
