@@ -1,7 +1,9 @@
 """Reading test data without Spark, and comparing results."""
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 from itertools import count
@@ -142,6 +144,33 @@ def stop_before_commit(nth: int = 1, under: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output once during each job, as it does when executors are lost.
+
+    Fails unless some stage did miss its input.
+    """
+    context, done = spark.sparkContext, threading.Event()
+    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+
+    def lose() -> set[int]:
+        struck = set()
+        while not done.wait(0.005):
+            if running := set(status.getActiveJobsIds()) - struck:
+                outputs.removeOutputsOnExecutor("driver")
+                struck |= running
+        return struck
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    store = context._jsc.sc().statusStore()
+    assert any(store.job(job).numFailedStages() for job in losses.result())
+
+
 def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"
