@@ -2,6 +2,7 @@
 
 import math
 import threading
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -171,6 +172,23 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
     assert any(store.job(job).numFailedStages() for job in losses.result())
 
 
+@contextmanager
+def measured_stages(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that holds, after the block, Spark's figures of each stage that ran within it."""
+    context, stages, group = spark.sparkContext, [], uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    ran = (number for number in sorted(numbers) if (info := status.getStageInfo(number)) and info.numCompletedTasks)
+    stages.extend(map(store.lastStageAttempt, ran))
+    assert stages
+
+
 def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"
