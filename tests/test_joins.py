@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.operators import joins
 from tastegrid.operators.joins import Lookup, hot_keys, join_lookups
 from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
 
@@ -55,3 +56,13 @@ def test_a_small_lookup_needs_no_shuffle(skewed, names):
     plan = physical_plan(join_lookups(skewed, [names]))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("kept", ["true", "user_id != 7"], ids=["hot keys", "no hot key"])
+def test_a_shuffled_join_takes_as_many_tasks_as_its_rows_call_for(no_broadcast, monkeypatch, skewed, names, kept):
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 3000)
+    rows = skewed.where(kept)
+    joined = join_lookups(rows, [names], "left")
+    assert joined.select(F.spark_partition_id()).distinct().count() >= rows.count() // 4000
+    plain = rows.join(names.table, "user_id", "left")
+    assert_same_rows(joined.groupBy(*joined.columns).count(), rows_of(plain.groupBy(*joined.columns).count()))
