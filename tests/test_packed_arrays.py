@@ -25,3 +25,8 @@ def test_vectors_and_ratings_shrink():
     draw = np.random.default_rng(1)
     assert len(pack(draw.random((20_000, 10)))) < 7.2 * 200_000
     assert len(pack(draw.integers(1, 11, 200_000) / 2)) < 200_000
+
+
+def test_ascending_ids_take_a_few_bits_each():
+    ids = 5_000_000_000 + np.random.default_rng(2).integers(1, 5, 100_000).cumsum()
+    assert len(pack(ids)) < 0.4 * len(ids)
