@@ -1,7 +1,11 @@
 """Pairs reach their tasks in packed parcels."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tastegrid.kernels.grid import make_block
+from tastegrid.kernels.parcels import parcel_rows
 from tastegrid.model import ITEM, USER
 from tastegrid.operators.matrix import saved_pairs
 from tastegrid.operators.partitioning import map_groups
@@ -22,3 +26,12 @@ def test_pairs_are_not_shuffled_to_their_blocks_one_by_one(spark):
     with measured_stages(spark) as stages:
         Grid({USER: [1000.0], ITEM: [25.0]}).blocks(pairs)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 50
+
+
+def test_users_in_any_order_take_under_a_byte_per_pair():
+    users = np.random.default_rng(3).permutation(20_000)
+    alike = {"block": 0, "item_id": 1, "held_out": False, "n": 1, "total": 3.0, "spread": 0.0}
+    rows = pa.table({"user_id": users} | {name: pa.repeat(value, len(users)) for name, value in alike.items()})
+    (parcels,) = parcel_rows(rows.to_batches(), "block")
+    assert parcels.nbytes < len(users)
+    assert make_block(rows)["pairs"].nbytes < len(users)
