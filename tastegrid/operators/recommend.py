Send rated pairs to their tiles in one shuffle

Symptom: recommend_top_users shuffled about twice as much as it read.
Evidence: On 0.06 GB the rated pairs crossed two shuffles of 45 MB each, one to become distinct and one to reach their tiles. The first only took 4,781,692 rows down to 4,767,483, and a repeated pair changes no list.
Fix: top_unrated scans the pairs for pieces with clearly more rows than pairs, and makes only those distinct, so a hot pair or guest account still cannot fill a tile. list_quality saves its joined ratings so that this scan does not repeat the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 432 s, shuffle 1.29 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.63 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 121 MB; at 6 GB of input CPU 2323 -> 1558 s, shuffle 7.83 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 3.79 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 593 -> 512 s, shuffle 1.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.85 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -10,7 +10,7 @@ from tastegrid.functions.vectors import has_direction
 from tastegrid.kernels.search import COSINE, DOT, PRUNED_DOT
 from tastegrid.model import PAIR, FactorModel, Factors
 from tastegrid.operators.joins import join_lookups
-from tastegrid.operators.search import search_curves, search_tiles
+from tastegrid.operators.search import search_curves, search_tiles, thin_repeats
 from tastegrid.settings import DEFAULT_SEED, LIST_LENGTH
 from tastegrid.sources.scratch import materialize
 
@@ -22,11 +22,12 @@ def top_unrated(
 
     Pass users and items for lists of items, or items and users for lists of users. The columns are
     the seeker's id, place, the candidate's id and score. Unless `exact`, candidates that similar
-    seekers score low are skipped; the scores returned are true either way.
+    seekers score low are skipped; the scores returned are true either way. `ratings` is read more
+    than once, so save it first if it is costly to derive.
     """
     # Ratings of ids without a vector exclude nothing. Without them, a tile's pairs are bounded.
-    smaller = min(seekers, candidates, key=lambda factors: factors.max_rows)
-    rated = join_lookups(ratings.select(*PAIR), [smaller.id_lookup()], "left_semi").distinct()
+    smaller, larger = sorted((candidates, seekers), key=lambda factors: factors.max_rows)
+    rated = join_lookups(thin_repeats(ratings.select(*PAIR), larger), [smaller.id_lookup()], "left_semi")
     excluded = rated.select(seekers.side.key, candidates.side.key).toDF("id", "match_id")
     lists = search_tiles(seekers, candidates, excluded, k, DOT if exact else PRUNED_DOT)
     return lists.toDF(seekers.side.key, "place", candidates.side.key, "score")
@@ -61,8 +62,9 @@ def list_quality(model: FactorModel, ratings: DataFrame, liked: DataFrame, k: in
     n_liked = relevant.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("n_liked"))
     judged = materialize(model.users.table.join(n_liked, "id"))
     users = Factors(model.users.side, judged.drop("n_liked"), model.rank, judged.count())
+    rated = materialize(join_lookups(ratings, [users.id_lookup()], "left_semi").select(*PAIR))
     hits = (
-        top_unrated(users, model.items, join_lookups(ratings, [users.id_lookup()], "left_semi"), k)
+        top_unrated(users, model.items, rated, k)
         .join(relevant, list(PAIR))
         .groupBy(F.col("user_id").alias("id"))
         .agg(F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("place") + 1)).alias("gain"))

@@ -20,6 +20,8 @@ from tastegrid.settings import DEFAULT_SEED
 MATCH_SCHEMA = "id BIGINT, place INT, match_id BIGINT, score DOUBLE, merit DOUBLE"
 MIN_TILE_SIDE = 400
 MAX_TILE_SIDE = 32_768
+# Four standard errors of `approx_count_distinct` above one row per pair.
+MAX_ROWS_PER_PAIR = 1.2
 WINDOW_SIZE = 2048
 MIN_STRETCH_WINDOWS = 4
 MAX_STRETCH_WINDOWS = 100
@@ -37,8 +39,9 @@ def search_tiles(
     """Rows of id, place, match_id and score; ties go to the smaller match_id.
 
     Both tables are cut by a hash of the id, and a tile is one piece of each. `excluded` holds
-    distinct pairs of id and match_id, each of which goes to its one tile. If the candidates fit in
-    one piece, as a catalogue does, the tiles' lists are final and nothing is merged.
+    pairs of id and match_id, each of which goes to its one tile. Repeated pairs change no list but take
+    room there; see `thin_repeats`. If the candidates fit in one piece, as a catalogue does, the tiles'
+    lists are final and nothing is merged.
     """
     spark, rank = excluded.sparkSession, seekers.rank
     n_rows, n_cols = (max(1, math.ceil(side.max_rows / max_tile_side)) for side in (seekers, candidates))
@@ -61,6 +64,21 @@ def search_tiles(
     return matches.drop("merit") if n_cols == 1 else _merge_tiles(matches, k)
 
 
+def thin_repeats(pairs: DataFrame, larger: Factors) -> DataFrame:
+    """The same set of pairs, with few repeats left in any piece into which `search_tiles` cuts its `larger` side.
+
+    `distinct` would shuffle all pairs once more, to drop the few that usually repeat. Here a scan finds the
+    pieces with clearly more rows than pairs, such as a guest account's, and only those are made distinct.
+    """
+    piece = _piece(larger.side.key, piece_count(pairs.sparkSession, larger.max_rows, MIN_TILE_SIDE, MAX_TILE_SIDE))
+    rows_per_pair = F.count("*") / F.approx_count_distinct(F.xxhash64(*pairs.columns))
+    pieces = pairs.groupBy(piece.alias("piece")).agg(rows_per_pair.alias("rows_per_pair"))
+    repetitive = [row.piece for row in pieces.where(F.col("rows_per_pair") > MAX_ROWS_PER_PAIR).collect()]
+    if not repetitive:
+        return pairs
+    return pairs.where(~piece.isin(repetitive)).unionByName(pairs.where(piece.isin(repetitive)).distinct())
+
+
 def search_curves(
     vectors: Factors, k: int, seed: int = DEFAULT_SEED, window_size: int = WINDOW_SIZE
 ) -> DataFrame:
